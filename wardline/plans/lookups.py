@@ -85,3 +85,46 @@ def admissions_in_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bills_by_name_job(spark: SparkSession, root: str) -> DataFrame:
     return bills_by_name(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) stating what each lookup returns, over the raw tables.
+
+from wardline.functions.sqltext import STAYS, money_mean as _mm
+
+CONDITION_AVERAGE_SQL = f"""
+SELECT s.medical_condition, {_mm('sum(b.total_amount)', 'count(*)')} AS avg_billing
+FROM billing b JOIN {STAYS} s ON s.admission_id = b.admission_id GROUP BY 1
+"""
+
+PATIENT_STAYS_SQL = f"""
+SELECT patient_id, admission_date, medical_condition FROM {STAYS} s
+WHERE patient_id = 1 AND admission_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+"""
+
+PATIENTS_WITH_CONDITION_SQL = """
+SELECT full_name, blood_type FROM patients p
+WHERE EXISTS (SELECT 1 FROM admissions a WHERE a.patient_id = p.patient_id AND a.medical_condition = 'Sepsis')
+"""
+
+BILLS_VS_CONDITION_AVERAGE_SQL = f"""
+WITH b AS (SELECT b.total_amount, s.patient_id, s.medical_condition FROM billing b
+           JOIN {STAYS} s ON s.admission_id = b.admission_id),
+c AS (SELECT medical_condition, {_mm('sum(total_amount)', 'count(*)')} AS condition_avg FROM b GROUP BY 1)
+SELECT p.full_name, b.medical_condition, b.total_amount, c.condition_avg
+FROM b JOIN c ON c.medical_condition = b.medical_condition JOIN patients p ON p.patient_id = b.patient_id
+"""
+
+ADMISSIONS_IN_YEAR_SQL = """
+SELECT DISTINCT * FROM admissions WHERE admission_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+"""
+
+BILLS_BY_NAME_SQL = f"""
+SELECT p.full_name, s.admission_date, s.medical_condition, b.total_amount
+FROM {STAYS} s JOIN patients p ON p.patient_id = s.patient_id JOIN billing b ON b.admission_id = s.admission_id
+WHERE strip_accents(lower(p.full_name)) LIKE '%varholt%'
+  AND s.admission_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+"""
+
+REFERENCE_SQL = {"condition_average": CONDITION_AVERAGE_SQL, "patient_stays": PATIENT_STAYS_SQL, "patients_with_condition": PATIENTS_WITH_CONDITION_SQL,
+                 "bills_vs_condition_average": BILLS_VS_CONDITION_AVERAGE_SQL,
+                 "admissions_in_year": ADMISSIONS_IN_YEAR_SQL, "bills_by_name": BILLS_BY_NAME_SQL}

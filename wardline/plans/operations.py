@@ -251,3 +251,116 @@ def current_admission_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_status_versions_job(spark: SparkSession, root: str) -> DataFrame:
     return stale_status_versions(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables.
+
+from wardline.functions.sqltext import FEED, STAYS, TREATS, enum, los, rr
+
+REVENUE_BY_HOSPITAL_MONTH_SQL = f"""
+SELECT s.hospital_id, strftime(s.admission_date, '%Y-%m') AS month, count(*) AS admissions,
+       CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(b.insurance_covered) AS DECIMAL(22,2)) AS insured,
+       CAST(sum(b.patient_paid) AS DECIMAL(22,2)) AS collected
+FROM {STAYS} s JOIN billing b ON b.admission_id = s.admission_id GROUP BY 1, 2
+"""
+
+READMISSION_RATES_BY_HOSPITAL_SQL = f"""
+WITH s AS (SELECT * FROM {STAYS} WHERE patient_id IN (SELECT patient_id FROM patients)),
+l AS (SELECT hospital_id, date_diff('day', lag(discharge_date) OVER (PARTITION BY patient_id
+        ORDER BY admission_date, admission_id), admission_date) AS gap FROM s),
+g AS (SELECT hospital_id, count(*) AS stays, count(*) FILTER (WHERE gap <= 30) AS r30,
+             count(*) FILTER (WHERE gap BETWEEN 31 AND 90) AS r90 FROM l GROUP BY 1)
+SELECT hospital_id, stays, r30 AS readmit_30, r90 AS readmit_90,
+       {rr('r30 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_30_pct, {rr('r90 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_90_pct
+FROM g
+"""
+
+INSURER_EXPOSURE_SQL = """
+SELECT i.provider_id, i.provider_name, i.coverage_type, count(b.bill_id) AS bills,
+       CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS billed, CAST(sum(b.insurance_covered) AS DECIMAL(22,2)) AS covered,
+       count(*) FILTER (WHERE b.insurance_covered > b.total_amount) AS over_total,
+       count(*) FILTER (WHERE b.insurance_covered > i.max_coverage) AS over_max
+FROM insurance_providers i LEFT JOIN billing b ON b.provider_id = i.provider_id GROUP BY 1, 2, 3
+"""
+
+TREATMENT_OUTCOMES_BY_DOCTOR_SQL = f"""
+SELECT s.doctor_id, count(*) AS treatments,
+       count(*) FILTER (WHERE {enum('t.outcome', 'Successful')}) AS successful,
+       count(*) FILTER (WHERE {enum('t.outcome', 'Ongoing')}) AS ongoing,
+       count(*) FILTER (WHERE {enum('t.outcome', 'Failed')}) AS failed,
+       count(*) FILTER (WHERE {enum('t.outcome', 'Referred')}) AS referred,
+       {rr("count(*) FILTER (WHERE " + enum('t.outcome', 'Failed') + ") * 100", 'count(*)', 1, 'DECIMAL(4,1)')} AS failure_rate_pct
+FROM {TREATS} t JOIN {STAYS} s ON s.admission_id = t.admission_id GROUP BY 1
+"""
+
+LENGTH_OF_STAY_BY_DEPARTMENT_SQL = f"""
+SELECT d.department_id, d.dept_name, d.hospital_id, count(*) AS stays,
+       count(*) FILTER (WHERE s.discharge_date IS NULL) AS open_stays,
+       {rr('sum(' + los('s.admission_date', 's.discharge_date') + ')', 'count(*)', 1, 'DECIMAL(12,1)')} AS avg_los_days,
+       CAST(max({los('s.admission_date', 's.discharge_date')}) AS INTEGER) AS max_los_days
+FROM {STAYS} s JOIN departments d ON d.department_id = s.department_id GROUP BY 1, 2, 3
+"""
+
+OPEN_STAYS_CENSUS_SQL = f"""
+SELECT h.hospital_id, h.hospital_name, count(*) AS open_stays,
+       count(*) FILTER (WHERE {enum('s.status', 'Critical')}) AS critical_open,
+       CAST(max(date_diff('day', s.admission_date, DATE '2025-01-01')) AS INTEGER) AS longest_open_days
+FROM {STAYS} s JOIN hospitals h ON h.hospital_id = s.hospital_id WHERE s.discharge_date IS NULL GROUP BY 1, 2
+"""
+
+BED_OCCUPANCY_BY_DAY_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)),
+occ AS (SELECT s.hospital_id, days.day, count(*) AS occupied FROM {STAYS} s
+        JOIN days ON s.admission_date <= days.day AND (s.discharge_date IS NULL OR s.discharge_date > days.day)
+        GROUP BY 1, 2)
+SELECT o.hospital_id, o.day, o.occupied, h.bed_capacity,
+       {rr('o.occupied * 100', 'h.bed_capacity', 1, 'DECIMAL(10,1)')} AS occupancy_pct
+FROM occ o JOIN hospitals h ON h.hospital_id = o.hospital_id
+"""
+
+UNBILLED_STAYS_SQL = f"""
+SELECT admission_id, patient_id, hospital_id, admission_date, discharge_date, status,
+       CAST(date_diff('day', coalesce(discharge_date, admission_date), DATE '2025-01-01') AS INTEGER) AS days_since_end
+FROM {STAYS} s WHERE NOT EXISTS (SELECT 1 FROM billing b WHERE b.admission_id = s.admission_id)
+"""
+
+BILLS_BELOW_TREATMENT_COST_SQL = f"""
+WITH t AS (SELECT admission_id, sum(treatment_cost) AS tt FROM {TREATS} GROUP BY 1),
+x AS (SELECT b.bill_id, b.admission_id, b.total_amount, CAST(coalesce(t.tt, 0) AS DECIMAL(22,2)) AS treatment_total
+      FROM billing b LEFT JOIN t ON t.admission_id = b.admission_id)
+SELECT *, CAST(treatment_total - total_amount AS DECIMAL(23,2)) AS shortfall FROM x WHERE total_amount < treatment_total
+"""
+
+LATEST_AUDIT_ENTRIES_SQL = """
+SELECT * FROM audit_log ORDER BY changed_at DESC NULLS LAST, log_id DESC LIMIT 10
+"""
+
+DISTINCT_ADMISSIONS_SQL = "SELECT DISTINCT * FROM admissions"
+
+CURRENT_ADMISSION_STATUS_SQL = f"""
+WITH f AS {FEED},
+c AS (SELECT admission_id, arg_max(struct_pack(status := status, changed_at := changed_at),
+                                   struct_pack(s := seq, r := received_at, e := event_id)) AS cur
+      FROM f WHERE status IS NOT NULL GROUP BY 1)
+SELECT f.admission_id, count(*) AS versions, CAST(max(f.seq) AS INTEGER) AS last_seq,
+       any_value(c.cur.status) AS status, any_value(c.cur.changed_at) AS changed_at
+FROM f LEFT JOIN c ON c.admission_id = f.admission_id GROUP BY 1
+"""
+
+STALE_STATUS_VERSIONS_SQL = f"""
+WITH w AS (SELECT *, max(seq) OVER (PARTITION BY admission_id ORDER BY received_at, event_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sup FROM {FEED})
+SELECT event_id, admission_id, seq, status, received_at, CAST(sup AS INTEGER) AS superseded_by_seq
+FROM w WHERE sup >= seq
+"""
+
+REFERENCE_SQL = {
+    "revenue_by_hospital_month": REVENUE_BY_HOSPITAL_MONTH_SQL,
+    "readmission_rates_by_hospital": READMISSION_RATES_BY_HOSPITAL_SQL, "insurer_exposure": INSURER_EXPOSURE_SQL,
+    "treatment_outcomes_by_doctor": TREATMENT_OUTCOMES_BY_DOCTOR_SQL,
+    "length_of_stay_by_department": LENGTH_OF_STAY_BY_DEPARTMENT_SQL, "open_stays_census": OPEN_STAYS_CENSUS_SQL,
+    "bed_occupancy_by_day": BED_OCCUPANCY_BY_DAY_SQL, "unbilled_stays": UNBILLED_STAYS_SQL,
+    "bills_below_treatment_cost": BILLS_BELOW_TREATMENT_COST_SQL, "latest_audit_entries": LATEST_AUDIT_ENTRIES_SQL,
+    "distinct_admissions": DISTINCT_ADMISSIONS_SQL, "current_admission_status": CURRENT_ADMISSION_STATUS_SQL,
+    "stale_status_versions": STALE_STATUS_VERSIONS_SQL,
+}

@@ -296,3 +296,91 @@ def rekey_hospitals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clustered_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return write_clustered_tables(Tables(spark, root), scratch_dir(spark, "clustered"))
+
+
+# Reference SQL (DuckDB) stating what each decision job returns, over the raw tables.
+
+from wardline.functions.sqltext import FEED, STAYS, TREATS
+
+GUARD_BILLING_FLOOR_SQL = f"""
+WITH t AS (SELECT admission_id, sum(treatment_cost) AS tt FROM {TREATS} GROUP BY 1)
+SELECT s.submission_id, s.admission_id, s.total_amount, CAST(coalesce(t.tt, 0) AS DECIMAL(22,2)) AS treatment_total,
+       coalesce(NOT (s.total_amount < coalesce(t.tt, 0)), true) AS passed
+FROM bill_submissions s LEFT JOIN t ON t.admission_id = s.admission_id
+"""
+
+APPLY_BILL_DEFAULTS_SQL = """
+SELECT submission_id, admission_id, provider_id, total_amount, insurance_covered, patient_paid,
+       'Pending' AS payment_status, CAST(NULL AS DATE) AS payment_date FROM bill_submissions
+"""
+
+ASSIGN_BILL_IDS_SQL = """
+SELECT submission_id, (SELECT coalesce(max(bill_id), 0) FROM billing)
+       + row_number() OVER (ORDER BY submitted_at, submission_id) AS bill_id FROM bill_submissions
+"""
+
+POST_BILL_SUBMISSIONS_SQL = f"""
+WITH t AS (SELECT admission_id, sum(treatment_cost) AS tt FROM {TREATS} GROUP BY 1),
+x AS (SELECT s.*, s.total_amount IS NOT NULL AS nn_ok,
+             s.admission_id IN (SELECT admission_id FROM admissions)
+               AND (s.provider_id IS NULL OR s.provider_id IN (SELECT provider_id FROM insurance_providers)) AS fk_ok,
+             s.admission_id IN (SELECT admission_id FROM billing) AS billed,
+             NOT (s.total_amount < coalesce(t.tt, 0)) AS guard_ok
+      FROM bill_submissions s LEFT JOIN t ON t.admission_id = s.admission_id),
+c AS (SELECT *, nn_ok AND fk_ok AND NOT billed AND coalesce(guard_ok, false) AS cand FROM x),
+f AS (SELECT *, min(CASE WHEN cand THEN submitted_at END) OVER (PARTITION BY admission_id) AS first_at,
+             arg_min(CASE WHEN cand THEN submission_id END, CASE WHEN cand THEN struct_pack(a := submitted_at, b := submission_id) END)
+               OVER (PARTITION BY admission_id) AS first_id FROM c),
+d AS (SELECT *, cand AND submission_id = first_id AS accepted,
+             first_id IS NOT NULL AND (first_at < submitted_at OR (first_at = submitted_at AND first_id < submission_id)) AS earlier
+      FROM f)
+SELECT submission_id, admission_id,
+       CASE WHEN accepted THEN (SELECT coalesce(max(bill_id), 0) FROM billing)
+            + row_number() OVER (PARTITION BY accepted ORDER BY submitted_at, submission_id) END AS bill_id,
+       CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN accepted THEN NULL WHEN NOT nn_ok THEN 'not_null' WHEN NOT fk_ok THEN 'foreign_key'
+            WHEN billed OR earlier THEN 'unique' WHEN NOT guard_ok THEN 'guard' END AS reason
+FROM d
+"""
+
+AUDIT_ADMISSION_INSERT_SQL = f"""
+SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + row_number() OVER (ORDER BY admission_id) AS log_id,
+       'Admissions' AS table_name, 'INSERT' AS operation, admission_id AS record_id, 'audit_job' AS changed_by,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS changed_at,
+       'Patient ID ' || patient_id || ' admitted to Hospital ID ' || hospital_id || ' on '
+         || strftime(admission_date, '%Y-%m-%d') || ' | Condition: ' || medical_condition || ' | Type: ' || admission_type AS notes
+FROM {STAYS}
+"""
+
+AUDIT_STATUS_CHANGE_SQL = f"""
+WITH c AS (SELECT admission_id, arg_max(struct_pack(st := status, cb := changed_by, ca := changed_at),
+                                        struct_pack(s := seq, r := received_at, e := event_id)) AS v
+           FROM {FEED} WHERE status IS NOT NULL GROUP BY 1),
+x AS (SELECT s.*, c.v.st AS new_status, c.v.cb AS cb, c.v.ca AS ca FROM {STAYS} s JOIN c ON c.admission_id = s.admission_id
+      WHERE s.status IS NOT NULL AND s.status <> c.v.st)
+SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + row_number() OVER (ORDER BY admission_id) AS log_id,
+       'Admissions' AS table_name, 'UPDATE' AS operation, admission_id AS record_id, cb AS changed_by, ca AS changed_at,
+       'Status changed from "' || status || '" to "' || new_status || '" for Patient ID ' || patient_id
+         || ' | Condition: ' || medical_condition AS notes
+FROM x
+"""
+
+PURGE_ADMISSIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT admission_id FROM admissions WHERE admission_date < DATE '2019-04-01'),
+k AS (SELECT c.admission_id,
+             (SELECT count(*) FROM {TREATS} t WHERE t.admission_id = c.admission_id)
+             + (SELECT count(*) FROM billing b WHERE b.admission_id = c.admission_id) AS child_rows FROM c)
+SELECT admission_id, child_rows, CASE WHEN child_rows = 0 THEN 'deleted' ELSE 'blocked' END AS outcome FROM k
+"""
+
+RETIRE_INSURERS_SQL = """
+SELECT bill_id, admission_id, CASE WHEN provider_id IN (3, 8) THEN NULL ELSE provider_id END AS provider_id,
+       total_amount, insurance_covered, patient_paid, payment_status, payment_date FROM billing
+"""
+
+REFERENCE_SQL = {
+    "guard_billing_floor": GUARD_BILLING_FLOOR_SQL, "apply_bill_defaults": APPLY_BILL_DEFAULTS_SQL,
+    "assign_bill_ids": ASSIGN_BILL_IDS_SQL, "post_bill_submissions": POST_BILL_SUBMISSIONS_SQL,
+    "audit_admission_insert": AUDIT_ADMISSION_INSERT_SQL, "audit_status_change": AUDIT_STATUS_CHANGE_SQL,
+    "purge_admissions": PURGE_ADMISSIONS_SQL, "retire_insurers": RETIRE_INSURERS_SQL,
+}

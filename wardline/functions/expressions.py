@@ -130,8 +130,8 @@ def name_matches(c: Column | str, text: str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     if "%" in text or "_" in text:
-        folded = fold_accents(F.lower(F.lit(text)))
-        return fold_accents(F.lower(col)).like(F.concat(F.lit("%"), folded, F.lit("%")))
+        folded = text.lower().translate(str.maketrans(_ACCENTED, _PLAIN))
+        return fold_accents(F.lower(col)).like(f"%{folded}%")
     return F.contains(F.collate(col, "UNICODE_CI_AI"), F.lit(text))
 
 

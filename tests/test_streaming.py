@@ -83,3 +83,32 @@ def test_billing_guard_stream_matches_batch(spark, data_dir, root, tmp_path):
     assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
     ids = [r[0] for r in got.filter("status = 'accepted'").select("bill_id").collect()]
     assert len(ids) == len(set(ids)) and min(ids) > Tables(spark, src).billing.agg(F.max("bill_id")).first()[0]
+
+
+SQL_STREAMS = [("stream_audit_status", "status_feed", "received_at"),
+               ("stream_hospital_census", "status_feed", "received_at"),
+               ("stream_monthly_admissions", "admissions", "created_at")]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name,table,order", SQL_STREAMS, ids=[s[0] for s in SQL_STREAMS])
+def test_stream_matches_reference_sql_across_restarts(spark, data_dir, root, tmp_path, folder, name, table, order):
+    import duckdb
+
+    from conftest import rows_of
+    from wardline.streaming import jobs
+
+    src = os.path.join(data_dir, folder)
+    parts = split_root(spark, src, root, table, order, parts=4)
+    out = str(tmp_path / "out")
+    job = getattr(jobs, name)
+    for i, p in enumerate(parts):
+        add_part(p, root, table, i)
+        got = job(spark, root, out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in os.listdir(src):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{src}/{f}')")
+    want = con.sql(jobs.REFERENCE_SQL[name])
+    assert rows_of(got.collect()) == rows_of(want.fetchall())

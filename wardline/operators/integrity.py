@@ -134,3 +134,82 @@ def chk_foreign_key_job(spark, root: str) -> DataFrame:
 
 def data_quality_scorecard_job(spark, root: str) -> DataFrame:
     return data_quality_scorecard(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) for the checks, written out from the same declared constraints.
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for n in CORE_TABLES:
+        pk = primary_key(n)
+        for c in SCHEMAS[n].fieldNames():
+            if c not in NULLABLE[n]:
+                parts.append(f"SELECT '{n}' AS table_name, CAST({pk} AS BIGINT) AS record_id, 'not_null' AS rule, "
+                             f"'{c}' AS column_name FROM {n} WHERE {c} IS NULL")
+    return f"SELECT DISTINCT * FROM (\n{_sql_union(parts)}\n)"
+
+
+def _domain_sql() -> str:
+    parts = []
+    for n in CORE_TABLES:
+        pk = primary_key(n)
+        for c in SCHEMAS[n].fieldNames():
+            if (n, c) in ENUMS:
+                allowed = ", ".join(f"'{v.lower()}'" for v in ENUMS[(n, c)])
+                parts.append(f"SELECT '{n}', CAST({pk} AS BIGINT), 'enum', '{c}' FROM {n} "
+                             f"WHERE {c} IS NOT NULL AND lower(rtrim({c})) NOT IN ({allowed})")
+            if (n, c) in LENGTHS:
+                parts.append(f"SELECT '{n}', CAST({pk} AS BIGINT), 'length', '{c}' FROM {n} "
+                             f"WHERE length({c}) > {LENGTHS[(n, c)]}")
+    body = _sql_union(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) AS v(table_name, record_id, rule, column_name)"
+
+
+def _unique_sql() -> str:
+    parts = []
+    for k in UNIQUE_KEYS:
+        pk = primary_key(k.table)
+        value = f"strip_accents(lower({k.column}))" if k.collated else k.column
+        parts.append(f"""SELECT '{k.table}', CAST(g.pk AS BIGINT), 'unique', '{k.column}' FROM (
+  SELECT {value} AS v, {pk} AS pk, count(*) AS c FROM (SELECT DISTINCT * FROM {k.table})
+  WHERE {k.column} IS NOT NULL AND {pk} IS NOT NULL GROUP BY 1, 2) g
+JOIN (SELECT {value} AS v, min({pk}) AS mp FROM (SELECT DISTINCT * FROM {k.table})
+      WHERE {k.column} IS NOT NULL AND {pk} IS NOT NULL GROUP BY 1) m ON m.v = g.v
+WHERE g.pk > m.mp OR g.c > 1""")
+    return f"SELECT DISTINCT * FROM (\n{_sql_union(parts)}\n) AS v(table_name, record_id, rule, column_name)"
+
+
+def _foreign_key_sql() -> str:
+    parts = []
+    for fk in FOREIGN_KEYS:
+        pk = primary_key(fk.table)
+        parts.append(f"SELECT '{fk.table}', CAST({pk} AS BIGINT), 'foreign_key', '{fk.column}' FROM {fk.table} "
+                     f"WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+                     f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL)")
+    return f"SELECT DISTINCT * FROM (\n{_sql_union(parts)}\n) AS v(table_name, record_id, rule, column_name)"
+
+
+CHK_NOT_NULL_SQL = _not_null_sql()
+CHK_DOMAIN_SQL = _domain_sql()
+CHK_UNIQUE_SQL = _unique_sql()
+CHK_FOREIGN_KEY_SQL = _foreign_key_sql()
+
+_ROW_COUNTS_SQL = _sql_union([f"SELECT '{n}' AS table_name, count(*) AS rows_in_table FROM (SELECT DISTINCT * FROM {n})"
+                              for n in CORE_TABLES])
+
+DATA_QUALITY_SCORECARD_SQL = f"""
+WITH v AS ({CHK_NOT_NULL_SQL} UNION ALL {CHK_DOMAIN_SQL} UNION ALL {CHK_UNIQUE_SQL} UNION ALL {CHK_FOREIGN_KEY_SQL}),
+g AS (SELECT table_name, rule, column_name, count(DISTINCT record_id) AS violations FROM v GROUP BY 1, 2, 3),
+r AS ({_ROW_COUNTS_SQL})
+SELECT g.table_name, g.rule, g.column_name, g.violations, r.rows_in_table,
+       CAST(CAST(sign(g.violations) * ((2 * g.violations * 100 * 100 + r.rows_in_table) // (2 * r.rows_in_table))
+            AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(38,2)) AS DECIMAL(7,2)) AS violation_pct
+FROM g JOIN r ON r.table_name = g.table_name
+"""
+
+REFERENCE_SQL = {"chk_not_null": CHK_NOT_NULL_SQL, "chk_domain": CHK_DOMAIN_SQL, "chk_unique": CHK_UNIQUE_SQL,
+                 "chk_foreign_key": CHK_FOREIGN_KEY_SQL, "data_quality_scorecard": DATA_QUALITY_SCORECARD_SQL}

@@ -169,3 +169,69 @@ def revenue_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 
 def blood_matcher_job(spark: SparkSession, root: str) -> DataFrame:
     return blood_matcher(Tables(spark, root))
+
+
+# Reference SQL (DuckDB) for the procedures with their standard arguments.
+
+from wardline.functions.sqltext import STAYS, TREATS, age, enum, los
+
+
+def _antigen_sql(col: str) -> dict[str, str]:
+    return {"a": f"{col} IN ('A+', 'A-', 'AB+', 'AB-')", "b": f"{col} IN ('B+', 'B-', 'AB+', 'AB-')",
+            "rh": f"{col} IN ('A+', 'B+', 'AB+', 'O+')",
+            "known": f"{col} IN ('A+', 'A-', 'B+', 'B-', 'AB+', 'AB-', 'O+', 'O-')"}
+
+
+_D, _R = _antigen_sql("d.blood_type"), _antigen_sql("r.blood_type")
+
+BLOOD_MATCHER_SQL = f"""
+WITH r AS (SELECT * FROM patients WHERE patient_id = 1),
+rh AS (SELECT DISTINCT hospital_id FROM admissions WHERE patient_id = 1),
+d AS (SELECT d.* FROM patients d, r
+      WHERE d.patient_id <> 1 AND {age('d.dob')} BETWEEN 18 AND 65 AND {_D['known']} AND {_R['known']}
+        AND (NOT {_D['a']} OR {_R['a']}) AND (NOT {_D['b']} OR {_R['b']}) AND (NOT {_D['rh']} OR {_R['rh']})),
+dh AS (SELECT DISTINCT d.patient_id, d.full_name, d.blood_type, {age('d.dob')} AS donor_age, s.hospital_id, h.hospital_name
+       FROM d JOIN admissions s ON s.patient_id = d.patient_id JOIN hospitals h ON h.hospital_id = s.hospital_id)
+SELECT r.full_name AS recipient_name, r.blood_type AS recipient_blood_type, dh.full_name AS donor_name,
+       dh.blood_type AS donor_blood_type, dh.donor_age, CAST(dh.hospital_id = rh.hospital_id AS INTEGER) AS same_hospital,
+       dh.hospital_name AS donor_hospital,
+       CASE WHEN dh.hospital_id = rh.hospital_id THEN '⭐ Priority — Same Hospital'
+            ELSE '   Available — Different Hospital' END AS match_priority
+FROM dh CROSS JOIN rh CROSS JOIN r
+"""
+
+PATIENT_HISTORY_SQL = f"""
+SELECT p.patient_id, p.full_name AS patient_name, {age('p.dob')} AS age, p.blood_type, s.admission_id, s.admission_date,
+       s.discharge_date, CAST({los('s.admission_date', 's.discharge_date')} AS INTEGER) AS los_days, s.admission_type,
+       s.medical_condition, s.test_results, s.status AS admission_status, d.full_name AS doctor_name, d.specialization,
+       h.hospital_name, t.treatment_name, t.medication, t.treatment_cost, t.outcome AS treatment_outcome,
+       b.total_amount, b.insurance_covered, b.patient_paid, b.payment_status
+FROM {STAYS} s JOIN patients p ON p.patient_id = s.patient_id JOIN billing b ON b.admission_id = s.admission_id
+JOIN doctors d ON d.doctor_id = s.doctor_id JOIN hospitals h ON h.hospital_id = s.hospital_id
+JOIN {TREATS} t ON t.admission_id = s.admission_id
+WHERE strip_accents(lower(p.full_name)) LIKE '%varholt%'
+"""
+
+_HOSPITAL_BILLS = f"""(SELECT s.admission_date, b.* FROM {STAYS} s JOIN billing b ON b.admission_id = s.admission_id
+  WHERE s.hospital_id = 7 AND s.admission_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')"""
+
+REVENUE_SUMMARY_SQL = f"""
+SELECT (SELECT hospital_name FROM hospitals WHERE hospital_id = 7) AS hospital, 2023 AS report_year,
+       count(*) AS total_admissions, CAST(sum(total_amount) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(sum(insurance_covered) AS DECIMAL(22,2)) AS insured_amount,
+       CAST(sum(patient_paid) AS DECIMAL(22,2)) AS collected_from_patients,
+       CAST(sum(total_amount) - sum(insurance_covered) - sum(patient_paid) AS DECIMAL(24,2)) AS uncollected,
+       count(*) FILTER (WHERE {enum('payment_status', 'Paid')}) AS fully_paid_bills,
+       count(*) FILTER (WHERE payment_status IS NOT NULL AND NOT {enum('payment_status', 'Paid')}) AS outstanding_bills
+FROM {_HOSPITAL_BILLS}
+"""
+
+REVENUE_MONTHLY_SQL = f"""
+SELECT strftime(admission_date, '%Y-%m') AS month, count(*) AS admissions,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(insurance_covered) AS DECIMAL(22,2)) AS insured,
+       CAST(sum(patient_paid) AS DECIMAL(22,2)) AS collected
+FROM {_HOSPITAL_BILLS} GROUP BY 1
+"""
+
+REFERENCE_SQL = {"blood_matcher": BLOOD_MATCHER_SQL, "patient_history": PATIENT_HISTORY_SQL,
+                 "revenue_summary": REVENUE_SUMMARY_SQL, "revenue_monthly": REVENUE_MONTHLY_SQL}

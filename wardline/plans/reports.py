@@ -618,7 +618,21 @@ SELECT doctor_id, CAST(band_level AS INTEGER) AS band_level, years_exp, CAST(cou
 FROM chain GROUP BY ALL
 """
 
+SENIORITY_LADDER_SQL = """
+WITH RECURSIVE chain(band_level, full_name, specialization, years_exp, seniority_path) AS (
+  SELECT 1, full_name, specialization, years_exp, full_name FROM doctors WHERE years_exp BETWEEN 1 AND 7
+  UNION ALL
+  SELECT c.band_level + 1, d.full_name, d.specialization, d.years_exp, c.seniority_path || ' → ' || d.full_name
+  FROM chain c JOIN doctors d ON d.years_exp = c.years_exp + 7 WHERE c.band_level < 4)
+SELECT CAST(band_level AS INTEGER) AS band_level,
+       CASE band_level WHEN 1 THEN 'Junior     (1–7 yrs)' WHEN 2 THEN 'Mid-Level  (8–14 yrs)'
+            WHEN 3 THEN 'Senior     (15–21 yrs)' ELSE 'Principal  (22+ yrs)' END AS experience_band,
+       full_name, specialization, years_exp, seniority_path
+FROM chain
+"""
+
 REFERENCE_SQL = {
+    "seniority_ladder": SENIORITY_LADDER_SQL,
     "hospital_scorecard": HOSPITAL_SCORECARD_SQL, "billing_breakdown": BILLING_BREAKDOWN_SQL,
     "monthly_revenue": MONTHLY_REVENUE_SQL, "readmissions": READMISSIONS_SQL,
     "above_average_bills": ABOVE_AVERAGE_BILLS_SQL, "cost_reconciliation": COST_RECONCILIATION_SQL,

@@ -301,6 +301,7 @@ def write_clustered_tables_job(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what each decision job returns, over the raw tables.
 
 from wardline.functions.sqltext import FEED, STAYS, TREATS
+from wardline.sources.schema import FOREIGN_KEYS
 
 GUARD_BILLING_FLOOR_SQL = f"""
 WITH t AS (SELECT admission_id, sum(treatment_cost) AS tt FROM {TREATS} GROUP BY 1)
@@ -378,7 +379,41 @@ SELECT bill_id, admission_id, CASE WHEN provider_id IN (3, 8) THEN NULL ELSE pro
        total_amount, insurance_covered, patient_paid, payment_status, payment_date FROM billing
 """
 
+RESTRICTED_PARENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{fk.parent}' AS parent_table, CAST(c.{fk.column} AS BIGINT) AS parent_id, '{fk.table}' AS child_table, "
+    f"count(*) AS child_rows FROM (SELECT DISTINCT * FROM {fk.table}) c "
+    f"WHERE c.{fk.column} IN (SELECT {fk.parent_column} FROM {fk.parent}) GROUP BY c.{fk.column}"
+    for fk in FOREIGN_KEYS if fk.on_delete == "restrict")
+
+REKEY_HOSPITALS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST({key} AS BIGINT) AS record_id, hospital_id AS old_hospital_id, "
+    f"CASE hospital_id WHEN 7 THEN 1007 WHEN 12 THEN 1012 END AS new_hospital_id "
+    f"FROM (SELECT DISTINCT * FROM {name}) WHERE hospital_id IN (7, 12)"
+    for name, key in (("hospitals", "hospital_id"), ("departments", "department_id"), ("doctors", "doctor_id"),
+                      ("admissions", "admission_id")))
+
+ADMIT_STAYS_SQL = """
+WITH x AS (SELECT r.*, r.medical_condition IS NOT NULL AS nn_ok,
+                  lower(rtrim(r.admission_type)) IN ('emergency', 'elective', 'urgent')
+                  AND (r.test_results IS NULL OR lower(rtrim(r.test_results)) IN ('normal', 'abnormal', 'inconclusive'))
+                  AND length(r.medical_condition) <= 100 AS dom_ok,
+                  r.patient_id IN (SELECT patient_id FROM patients) AND r.hospital_id IN (SELECT hospital_id FROM hospitals)
+                  AND r.doctor_id IN (SELECT doctor_id FROM doctors)
+                  AND r.department_id IN (SELECT department_id FROM departments) AS fk_ok
+           FROM admission_requests r),
+d AS (SELECT *, coalesce(nn_ok AND dom_ok AND fk_ok, false) AS accepted FROM x)
+SELECT request_id,
+       CASE WHEN accepted THEN (SELECT max(admission_id) FROM admissions)
+            + row_number() OVER (PARTITION BY accepted ORDER BY requested_at, request_id) END AS admission_id,
+       CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END AS status,
+       CASE WHEN accepted THEN NULL WHEN NOT nn_ok THEN 'not_null' WHEN NOT coalesce(dom_ok, false) THEN 'domain'
+            ELSE 'foreign_key' END AS reason
+FROM d
+"""
+
 REFERENCE_SQL = {
+    "restricted_parents": RESTRICTED_PARENTS_SQL, "rekey_hospitals": REKEY_HOSPITALS_SQL,
+    "admit_stays": ADMIT_STAYS_SQL,
     "guard_billing_floor": GUARD_BILLING_FLOOR_SQL, "apply_bill_defaults": APPLY_BILL_DEFAULTS_SQL,
     "assign_bill_ids": ASSIGN_BILL_IDS_SQL, "post_bill_submissions": POST_BILL_SUBMISSIONS_SQL,
     "audit_admission_insert": AUDIT_ADMISSION_INSERT_SQL, "audit_status_change": AUDIT_STATUS_CHANGE_SQL,

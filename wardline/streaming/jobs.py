@@ -255,3 +255,37 @@ def stream_monthly_admissions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_admit_stays_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_admit_stays(spark, root, scratch_dir(spark, "stream-admit"))
+
+
+# Reference SQL (DuckDB) for the streams whose final result is fixed by their input.
+
+STREAM_AUDIT_STATUS_SQL = """
+WITH f AS (SELECT * FROM (SELECT DISTINCT * FROM status_feed) WHERE status IS NOT NULL),
+m AS (SELECT *, max(seq) OVER (PARTITION BY admission_id ORDER BY received_at, event_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM f),
+k AS (SELECT *, lag(status) OVER (PARTITION BY admission_id ORDER BY received_at, event_id) AS old_status
+      FROM m WHERE seen IS NULL OR seq > seen)
+SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + k.event_id AS log_id, 'Admissions' AS table_name,
+       'UPDATE' AS operation, k.admission_id AS record_id, k.changed_by, k.changed_at,
+       'Status changed from "' || k.old_status || '" to "' || k.status || '" for Patient ID ' || s.patient_id
+         || ' | Condition: ' || s.medical_condition AS notes, k.seq
+FROM k JOIN (SELECT DISTINCT * FROM admissions) s ON s.admission_id = k.admission_id
+WHERE k.old_status IS NOT NULL AND k.status <> k.old_status
+"""
+
+STREAM_HOSPITAL_CENSUS_SQL = """
+WITH c AS (SELECT admission_id, arg_max(status, struct_pack(s := seq, r := received_at, e := event_id)) AS status
+           FROM (SELECT DISTINCT * FROM status_feed) WHERE status IS NOT NULL GROUP BY 1)
+SELECT s.hospital_id, c.status, count(*) AS stays
+FROM c JOIN (SELECT DISTINCT admission_id, hospital_id FROM admissions) s ON s.admission_id = c.admission_id
+GROUP BY 1, 2
+"""
+
+STREAM_MONTHLY_ADMISSIONS_SQL = """
+SELECT strftime(admission_date, '%Y-%m') AS adm_month, count(DISTINCT admission_id) AS total_admissions,
+       count(DISTINCT admission_id) FILTER (WHERE lower(rtrim(admission_type)) = 'emergency') AS emergency_count
+FROM admissions GROUP BY 1
+"""
+
+REFERENCE_SQL = {"stream_audit_status": STREAM_AUDIT_STATUS_SQL, "stream_hospital_census": STREAM_HOSPITAL_CENSUS_SQL,
+                 "stream_monthly_admissions": STREAM_MONTHLY_ADMISSIONS_SQL}

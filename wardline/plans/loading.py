@@ -105,7 +105,7 @@ def refresh_reporting_marts(t: Tables, out: str, run_id: str | None = None) -> D
 
 def current_marts(spark: SparkSession, out: str) -> DataFrame:
     """The manifest of the newest published run."""
-    manifests = spark.read.parquet(f"{out}/manifests")
+    manifests = spark.read.parquet(f"{out}/manifests/*")
     latest = manifests.agg(F.max("run_id")).first()[0]
     return manifests.filter(F.col("run_id") == latest)
 

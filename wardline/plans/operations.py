@@ -90,14 +90,19 @@ def open_stays_census(t: Tables, as_of: str = AS_OF) -> DataFrame:
         .select("hospital_id", "hospital_name", "open_stays", "critical_open", "longest_open_days")
 
 
-def approx_unique_patients_by_hospital(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct patients per hospital and admission month.
-
-    Repeated rows cannot change a distinct count, so the raw table is read
-    without the de-duplicating shuffle; the sketches merge map-side.
+def approx_unique_patients_by_hospital(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of distinct patients per hospital and admission month from mergeable HLL sketches.
+
+    The sketch keeps exact hash coupons while a group is small and switches to
+    2^lg_config_k registers when it grows (relative standard error about
+    1.04 / sqrt(2^lg_config_k), 0.8% at 14), so small and large groups alike stay
+    well inside a few percent. Sketches merge map-side, so each task sends one
+    small sketch per group. Repeated rows cannot change a distinct count, so the
+    raw table is read without the de-duplicating shuffle.
     """
+    sketch = F.hll_sketch_agg("patient_id", lg_config_k)
     return t["admissions"].groupBy("hospital_id", month_key("admission_date").alias("month")).agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("est_patients"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("est_patients"))
 
 
 def approx_bill_quantiles_by_condition(t: Tables, accuracy: int = 10000) -> DataFrame:

@@ -411,7 +411,24 @@ SELECT request_id,
 FROM d
 """
 
+APPLY_STATUS_FEED_SQL = """
+WITH c AS (SELECT admission_id, arg_max(status, struct_pack(s := seq, r := received_at, e := event_id)) AS fs
+           FROM (SELECT DISTINCT * FROM status_feed) WHERE status IS NOT NULL GROUP BY 1)
+SELECT a.admission_id, a.patient_id, a.hospital_id, a.doctor_id, a.department_id, a.admission_date, a.discharge_date,
+       a.admission_type, a.room_number, a.medical_condition, a.test_results, coalesce(c.fs, a.status) AS status,
+       a.created_at
+FROM (SELECT DISTINCT * FROM admissions) a LEFT JOIN c ON c.admission_id = a.admission_id
+"""
+
+WRITE_CLUSTERED_TABLES_SQL = """
+SELECT 'admissions' AS table_name, count(*) AS rows_written FROM admissions
+UNION ALL SELECT 'billing', count(*) FROM billing
+UNION ALL SELECT 'treatments', count(*) FROM treatments
+UNION ALL SELECT 'patients', count(*) FROM patients
+"""
+
 REFERENCE_SQL = {
+    "apply_status_feed": APPLY_STATUS_FEED_SQL, "write_clustered_tables": WRITE_CLUSTERED_TABLES_SQL,
     "restricted_parents": RESTRICTED_PARENTS_SQL, "rekey_hospitals": REKEY_HOSPITALS_SQL,
     "admit_stays": ADMIT_STAYS_SQL,
     "guard_billing_floor": GUARD_BILLING_FLOOR_SQL, "apply_bill_defaults": APPLY_BILL_DEFAULTS_SQL,

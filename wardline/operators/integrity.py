@@ -64,19 +64,19 @@ def chk_domain(t: Tables, tables: list[str] = CORE_TABLES) -> DataFrame:
 
 def unique_violations(df: DataFrame, table: str, column: str, collated: bool = False) -> DataFrame:
     """Rows breaking uniqueness of ``column``: among distinct rows sharing a value, the one with
-    the smallest primary key is kept and every other is reported (all, when several distinct
-    rows share that smallest key). Exact copies collapse without a whole-row distinct: per
-    (value, key) the smallest and largest whole row are compared instead.
+    the smallest primary key is kept and every other is reported (all of them, when several
+    distinct rows share that smallest key). Exact copies collapse in a whole-row ``distinct``,
+    a hash aggregate whose result the table's row count reuses.
     """
     pk = primary_key(table)
     value = F.collate(F.col(column), "UNICODE_CI_AI") if collated else F.col(column)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    per_key = (df.filter(F.col(column).isNotNull() & F.col(pk).isNotNull())
-               .groupBy(value.alias("_v"), F.col(pk).alias("_pk"))
-               .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-               .select("_v", "_pk", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_multi")))
-    per_value = per_key.groupBy("_v").agg(F.min("_pk").alias("_min_pk"))
-    bad = per_key.join(per_value, "_v").filter((F.col("_pk") > F.col("_min_pk")) | F.col("_multi"))
+    per_key = (df.distinct().filter(F.col(column).isNotNull() & F.col(pk).isNotNull())
+               .groupBy(value.alias("_v"), F.col(pk).alias("_pk")).agg(F.count(F.lit(1)).alias("_rows")))
+    if column == pk:
+        bad = per_key.filter(F.col("_rows") > 1)
+    else:
+        per_value = per_key.groupBy("_v").agg(F.min("_pk").alias("_min_pk"))
+        bad = per_key.join(per_value, "_v").filter((F.col("_pk") > F.col("_min_pk")) | (F.col("_rows") > 1))
     return bad.select(F.lit(table).alias("table_name"), F.col("_pk").cast("long").alias("record_id"),
                       F.lit("unique").alias("rule"), F.lit(column).alias("column_name"))
 
@@ -102,7 +102,13 @@ def chk_foreign_key(t: Tables, tables: list[str] = CORE_TABLES) -> DataFrame:
 
 
 def all_violations(t: Tables) -> DataFrame:
-    return _union([chk_not_null(t), chk_domain(t), chk_unique(t), chk_foreign_key(t)])
+    """Every violation row, repeats not removed: one pass per table covers the not-null and
+    domain rules together; unique and foreign-key rules add one aggregate or anti-join each."""
+    per_row = [_explode_failures(t[n], n, not_null_failures(n, t[n]) + domain_failures(n, t[n]))
+               for n in CORE_TABLES]
+    unique = [unique_violations(t[k.table], k.table, k.column, k.collated) for k in UNIQUE_KEYS]
+    foreign = [foreign_key_violations(t[fk.table], t[fk.parent], fk) for fk in FOREIGN_KEYS]
+    return _union(per_row + unique + foreign)
 
 
 def data_quality_scorecard(t: Tables) -> DataFrame:

@@ -155,9 +155,7 @@ def unbilled_stays(t: Tables, as_of: str = AS_OF) -> DataFrame:
 
 def bills_below_treatment_cost(t: Tables) -> DataFrame:
     """Existing bills below their stay's treatment cost (loaded without the insert guard)."""
-    billed_ids = t.billing.select("admission_id")
-    costs = treatment_totals(t.__class__(t.spark, t.root, {"treatments": t.treats.join(
-        billed_ids, "admission_id", "left_semi")})).select("admission_id", "total_treatment_cost")
+    costs = treatment_totals(t).select("admission_id", "total_treatment_cost")
     df = t.billing.join(costs, "admission_id", "left").withColumn(
         "treatment_total", F.coalesce("total_treatment_cost", F.lit(0)).cast("decimal(22,2)"))
     return df.filter(F.col("total_amount") < F.col("treatment_total")).select(

@@ -29,11 +29,27 @@ from wardline.sources.tables import Tables
 GUARD_MESSAGE = "Error: Billing total cannot be less than sum of treatment costs."
 
 
+def keys_present(table: DataFrame, key: str, wanted: DataFrame, flag: str) -> DataFrame:
+    """The values of ``key`` in ``wanted`` that ``table`` holds, with a true ``flag`` column.
+
+    ``table`` is first reduced to the wanted keys with a left-semi join, so a small
+    batch checks a large table without shuffling it (the batch's keys are broadcast
+    when adaptive execution measures them small).
+    """
+    ids = wanted.select(key).filter(F.col(key).isNotNull()).distinct()
+    return table.select(key).join(ids, key, "left_semi").distinct().withColumn(flag, F.lit(True))
+
+
 def stay_treatment_totals(t: Tables, stays: DataFrame) -> DataFrame:
-    """Sum of distinct treatment costs of the given stays (only their treatments are aggregated)."""
-    ids = stays.select("admission_id").distinct()
-    return (t.treats.join(ids, "admission_id", "left_semi").groupBy("admission_id")
-            .agg(F.sum("treatment_cost").alias("_tt")))
+    """Sum of distinct treatment costs of the given stays.
+
+    Only those stays' treatments are read past the semi-join, and their exact
+    repeats are removed after it (a repeat shares its stay), so the whole
+    treatments table is never shuffled for a small batch.
+    """
+    ids = stays.select("admission_id").filter(F.col("admission_id").isNotNull()).distinct()
+    mine = t["treatments"].join(ids, "admission_id", "left_semi").dropDuplicates(["treatment_id"])
+    return mine.groupBy("admission_id").agg(F.sum("treatment_cost").alias("_tt"))
 
 
 def apply_bill_defaults(t: Tables) -> DataFrame:
@@ -72,9 +88,9 @@ def decide_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) ->
     it is the first one of its stay passing the other rules.
     """
     totals = stay_treatment_totals(t, subs)
-    stays = t.stays.select("admission_id").withColumn("_stay", F.lit(True))
+    stays = keys_present(t["admissions"], "admission_id", subs, "_stay")
     insurers = t.dim("insurance_providers").select("provider_id").withColumn("_ins", F.lit(True))
-    billed = existing_admissions.distinct().withColumn("_billed", F.lit(True))
+    billed = keys_present(existing_admissions, "admission_id", subs, "_billed")
     df = (subs.join(totals, "admission_id", "left").join(stays, "admission_id", "left")
           .join(billed, "admission_id", "left").join(insurers, "provider_id", "left"))
     not_null_ok = F.col("total_amount").isNotNull()
@@ -111,14 +127,10 @@ def post_bill_submissions(t: Tables, out: str | None = None) -> DataFrame:
 
 def decide_stays(t: Tables, reqs: DataFrame) -> DataFrame:
     """Status and reason of each admission request: not_null, domain, then foreign_key."""
-    def exists(table: str, key: str) -> DataFrame:
-        src = t.dim(table) if table in ("hospitals", "departments") else t[table]
-        return src.select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-
     df = reqs
     for table, key in (("patients", "patient_id"), ("hospitals", "hospital_id"),
                        ("doctors", "doctor_id"), ("departments", "department_id")):
-        df = df.join(exists(table, key), key, "left")
+        df = df.join(keys_present(t[table], key, reqs, f"_has_{key}"), key, "left")
     not_null_ok = F.col("medical_condition").isNotNull()
     domain_ok = (F.col("admission_type").isNotNull() & in_domain("admission_type", ENUMS[("admissions", "admission_type")])
                  & in_domain("test_results", ENUMS[("admissions", "test_results")])

@@ -112,3 +112,23 @@ def test_stream_matches_reference_sql_across_restarts(spark, data_dir, root, tmp
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{src}/{f}')")
     want = con.sql(jobs.REFERENCE_SQL[name])
     assert rows_of(got.collect()) == rows_of(want.fetchall())
+
+
+def test_admit_stays_stream_matches_batch(spark, data_dir, root, tmp_path):
+    from wardline.plans.writes import admit_stays
+    from wardline.streaming.jobs import stream_admit_stays
+
+    src = os.path.join(data_dir, "odd")
+    parts = split_root(spark, src, root, "admission_requests", "requested_at")
+    out = str(tmp_path / "out")
+    for i, p in enumerate(parts):
+        add_part(p, root, "admission_requests", i)
+        got = stream_admit_stays(spark, root, out)
+    want = admit_stays(Tables(spark, src))
+    pick = ["request_id", "status", "reason"]
+    assert sorted(got.select(pick).collect()) == sorted(want.select(pick).collect())
+    accepted = got.filter("status = 'accepted'").orderBy("admission_id").collect()
+    ids = [r.admission_id for r in accepted]
+    assert len(ids) == len(set(ids)) and min(ids) > Tables(spark, src).admissions.agg(F.max("admission_id")).first()[0]
+    appended = spark.read.parquet(f"{out}/admissions_appends")
+    assert appended.count() == len(ids) and {r[0] for r in appended.select("status").distinct().collect()} == {"Admitted"}

@@ -87,3 +87,20 @@ def test_approx_quantiles_within_one_percent_rank(spark, data_dir):
         assert g.bills == len(values)
         for q, est in ((0.5, g.p50), (0.9, g.p90)):
             assert v(values, q - 0.01) <= est <= v(values, min(q + 0.01, 1.0))
+
+
+def test_admitted_stays_take_defaults(spark, data_dir, tmp_path):
+    from wardline.plans.writes import admit_stays
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    out = str(tmp_path / "admit")
+    decisions = admit_stays(t, out=out, run_at="2025-01-01 00:00:00")
+    accepted = decisions.filter("status = 'accepted'").select("admission_id")
+    new = spark.read.parquet(f"{out}/admissions").join(accepted, "admission_id", "left_semi")
+    assert new.count() == accepted.count() > 0
+    row_values = {(r.status, r.discharge_date) for r in new.select("status", "discharge_date").distinct().collect()}
+    assert row_values == {("Admitted", None)}
+    assert {r[0] for r in new.select("admission_type").distinct().collect()} <= {"Emergency", "Elective", "Urgent"}
+    audit = spark.read.parquet(f"{out}/audit_log").join(accepted.withColumnRenamed("admission_id", "record_id"),
+                                                        "record_id", "left_semi")
+    assert audit.count() == accepted.count() and audit.select("log_id").distinct().count() == accepted.count()

@@ -27,7 +27,8 @@ def as_of_date(as_of: str | _dt.date) -> Column:
 
 
 def timestamp_literal(value: str) -> Column:
-    return F.lit(value).cast("timestamp")
+    """A timestamp given as ``yyyy-MM-dd HH:mm:ss``, read in UTC whatever the session time zone."""
+    return F.lit(f"{value}Z").cast("timestamp")
 
 
 def age_years(dob: Column | str, as_of: str | _dt.date) -> Column:

@@ -144,8 +144,12 @@ def decide_stays(t: Tables, reqs: DataFrame) -> DataFrame:
 
 
 def stay_rows(accepted: DataFrame, run_at) -> DataFrame:
-    """Accepted requests as admissions rows: defaults filled, enums in their listed spelling."""
-    shaped = accepted.withColumns({
+    """Accepted requests as admissions rows: defaults filled, enums in their listed spelling.
+
+    The decision columns (``status``, ``reason``) are dropped first: the stay's status
+    is the admissions default, not the decision.
+    """
+    shaped = accepted.drop("status", "reason").withColumns({
         "admission_type": canonical_enum("admission_type", ENUMS[("admissions", "admission_type")]),
         "test_results": canonical_enum("test_results", ENUMS[("admissions", "test_results")]),
         "created_at": run_at,

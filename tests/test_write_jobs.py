@@ -104,3 +104,19 @@ def test_admitted_stays_take_defaults(spark, data_dir, tmp_path):
     audit = spark.read.parquet(f"{out}/audit_log").join(accepted.withColumnRenamed("admission_id", "record_id"),
                                                         "record_id", "left_semi")
     assert audit.count() == accepted.count() and audit.select("log_id").distinct().count() == accepted.count()
+
+
+def test_update_and_delete_leave_null_predicates_alone(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from wardline.operators.mutations import delete_rows, update_rows
+    from wardline.sources.tables import create_tables, read_table
+
+    # made-up rows: a NULL status makes the predicate unknown
+    df = spark.createDataFrame([(1, "Admitted"), (2, None), (3, "Critical")], "admission_id long, status string")
+    new, changes = update_rows(df, F.col("status") == "Admitted", {"status": F.lit("Discharged")})
+    assert sorted(new.collect()) == [(1, "Discharged"), (2, None), (3, "Critical")]
+    assert [tuple(r) for r in changes.collect()] == [(1, "Admitted", "Discharged")]
+    assert sorted(r[0] for r in delete_rows(df, F.col("status") != "Critical").collect()) == [2, 3]
+    create_tables(spark, str(tmp_path), ["billing"])
+    assert read_table(spark, str(tmp_path), "billing").count() == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.sources.schema import FOREIGN_KEYS, SCHEMAS, primary_key
@@ -48,6 +48,24 @@ def apply_defaults(df: DataFrame, table: str, defaults: dict[str, object]) -> Da
     return df.select(*out)
 
 
+def update_rows(df: DataFrame, where: Column, assignments: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """``UPDATE ... SET assignments WHERE where`` as a new snapshot, plus the changed rows
+    before and after (columns ``old_*`` and ``new_*`` of the assigned columns). Rows whose
+    predicate is NULL are not updated. One projection; no join.
+    """
+    hit = F.coalesce(where, F.lit(False))
+    new = df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+                      for c in df.columns])
+    changes = df.filter(hit).select(*df.columns, *[assignments[c].alias(f"new_{c}") for c in assignments]) \
+        .withColumnsRenamed({c: f"old_{c}" for c in assignments})
+    return new, changes
+
+
+def delete_rows(df: DataFrame, where: Column) -> DataFrame:
+    """``DELETE ... WHERE where`` as a new snapshot: rows whose predicate is NULL survive."""
+    return df.filter(~F.coalesce(where, F.lit(False)))
+
+
 RESTRICT_KEYS = [fk for fk in FOREIGN_KEYS if fk.on_delete == "restrict"]
 
 
@@ -93,10 +111,9 @@ def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = No
 def retire_insurers(t: Tables, provider_ids: tuple[int, ...] = (3, 8), out: str | None = None) -> DataFrame:
     """Delete insurers and clear their id from the bills that referenced them (ON DELETE SET NULL)."""
     ids = list(provider_ids)
-    bills = t.billing.withColumn(
-        "provider_id", F.when(F.col("provider_id").isin(ids), F.lit(None).cast("long")).otherwise(F.col("provider_id")))
+    bills, _ = update_rows(t.billing, F.col("provider_id").isin(ids), {"provider_id": F.lit(None).cast("long")})
     if out:
-        write_once(t.insurance_providers.filter(~F.col("provider_id").isin(ids)), f"{out}/insurance_providers")
+        write_once(delete_rows(t.insurance_providers, F.col("provider_id").isin(ids)), f"{out}/insurance_providers")
         write_once(bills, f"{out}/billing")
     return bills
 

@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def create_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
+    """Create empty tables with their declared schemas under ``root`` (existing ones are kept)."""
+    import os
+
+    for name in names or list(SCHEMAS):
+        path = table_path(root, name)
+        if "://" in path or not os.path.exists(path):
+            spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(path)
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
     """Read a table as a file stream: new part files that land in its folder are new rows.
 

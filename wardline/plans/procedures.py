@@ -155,6 +155,45 @@ def blood_matcher(t: Tables, patient_id: int = 1, as_of: str = AS_OF) -> DataFra
         F.when(F.col("same_hospital") == 1, PRIORITY_SAME).otherwise(PRIORITY_OTHER).alias("match_priority"))
 
 
+def compatibility_pairs(spark: SparkSession) -> DataFrame:
+    """The compatible (recipient, donor) blood-type pairs as a small relation (27 rows, from the rule)."""
+    rows = [(r, d) for r in BLOOD_TYPES for d in compatible_donor_types(r)]
+    return spark.createDataFrame(rows, "recipient_type string, donor_type string")
+
+
+def donor_counts_by_patient_hospital(t: Tables, as_of: str = AS_OF) -> DataFrame:
+    """For every existing patient with a stay and every hospital where they stayed: eligible
+    compatible donors (other patients aged 18 to 65 with a stay) overall and with a stay at
+    that hospital.
+
+    Donors are counted per (hospital, blood type) and per blood type, tables bounded by
+    hospitals x 8 types; the compatibility rule folds them into per-(hospital, recipient
+    type) totals, and each patient-hospital pair reads its total with one join. No
+    recipient-donor pairs are formed.
+    """
+    spark = t.spark
+    pats = t.patients.select("patient_id", "blood_type", age_years("dob", as_of).alias("_age"))
+    visits = t.stays.select("patient_id", "hospital_id").distinct().join(pats, "patient_id")
+    eligible = F.col("_age").between(18, 65) & F.col("blood_type").isin(BLOOD_TYPES)
+    compat = F.broadcast(compatibility_pairs(spark))
+    donor_visits = visits.filter(eligible)
+    at_hospital = (donor_visits.groupBy("hospital_id", F.col("blood_type").alias("donor_type")).count()
+                   .join(compat, "donor_type").groupBy("hospital_id", F.col("recipient_type").alias("blood_type"))
+                   .agg(F.sum("count").alias("_at")))
+    overall = (donor_visits.select("patient_id", F.col("blood_type").alias("donor_type")).distinct()
+               .groupBy("donor_type").count().join(compat, "donor_type")
+               .groupBy(F.col("recipient_type").alias("blood_type")).agg(F.sum("count").alias("_all")))
+    self_count = F.when(eligible, 1).otherwise(0)
+    return (visits.join(at_hospital, ["hospital_id", "blood_type"], "left").join(F.broadcast(overall), "blood_type", "left")
+            .select("patient_id", "blood_type", "hospital_id",
+                    (F.coalesce("_at", F.lit(0)) - self_count).cast("long").alias("donors_at_hospital"),
+                    (F.coalesce("_all", F.lit(0)) - self_count).cast("long").alias("donors_overall")))
+
+
+def donor_counts_by_patient_hospital_job(spark: SparkSession, root: str) -> DataFrame:
+    return donor_counts_by_patient_hospital(Tables(spark, root))
+
+
 def patient_history_job(spark: SparkSession, root: str) -> DataFrame:
     return patient_history(Tables(spark, root))
 
@@ -233,5 +272,25 @@ SELECT strftime(admission_date, '%Y-%m') AS month, count(*) AS admissions,
 FROM {_HOSPITAL_BILLS} GROUP BY 1
 """
 
-REFERENCE_SQL = {"blood_matcher": BLOOD_MATCHER_SQL, "patient_history": PATIENT_HISTORY_SQL,
+DONOR_COUNTS_BY_PATIENT_HOSPITAL_SQL = f"""
+WITH p AS (SELECT patient_id, blood_type, {age('dob')} AS age FROM patients),
+v AS (SELECT DISTINCT s.patient_id, s.hospital_id FROM admissions s),
+r AS (SELECT v.patient_id, p.blood_type, v.hospital_id FROM v JOIN p ON p.patient_id = v.patient_id),
+d AS (SELECT r.patient_id, r.blood_type, r.hospital_id FROM r JOIN p USING (patient_id)
+      WHERE p.age BETWEEN 18 AND 65 AND {_antigen_sql('r.blood_type')['known']}),
+pairs AS (SELECT x.patient_id, x.hospital_id, y.patient_id AS donor, y.hospital_id AS donor_hospital
+          FROM r x JOIN d y ON y.patient_id <> x.patient_id
+          WHERE {_antigen_sql('x.blood_type')['known']}
+            AND (NOT {_antigen_sql('y.blood_type')['a']} OR {_antigen_sql('x.blood_type')['a']})
+            AND (NOT {_antigen_sql('y.blood_type')['b']} OR {_antigen_sql('x.blood_type')['b']})
+            AND (NOT {_antigen_sql('y.blood_type')['rh']} OR {_antigen_sql('x.blood_type')['rh']}))
+SELECT r.patient_id, r.blood_type, r.hospital_id,
+       (SELECT count(DISTINCT donor) FROM pairs q WHERE q.patient_id = r.patient_id AND q.hospital_id = r.hospital_id
+          AND q.donor_hospital = r.hospital_id) AS donors_at_hospital,
+       (SELECT count(DISTINCT donor) FROM pairs q WHERE q.patient_id = r.patient_id) AS donors_overall
+FROM r
+"""
+
+REFERENCE_SQL = {"donor_counts_by_patient_hospital": DONOR_COUNTS_BY_PATIENT_HOSPITAL_SQL,
+                 "blood_matcher": BLOOD_MATCHER_SQL, "patient_history": PATIENT_HISTORY_SQL,
                  "revenue_summary": REVENUE_SUMMARY_SQL, "revenue_monthly": REVENUE_MONTHLY_SQL}

@@ -126,7 +126,7 @@ def blood_matcher(t: Tables, patient_id: int = 1, as_of: str = AS_OF) -> DataFra
     rec = t.patients.filter(F.col("patient_id") == patient_id).select("full_name", "blood_type").first()
     if rec is None or rec["full_name"] is None:
         raise ProcedureError("Error: Patient not found.")
-    rec_hospitals = [r[0] for r in t.stays.filter(F.col("patient_id") == patient_id)
+    rec_hospitals = [r[0] for r in t["admissions"].filter(F.col("patient_id") == patient_id)
                      .select("hospital_id").distinct().collect()]
     donor_types = compatible_donor_types(rec["blood_type"])
     age = age_years("dob", as_of)
@@ -134,7 +134,7 @@ def blood_matcher(t: Tables, patient_id: int = 1, as_of: str = AS_OF) -> DataFra
               .withColumn("donor_age", age).filter(F.col("donor_age").between(18, 65))
               .select("patient_id", F.col("full_name").alias("donor_name"),
                       F.col("blood_type").alias("donor_blood_type"), "donor_age"))
-    donor_hospitals = (t.stays.select("patient_id", "hospital_id").distinct()
+    donor_hospitals = (t["admissions"].select("patient_id", "hospital_id").distinct()
                        .join(donors, "patient_id")
                        .join(t.dim("hospitals").select("hospital_id", F.col("hospital_name").alias("donor_hospital")),
                              "hospital_id"))
@@ -173,7 +173,7 @@ def donor_counts_by_patient_hospital(t: Tables, as_of: str = AS_OF) -> DataFrame
     """
     spark = t.spark
     pats = t.patients.select("patient_id", "blood_type", age_years("dob", as_of).alias("_age"))
-    visits = t.stays.select("patient_id", "hospital_id").distinct().join(pats, "patient_id")
+    visits = t["admissions"].select("patient_id", "hospital_id").distinct().join(pats, "patient_id")
     eligible = F.col("_age").between(18, 65) & F.col("blood_type").isin(BLOOD_TYPES)
     compat = F.broadcast(compatibility_pairs(spark))
     donor_visits = visits.filter(eligible)

@@ -101,12 +101,17 @@ def doctor_leaderboard(t: Tables) -> DataFrame:
     h = t.dim("hospitals").select("hospital_id", "hospital_name")
     base = per_doctor.join(doc, "doctor_id").join(h, "hospital_id")
     by_volume, n = global_ranks(base, [("total_patients", True)], ["doctor_id"])
-    by_volume = by_volume.withColumnRenamed("_rank", "rank_by_volume").drop("_rn", "_dense")
-    by_revenue, _ = global_ranks(by_volume, [("total_revenue_generated", True)], ["doctor_id"])
-    by_revenue = by_revenue.withColumnRenamed("_dense", "rank_by_revenue").drop("_rn", "_rank")
-    ascending, _ = global_ranks(by_revenue, [("total_patients", False)], ["doctor_id"])
+    # doctors sharing a volume: k distinct positive volumes sum to at least k(k+1)/2 stays,
+    # so this table has at most sqrt(2 * stays) rows and is safe to broadcast
+    ties = by_volume.groupBy("total_patients").agg(F.count(F.lit(1)).alias("_ties"))
+    by_volume = (by_volume.join(F.broadcast(ties), "total_patients")
+                 .withColumn("rank_by_volume", F.col("_rank"))
+                 .withColumn("_rank_up", F.lit(n + 2) - F.col("_rank") - F.col("_ties"))
+                 .drop("_rn", "_rank", "_dense", "_ties"))
+    ascending, _ = global_ranks(by_volume, [("total_revenue_generated", True)], ["doctor_id"])
+    ascending = ascending.withColumnRenamed("_dense", "rank_by_revenue").drop("_rn", "_rank")
     percentile = (F.lit(0).cast("decimal(3,2)") if n <= 1
-                  else round_ratio(F.col("_rank") - 1, F.lit(n - 1), 2).cast("decimal(3,2)"))
+                  else round_ratio(F.col("_rank_up") - 1, F.lit(n - 1), 2).cast("decimal(3,2)"))
     return ascending.orderBy(F.col("total_patients").desc(), "doctor_id").select(
         "doctor_name", "specialization", "hospital_name", "total_patients",
         money_mean(F.col("total_revenue_generated"), F.col("total_patients")).cast("decimal(16,2)")

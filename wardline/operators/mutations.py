@@ -8,20 +8,16 @@ loses rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.storage import path_exists
 from wardline.sources.schema import FOREIGN_KEYS, SCHEMAS, primary_key
 from wardline.sources.tables import Tables
 
 
 def _completed(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(os.path.join(path.replace("file:", ""), "_SUCCESS"))
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -37,3 +37,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run's written tables, next to the session's checkpoints."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/wardline-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False

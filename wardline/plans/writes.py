@@ -11,6 +11,8 @@ one aggregate per key instead of a row-by-row loop.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +145,11 @@ def decide_stays(t: Tables, reqs: DataFrame) -> DataFrame:
                      F.when(~ok, reason).alias("reason"))
 
 
+def now_utc() -> str:
+    """The run time, fixed once so every table a run writes carries the same stamp."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def stay_rows(accepted: DataFrame, run_at) -> DataFrame:
     """Accepted requests as admissions rows: defaults filled, enums in their listed spelling.
 
@@ -167,7 +174,7 @@ def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
     rejected = decided.filter(F.col("status") == "rejected").withColumn("admission_id", F.lit(None).cast("long"))
     result = accepted.unionByName(rejected, allowMissingColumns=True)
     if out:
-        stamp = timestamp_literal(run_at) if run_at else F.current_timestamp()
+        stamp = timestamp_literal(run_at or now_utc())
         new_stays = stay_rows(accepted, stamp)
         write_once(t["admissions"].unionByName(new_stays), f"{out}/admissions")
         log_base = max_id(t.audit_log, "log_id")

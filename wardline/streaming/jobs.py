@@ -11,20 +11,18 @@ processing-time trigger.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from wardline.functions.expressions import is_enum, month_key
+from wardline.functions.expressions import is_enum, month_key, timestamp_literal
 from wardline.operators.audit import audit_rows, insert_note, max_id, status_note
 from wardline.operators.mutations import apply_defaults
 from wardline.operators.sequence import global_ranks
-from wardline.operators.storage import scratch_dir
-from wardline.plans.writes import GUARD_MESSAGE, decide_bills, decide_stays, stay_rows
+from wardline.operators.storage import path_exists, scratch_dir
+from wardline.plans.writes import GUARD_MESSAGE, decide_bills, decide_stays, now_utc, stay_rows
 from wardline.sources.schema import BILLING_DEFAULTS
 from wardline.sources.tables import Tables, read_stream
 from wardline.streaming import state
@@ -40,13 +38,9 @@ def run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", "")) if "://" not in path or path.startswith("file:") else True
-
-
 def _earlier_epochs(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     """Rows written by earlier epochs of a foreachBatch sink (None before the first)."""
-    if not _exists(path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col("epoch") < epoch)
 
@@ -217,7 +211,7 @@ def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str =
                                  [("requested_at", False)], ["request_id"])
         accepted = ranked.withColumn("admission_id", F.lit(base) + F.col("_rn")).drop("_rn", "_rank", "_dense")
         rejected = decided.filter(F.col("status") == "rejected").withColumn("admission_id", F.lit(None).cast("long"))
-        stays = stay_rows(accepted, F.current_timestamp())
+        stays = stay_rows(accepted, timestamp_literal(now_utc()))
         _write_epoch(stays, f"{out}/admissions_appends", epoch)
         audit = audit_rows(stays.withColumn("log_id", F.lit(log_start) + F.col("admission_id") - F.lit(start)),
                            "INSERT", insert_note(), F.lit(run_user), F.col("created_at"))

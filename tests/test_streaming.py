@@ -130,5 +130,7 @@ def test_admit_stays_stream_matches_batch(spark, data_dir, root, tmp_path):
     accepted = got.filter("status = 'accepted'").orderBy("admission_id").collect()
     ids = [r.admission_id for r in accepted]
     assert len(ids) == len(set(ids)) and min(ids) > Tables(spark, src).admissions.agg(F.max("admission_id")).first()[0]
-    appended = spark.read.parquet(f"{out}/admissions_appends")
+    from wardline.operators.storage import read_epochs
+
+    appended = read_epochs(spark, f"{out}/admissions_appends")
     assert appended.count() == len(ids) and {r[0] for r in appended.select("status").distinct().collect()} == {"Admitted"}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.operators.mutations import RekeyConflict, rekey_hospitals
+from wardline.operators.storage import committed_attempts, read_output
 from wardline.plans.loading import current_marts, load_hospital_network, refresh_reporting_marts
 from wardline.plans.operations import approx_bill_quantiles_by_condition, approx_unique_patients_by_hospital
 from wardline.plans.writes import write_clustered_tables
@@ -25,8 +26,8 @@ def test_load_accounts_for_every_row_and_reruns_identically(spark, data_dir, tmp
     again = {r.table_name: r for r in load_hospital_network(Tables(spark, t.root), out).collect()}
     assert again == first
     # every accepted child points at an accepted parent
-    stays = spark.read.parquet(f"{out}/admissions")
-    pats = spark.read.parquet(f"{out}/patients")
+    stays = read_output(spark, f"{out}/admissions")
+    pats = read_output(spark, f"{out}/patients")
     assert stays.join(pats, "patient_id", "left_anti").count() == 0
     # accepted enums are stored in their listed spelling
     types = {r[0] for r in stays.select("admission_type").distinct().collect()}
@@ -38,10 +39,11 @@ def test_clustered_tables_keep_rows_and_values(spark, data_dir, tmp_path):
     out = str(tmp_path / "clustered")
     counts = dict(write_clustered_tables(t, out).collect())
     for name in ("admissions", "billing", "treatments", "patients"):
-        written = spark.read.parquet(f"{out}/{name}").select(*SCHEMAS[name].fieldNames())
+        written = read_output(spark, f"{out}/{name}").select(*SCHEMAS[name].fieldNames())
         assert counts[name] == t[name].count()
         assert written.exceptAll(t[name]).count() == 0 and t[name].exceptAll(written).count() == 0
-    years = [p for p in os.listdir(f"{out}/admissions") if p.startswith("admission_year=")]
+    folder = committed_attempts(spark, f"{out}/admissions/attempt-*")[0]
+    years = [p for p in os.listdir(folder.replace("file:", "")) if p.startswith("admission_year=")]
     assert len(years) >= 5
 
 
@@ -96,12 +98,12 @@ def test_admitted_stays_take_defaults(spark, data_dir, tmp_path):
     out = str(tmp_path / "admit")
     decisions = admit_stays(t, out=out, run_at="2025-01-01 00:00:00")
     accepted = decisions.filter("status = 'accepted'").select("admission_id")
-    new = spark.read.parquet(f"{out}/admissions").join(accepted, "admission_id", "left_semi")
+    new = read_output(spark, f"{out}/admissions").join(accepted, "admission_id", "left_semi")
     assert new.count() == accepted.count() > 0
     row_values = {(r.status, r.discharge_date) for r in new.select("status", "discharge_date").distinct().collect()}
     assert row_values == {("Admitted", None)}
     assert {r[0] for r in new.select("admission_type").distinct().collect()} <= {"Emergency", "Elective", "Urgent"}
-    audit = spark.read.parquet(f"{out}/audit_log").join(accepted.withColumnRenamed("admission_id", "record_id"),
+    audit = read_output(spark, f"{out}/audit_log").join(accepted.withColumnRenamed("admission_id", "record_id"),
                                                         "record_id", "left_semi")
     assert audit.count() == accepted.count() and audit.select("log_id").distinct().count() == accepted.count()
 
@@ -120,3 +122,16 @@ def test_update_and_delete_leave_null_predicates_alone(spark, tmp_path):
     assert sorted(r[0] for r in delete_rows(df, F.col("status") != "Critical").collect()) == [2, 3]
     create_tables(spark, str(tmp_path), ["billing"])
     assert read_table(spark, str(tmp_path), "billing").count() == 0
+
+
+def test_write_once_keeps_and_ignores_a_stopped_attempt(spark, tmp_path):
+    from wardline.operators.storage import write_once
+
+    path = str(tmp_path / "table")
+    stopped = f"{path}/attempt-0000000000000-stopped"
+    spark.range(5).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))  # a write that never finished
+    first = write_once(spark.range(3), path)
+    again = write_once(spark.range(100), path)  # a rerun finds the completed write
+    assert first.rsplit("/", 1)[1] == again.rsplit("/", 1)[1] and read_output(spark, path).count() == 3
+    assert os.path.exists(stopped) and len(os.listdir(path)) == 2

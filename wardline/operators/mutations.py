@@ -1,9 +1,9 @@
 """Table mutation as snapshot jobs: defaults, restricted deletes, set-null, re-keying.
 
 Parquet tables are immutable, so a mutation reads the current snapshot and
-writes a new one to a new folder. A write is skipped when its folder already
-holds a completed write, so rerunning a stopped job neither duplicates nor
-loses rows.
+writes a new one to a new folder (``operators.storage.write_once``). A write is
+skipped when a completed copy is already there, so rerunning a stopped job
+neither duplicates nor loses rows, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -11,25 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.storage import path_exists
+from wardline.operators.storage import write_once
 from wardline.sources.schema import FOREIGN_KEYS, SCHEMAS, primary_key
 from wardline.sources.tables import Tables
 
 
-def _completed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless a completed write is already there."""
-    if _completed(df.sparkSession, path):
-        return
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def apply_defaults(df: DataFrame, table: str, defaults: dict[str, object]) -> DataFrame:
     """Shape ``df`` as ``table``: fill the columns it omits with their defaults (else NULL).
 

@@ -48,3 +48,70 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Attempt folders matching ``pattern`` (``.../attempt-*``) whose write completed, oldest first.
+
+    Candidates come from listing the visible data files (paths only); each candidate
+    is then confirmed by its ``_SUCCESS`` marker, so a write stopped half-way never counts.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        files = spark.read.format("binaryFile").load(pattern).select("path")
+        folders = [r[0] for r in files.select(
+            F.regexp_extract("path", r"^(.*/attempt-[^/]+)/", 1).alias("f")).distinct().collect()]
+    except AnalysisException:
+        return []
+    return sorted(f for f in folders if f and path_exists(spark, f"{f}/_SUCCESS"))
+
+
+def new_attempt(path: str) -> str:
+    """A new, never-used folder for one attempt at writing the table at ``path`` (time-sortable)."""
+    import time
+
+    return f"{path.rstrip('/')}/attempt-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the table at ``path`` unless a completed attempt is already there.
+
+    Every attempt writes into a new folder of its own and nothing is ever overwritten or
+    removed: an attempt stopped half-way stays where it is and readers ignore it. Returns
+    the folder holding the table.
+    """
+    done = committed_attempts(df.sparkSession, f"{path.rstrip('/')}/attempt-*")
+    if done:
+        return done[0]
+    target = new_attempt(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The table written at ``path`` by ``write_once`` (its earliest completed attempt)."""
+    done = committed_attempts(spark, f"{path.rstrip('/')}/attempt-*")
+    if not done:
+        raise FileNotFoundError(f"no completed write at {path}")
+    return spark.read.parquet(done[0])
+
+
+def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the epoch tables ``{path}/epoch=N`` (one completed attempt each), optionally
+    only epochs before ``before``; None when there are none."""
+    from pyspark.sql import functions as F
+
+    done = committed_attempts(spark, f"{path.rstrip('/')}/epoch=*/attempt-*")
+    first: dict[str, str] = {}
+    for folder in done:
+        first.setdefault(folder.rsplit("/", 1)[0], folder)
+    chosen = [f for e, f in first.items() if before is None or int(e.rsplit("=", 1)[1]) < before]
+    if not chosen:
+        return None
+    df = spark.read.parquet(*chosen)
+    return df if before is None else df.filter(F.col("epoch") < before)

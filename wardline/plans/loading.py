@@ -4,9 +4,10 @@
 drops exact repeats, rejects rows that break a not-null, domain or unique rule or
 reference a parent row that was itself not accepted, and writes conformed tables
 parents first, with rejected rows and all their failed rules in a quarantine.
-Each table is written once to its own folder, and children check their
-references against the parents as written, so a stopped load restarts where it
-stopped and gives the same tables and counts.
+Each table is written once (``operators.storage.write_once``), and children
+check their references against the parents as written, so a stopped load
+restarts where it stopped and gives the same tables and counts. Read the
+results with ``operators.storage.read_output``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.expressions import canonical_enum
 from wardline.operators.integrity import domain_failures, not_null_failures, unique_violations
-from wardline.operators.mutations import write_once
-from wardline.operators.storage import scratch_dir
+from wardline.operators.storage import committed_attempts, read_output, scratch_dir, write_once
 from wardline.plans import operations, reports, views
 from wardline.sources.schema import CORE_TABLES, ENUMS, FOREIGN_KEYS, SCHEMAS, UNIQUE_KEYS, primary_key
 from wardline.sources.tables import Tables
@@ -63,9 +63,9 @@ def load_hospital_network(t: Tables, out: str) -> DataFrame:
         write_once(_conform(checked.filter(F.size("_failed") == 0).select(*cols), name), f"{out}/{name}")
         write_once(checked.filter(F.size("_failed") > 0).select(*cols, F.col("_failed").alias("failed_rules")),
                    f"{out}/quarantine/{name}")
-        accepted[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")
+        accepted[name] = read_output(spark, f"{out}/{name}")
         n_read, n_distinct = raw.count(), distinct.count()
-        n_rejected = spark.read.parquet(f"{out}/quarantine/{name}").count()
+        n_rejected = read_output(spark, f"{out}/quarantine/{name}").count()
         counts.append((name, n_read, n_read - n_distinct, n_rejected, accepted[name].count()))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint, rows_accepted bigint")
@@ -87,25 +87,24 @@ def refresh_reporting_marts(t: Tables, out: str, run_id: str | None = None) -> D
     """Recompute every report and view into a new versioned folder, then publish it.
 
     Marts are written under ``{out}/runs/{run_id}/``; the run becomes current only
-    when its manifest is written to ``{out}/manifests/{run_id}`` after every mart
-    is complete. Readers take the newest manifest, so they see the previous set or
+    when its manifest (naming each mart's folder) is written to
+    ``{out}/manifests/{run_id}`` after every mart is complete. Readers take the newest manifest, so they see the previous set or
     the new one, never a mix.
     """
     spark = t.spark
     run_id = run_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
     rows = []
     for name, build in MARTS.items():
-        path = f"{out}/runs/{run_id}/{name}"
-        write_once(build(t), path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        folder = write_once(build(t), f"{out}/runs/{run_id}/{name}")
+        rows.append((name, folder, spark.read.parquet(folder).count()))
     manifest = spark.createDataFrame(rows, "mart string, path string, rows bigint").withColumn("run_id", F.lit(run_id))
     write_once(manifest.coalesce(1), f"{out}/manifests/{run_id}")
-    return spark.read.parquet(f"{out}/manifests/{run_id}")
+    return read_output(spark, f"{out}/manifests/{run_id}")
 
 
 def current_marts(spark: SparkSession, out: str) -> DataFrame:
     """The manifest of the newest published run."""
-    manifests = spark.read.parquet(f"{out}/manifests/*")
+    manifests = spark.read.parquet(*committed_attempts(spark, f"{out}/manifests/*/attempt-*"))
     latest = manifests.agg(F.max("run_id")).first()[0]
     return manifests.filter(F.col("run_id") == latest)
 

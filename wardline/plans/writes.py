@@ -22,9 +22,9 @@ from wardline.operators.audit import (
     AUDIT_COLUMNS, audit_rows, insert_note, max_id, number_after, status_note,
 )
 from wardline.operators.mutations import (
-    apply_defaults, purge_admissions, rekey_hospitals, restricted_parents, retire_insurers, write_once,
+    apply_defaults, purge_admissions, rekey_hospitals, restricted_parents, retire_insurers,
 )
-from wardline.operators.storage import scratch_dir
+from wardline.operators.storage import read_output, scratch_dir, write_once
 from wardline.sources.schema import ADMISSION_DEFAULTS, BILLING_DEFAULTS, ENUMS, SCHEMAS
 from wardline.sources.tables import Tables
 
@@ -258,7 +258,7 @@ def write_clustered_tables(t: Tables, out: str) -> DataFrame:
         if name == "admissions":
             df = df.withColumn("admission_year", F.year("admission_date"))
         write_clustered(df, f"{out}/{name}", sort_by, partition_by)
-        counts.append((name, t.spark.read.parquet(f"{out}/{name}").count()))
+        counts.append((name, read_output(t.spark, f"{out}/{name}").count()))
     return t.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
@@ -296,7 +296,7 @@ def audit_status_change_job(spark: SparkSession, root: str) -> DataFrame:
 def apply_status_feed_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "status-feed")
     apply_status_feed(Tables(spark, root), out=out)
-    return spark.read.parquet(f"{out}/admissions")
+    return read_output(spark, f"{out}/admissions")
 
 
 def purge_admissions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +310,7 @@ def restricted_parents_job(spark: SparkSession, root: str) -> DataFrame:
 def retire_insurers_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "retire-insurers")
     retire_insurers(Tables(spark, root), out=out)
-    return spark.read.parquet(f"{out}/billing")
+    return read_output(spark, f"{out}/billing")
 
 
 def rekey_hospitals_job(spark: SparkSession, root: str) -> DataFrame:

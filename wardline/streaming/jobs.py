@@ -21,7 +21,7 @@ from wardline.functions.expressions import is_enum, month_key, timestamp_literal
 from wardline.operators.audit import audit_rows, insert_note, max_id, status_note
 from wardline.operators.mutations import apply_defaults
 from wardline.operators.sequence import global_ranks
-from wardline.operators.storage import path_exists, scratch_dir
+from wardline.operators.storage import read_epochs, scratch_dir, write_once
 from wardline.plans.writes import GUARD_MESSAGE, decide_bills, decide_stays, now_utc, stay_rows
 from wardline.sources.schema import BILLING_DEFAULTS
 from wardline.sources.tables import Tables, read_stream
@@ -40,13 +40,18 @@ def run(writer, checkpoint: str) -> None:
 
 def _earlier_epochs(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     """Rows written by earlier epochs of a foreachBatch sink (None before the first)."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("epoch") < epoch)
+    return read_epochs(spark, path, before=epoch)
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    """One epoch's rows, written once: a replayed epoch finds its completed write and skips it."""
+    write_once(df.withColumn("epoch", F.lit(epoch)), f"{path}/epoch={epoch}")
+
+
+def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_epochs(spark, path)
+    last = rows.agg(F.max("epoch")).first()[0]
+    return rows.filter(F.col("epoch") == last).drop("epoch")
 
 
 # INSERT audit rows of arriving stays --------------------------------------------------
@@ -116,9 +121,7 @@ def stream_monthly_admissions(spark: SparkSession, root: str, out: str,
         _write_epoch(batch, f"{out}/months", epoch)
 
     run(months.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
-    latest = spark.read.parquet(f"{out}/months")
-    last = latest.agg(F.max("epoch")).first()[0]
-    return latest.filter(F.col("epoch") == last).drop("epoch")
+    return _latest_epoch(spark, f"{out}/months")
 
 
 # Live census per hospital and status ------------------------------------------------------
@@ -145,14 +148,12 @@ def stream_hospital_census(spark: SparkSession, root: str, out: str,
         prev = _earlier_epochs(spark, path, epoch)
         if prev is not None:
             last = prev.agg(F.max("epoch")).first()[0]
-            change = change.unionByName(prev.filter(F.col("epoch") == last).drop("epoch"))
+            change = change.unionByName(prev.filter(F.col("epoch") == last).drop("epoch").select(change.columns))
         counts = change.groupBy("hospital_id", "status").agg(F.sum("stays").alias("stays"))
         _write_epoch(counts.filter(F.col("stays") != 0), path, epoch)
 
     run(deltas.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
-    census = spark.read.parquet(path)
-    last = census.agg(F.max("epoch")).first()[0]
-    return census.filter((F.col("epoch") == last) & (F.col("stays") > 0)).select(
+    return _latest_epoch(spark, path).filter(F.col("stays") > 0).select(
         "hospital_id", "status", F.col("stays").cast("long"))
 
 
@@ -190,7 +191,7 @@ def stream_billing_guard(spark: SparkSession, root: str, out: str,
 
     subs = read_stream(spark, root, "bill_submissions", max_files_per_trigger)
     run(subs.writeStream.foreachBatch(screen), f"{out}/_checkpoint")
-    return spark.read.parquet(decisions).drop("epoch")
+    return read_epochs(spark, decisions).drop("epoch")
 
 
 def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str = "audit_job",
@@ -222,7 +223,7 @@ def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str =
 
     reqs = read_stream(spark, root, "admission_requests", max_files_per_trigger)
     run(reqs.writeStream.foreachBatch(admit), f"{out}/_checkpoint")
-    return spark.read.parquet(decisions).drop("epoch")
+    return read_epochs(spark, decisions).drop("epoch")
 
 
 # Jobs over the tables under one root folder, writing to a new folder per run.

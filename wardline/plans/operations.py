@@ -40,6 +40,20 @@ def readmission_rates_by_hospital(t: Tables) -> DataFrame:
         pct(F.col("readmit_90"), F.col("stays"), 1).cast("decimal(4,1)").alias("rate_90_pct"))
 
 
+def readmission_cost_by_condition(t: Tables) -> DataFrame:
+    """Billed cost of 30-day readmissions, by the condition of the stay they follow.
+
+    Uses the same previous-stay rule as ``readmissions``; the bill is the
+    readmission stay's own. Prices avoidable readmissions per condition.
+    """
+    gaps = readmission_gaps(t).filter(F.col("days_since_last_discharge") <= 30)
+    billed = gaps.join(t.billing.select("admission_id", "total_amount"), "admission_id")
+    return billed.groupBy(F.col("prev_medical_condition").alias("prior_condition")).agg(
+        F.count(F.lit(1)).alias("readmissions"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("readmission_billed"),
+        F.count_distinct("patient_id").alias("patients"))
+
+
 def insurer_exposure(t: Tables) -> DataFrame:
     """Each insurer's bills, billed and covered totals, and bills covered beyond total or policy maximum."""
     ins = t.dim("insurance_providers")
@@ -196,6 +210,10 @@ def stale_status_versions(t: Tables) -> DataFrame:
         "event_id", "admission_id", "seq", "status", "received_at", F.col("superseded_by_seq").cast("int"))
 
 
+def readmission_cost_by_condition_job(spark: SparkSession, root: str) -> DataFrame:
+    return readmission_cost_by_condition(Tables(spark, root))
+
+
 def revenue_by_hospital_month_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_hospital_month(Tables(spark, root))
 
@@ -278,6 +296,16 @@ SELECT hospital_id, stays, r30 AS readmit_30, r90 AS readmit_90,
 FROM g
 """
 
+READMISSION_COST_BY_CONDITION_SQL = f"""
+WITH s AS (SELECT * FROM {STAYS} WHERE patient_id IN (SELECT patient_id FROM patients)),
+l AS (SELECT admission_id, patient_id, lag(medical_condition) OVER w AS prior_condition,
+             date_diff('day', lag(discharge_date) OVER w, admission_date) AS gap
+      FROM s WINDOW w AS (PARTITION BY patient_id ORDER BY admission_date, admission_id))
+SELECT l.prior_condition, count(*) AS readmissions, CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS readmission_billed,
+       count(DISTINCT l.patient_id) AS patients
+FROM l JOIN billing b ON b.admission_id = l.admission_id WHERE l.gap <= 30 GROUP BY 1
+"""
+
 INSURER_EXPOSURE_SQL = """
 SELECT i.provider_id, i.provider_name, i.coverage_type, count(b.bill_id) AS bills,
        CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS billed, CAST(sum(b.insurance_covered) AS DECIMAL(22,2)) AS covered,
@@ -359,7 +387,8 @@ FROM w WHERE sup >= seq
 
 REFERENCE_SQL = {
     "revenue_by_hospital_month": REVENUE_BY_HOSPITAL_MONTH_SQL,
-    "readmission_rates_by_hospital": READMISSION_RATES_BY_HOSPITAL_SQL, "insurer_exposure": INSURER_EXPOSURE_SQL,
+    "readmission_rates_by_hospital": READMISSION_RATES_BY_HOSPITAL_SQL,
+    "readmission_cost_by_condition": READMISSION_COST_BY_CONDITION_SQL, "insurer_exposure": INSURER_EXPOSURE_SQL,
     "treatment_outcomes_by_doctor": TREATMENT_OUTCOMES_BY_DOCTOR_SQL,
     "length_of_stay_by_department": LENGTH_OF_STAY_BY_DEPARTMENT_SQL, "open_stays_census": OPEN_STAYS_CENSUS_SQL,
     "bed_occupancy_by_day": BED_OCCUPANCY_BY_DAY_SQL, "unbilled_stays": UNBILLED_STAYS_SQL,

@@ -12,7 +12,12 @@ from wardline.sources.tables import Tables
 
 def plan_of(df) -> str:
     df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_year_filter_is_pushed_to_the_scan(spark, data_dir):
@@ -42,3 +47,11 @@ def test_no_single_partition_exchange_on_growing_rows(spark, data_dir, job):
 def test_reports_run_without_python(spark, data_dir, job):
     plan = plan_of(job(Tables(spark, os.path.join(data_dir, "sf0.001"))))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_stay_filters_reach_the_scan(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(procedures.revenue_summary(t, 7, 2023))
+    assert "EqualTo(hospital_id,7)" in plan and "GreaterThanOrEqual(admission_date,2023-01-01)" in plan
+    plan = plan_of(views.critical_patients(t))
+    assert "IsNull(discharge_date)" in plan

@@ -74,7 +74,7 @@ def restricted_parents(t: Tables) -> DataFrame:
 
 def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = None) -> DataFrame:
     """Delete stays admitted before ``cutoff`` unless treatments or bills still reference them."""
-    candidates = t.stays.filter(F.col("admission_date") < F.lit(cutoff).cast("date")).select("admission_id")
+    candidates = t.stays_where(F.col("admission_date") < F.lit(cutoff).cast("date")).select("admission_id")
     treated = t.treats.join(candidates, "admission_id", "left_semi").groupBy("admission_id").agg(
         F.count(F.lit(1)).alias("_t"))
     billed = t.billing.join(candidates, "admission_id", "left_semi").groupBy("admission_id").agg(

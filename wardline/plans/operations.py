@@ -96,7 +96,7 @@ def length_of_stay_by_department(t: Tables, as_of: str = AS_OF) -> DataFrame:
 
 def open_stays_census(t: Tables, as_of: str = AS_OF) -> DataFrame:
     """Open stays per existing hospital today, the critical ones and the longest open."""
-    per_hospital = t.stays.filter(F.col("discharge_date").isNull()).groupBy("hospital_id").agg(
+    per_hospital = t.stays_where(F.col("discharge_date").isNull()).groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("open_stays"),
         F.count_if(is_enum("status", "Critical")).alias("critical_open"),
         F.max(F.datediff(as_of_date(as_of), "admission_date")).cast("int").alias("longest_open_days"))
@@ -138,7 +138,7 @@ def bed_occupancy_by_day(t: Tables, first_day: str = "2019-01-01", last_day: str
     never with stays times days.
     """
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    occupying = t.stays.filter(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
+    occupying = t.stays_where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
     starts = occupying.select("hospital_id", F.greatest("admission_date", lo).alias("day"), F.lit(1).alias("delta"))
     ends = occupying.filter(F.col("discharge_date").isNotNull()).select(
         "hospital_id", F.greatest("discharge_date", lo).alias("day"), F.lit(-1).alias("delta"))

@@ -45,11 +45,12 @@ def patient_history(t: Tables, name: str | None = "varholt", start: str | None =
         raise ProcedureError("Error: Patient name cannot be empty.")
     pats = t.patients.filter(name_matches("full_name", name)).select(
         "patient_id", F.col("full_name").alias("patient_name"), "dob", "blood_type")
-    stays = t.stays
+    bounds = F.lit(True)
     if start is not None:
-        stays = stays.filter(F.col("admission_date") >= F.lit(start).cast("date"))
+        bounds = bounds & (F.col("admission_date") >= F.lit(start).cast("date"))
     if end is not None:
-        stays = stays.filter(F.col("admission_date") <= F.lit(end).cast("date"))
+        bounds = bounds & (F.col("admission_date") <= F.lit(end).cast("date"))
+    stays = t.stays_where(bounds) if start is not None or end is not None else t.stays
     df = (stays.join(pats, "patient_id")
           .join(t.billing.select("admission_id", "total_amount", "insurance_covered", "patient_paid",
                                  "payment_status"), "admission_id")
@@ -75,9 +76,10 @@ def _hospital_name(t: Tables, hospital_id: int) -> str:
 
 
 def _hospital_bills(t: Tables, hospital_id: int, year: int | None) -> DataFrame:
-    stays = t.stays.filter(F.col("hospital_id") == hospital_id)
+    cond = F.col("hospital_id") == hospital_id
     if year is not None:
-        stays = stays.filter(year_range("admission_date", year))
+        cond = cond & year_range("admission_date", year)
+    stays = t.stays_where(cond)
     return stays.join(t.billing.drop("bill_id"), "admission_id")
 
 

@@ -94,6 +94,14 @@ class Tables:
     def stays(self) -> DataFrame:
         return self["admissions"].dropDuplicates(["admission_id"])
 
+    def stays_where(self, condition) -> DataFrame:
+        """Stays matching ``condition``, filtered before repeats are removed.
+
+        Repeats are exact copies, so filtering first gives the same rows; it lets the
+        condition reach the Parquet scan and shrinks the de-duplicating shuffle.
+        """
+        return self["admissions"].filter(condition).dropDuplicates(["admission_id"])
+
     @cached_property
     def treats(self) -> DataFrame:
         return self["treatments"].dropDuplicates(["treatment_id"])

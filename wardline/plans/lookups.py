@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions import sqltext
 from wardline.functions.expressions import money_mean, name_matches, year_range
+from wardline.functions.sqltext import STAYS
 from wardline.plans.reports import condition_bill_stats
 from wardline.sources.tables import Tables
 
@@ -89,10 +91,8 @@ def bills_by_name_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each lookup returns, over the raw tables.
 
-from wardline.functions.sqltext import STAYS, money_mean as _mm
-
 CONDITION_AVERAGE_SQL = f"""
-SELECT s.medical_condition, {_mm('sum(b.total_amount)', 'count(*)')} AS avg_billing
+SELECT s.medical_condition, {sqltext.money_mean('sum(b.total_amount)', 'count(*)')} AS avg_billing
 FROM billing b JOIN {STAYS} s ON s.admission_id = b.admission_id GROUP BY 1
 """
 
@@ -109,7 +109,7 @@ WHERE EXISTS (SELECT 1 FROM admissions a WHERE a.patient_id = p.patient_id AND a
 BILLS_VS_CONDITION_AVERAGE_SQL = f"""
 WITH b AS (SELECT b.total_amount, s.patient_id, s.medical_condition FROM billing b
            JOIN {STAYS} s ON s.admission_id = b.admission_id),
-c AS (SELECT medical_condition, {_mm('sum(total_amount)', 'count(*)')} AS condition_avg FROM b GROUP BY 1)
+c AS (SELECT medical_condition, {sqltext.money_mean('sum(total_amount)', 'count(*)')} AS condition_avg FROM b GROUP BY 1)
 SELECT p.full_name, b.medical_condition, b.total_amount, c.condition_avg
 FROM b JOIN c ON c.medical_condition = b.medical_condition JOIN patients p ON p.patient_id = b.patient_id
 """

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import AS_OF
+from wardline.functions import sqltext
 from wardline.functions.expressions import as_of_date, is_enum, los_days, month_key, pct, round_ratio
+from wardline.functions.sqltext import FEED, STAYS, TREATS
 from wardline.operators.sequence import max_before_within_key
 from wardline.plans.reports import billed_stays, readmission_gaps, treatment_totals
 from wardline.sources.tables import Tables
@@ -276,8 +278,6 @@ def stale_status_versions_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables.
 
-from wardline.functions.sqltext import FEED, STAYS, TREATS, enum, los, rr
-
 REVENUE_BY_HOSPITAL_MONTH_SQL = f"""
 SELECT s.hospital_id, strftime(s.admission_date, '%Y-%m') AS month, count(*) AS admissions,
        CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(b.insurance_covered) AS DECIMAL(22,2)) AS insured,
@@ -292,7 +292,7 @@ l AS (SELECT hospital_id, date_diff('day', lag(discharge_date) OVER (PARTITION B
 g AS (SELECT hospital_id, count(*) AS stays, count(*) FILTER (WHERE gap <= 30) AS r30,
              count(*) FILTER (WHERE gap BETWEEN 31 AND 90) AS r90 FROM l GROUP BY 1)
 SELECT hospital_id, stays, r30 AS readmit_30, r90 AS readmit_90,
-       {rr('r30 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_30_pct, {rr('r90 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_90_pct
+       {sqltext.rr('r30 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_30_pct, {sqltext.rr('r90 * 100', 'stays', 1, 'DECIMAL(4,1)')} AS rate_90_pct
 FROM g
 """
 
@@ -316,25 +316,25 @@ FROM insurance_providers i LEFT JOIN billing b ON b.provider_id = i.provider_id
 
 TREATMENT_OUTCOMES_BY_DOCTOR_SQL = f"""
 SELECT s.doctor_id, count(*) AS treatments,
-       count(*) FILTER (WHERE {enum('t.outcome', 'Successful')}) AS successful,
-       count(*) FILTER (WHERE {enum('t.outcome', 'Ongoing')}) AS ongoing,
-       count(*) FILTER (WHERE {enum('t.outcome', 'Failed')}) AS failed,
-       count(*) FILTER (WHERE {enum('t.outcome', 'Referred')}) AS referred,
-       {rr("count(*) FILTER (WHERE " + enum('t.outcome', 'Failed') + ") * 100", 'count(*)', 1, 'DECIMAL(4,1)')} AS failure_rate_pct
+       count(*) FILTER (WHERE {sqltext.enum('t.outcome', 'Successful')}) AS successful,
+       count(*) FILTER (WHERE {sqltext.enum('t.outcome', 'Ongoing')}) AS ongoing,
+       count(*) FILTER (WHERE {sqltext.enum('t.outcome', 'Failed')}) AS failed,
+       count(*) FILTER (WHERE {sqltext.enum('t.outcome', 'Referred')}) AS referred,
+       {sqltext.rr("count(*) FILTER (WHERE " + sqltext.enum('t.outcome', 'Failed') + ") * 100", 'count(*)', 1, 'DECIMAL(4,1)')} AS failure_rate_pct
 FROM {TREATS} t JOIN {STAYS} s ON s.admission_id = t.admission_id GROUP BY 1
 """
 
 LENGTH_OF_STAY_BY_DEPARTMENT_SQL = f"""
 SELECT d.department_id, d.dept_name, d.hospital_id, count(*) AS stays,
        count(*) FILTER (WHERE s.discharge_date IS NULL) AS open_stays,
-       {rr('sum(' + los('s.admission_date', 's.discharge_date') + ')', 'count(*)', 1, 'DECIMAL(12,1)')} AS avg_los_days,
-       CAST(max({los('s.admission_date', 's.discharge_date')}) AS INTEGER) AS max_los_days
+       {sqltext.rr('sum(' + sqltext.los('s.admission_date', 's.discharge_date') + ')', 'count(*)', 1, 'DECIMAL(12,1)')} AS avg_los_days,
+       CAST(max({sqltext.los('s.admission_date', 's.discharge_date')}) AS INTEGER) AS max_los_days
 FROM {STAYS} s JOIN departments d ON d.department_id = s.department_id GROUP BY 1, 2, 3
 """
 
 OPEN_STAYS_CENSUS_SQL = f"""
 SELECT h.hospital_id, h.hospital_name, count(*) AS open_stays,
-       count(*) FILTER (WHERE {enum('s.status', 'Critical')}) AS critical_open,
+       count(*) FILTER (WHERE {sqltext.enum('s.status', 'Critical')}) AS critical_open,
        CAST(max(date_diff('day', s.admission_date, DATE '2025-01-01')) AS INTEGER) AS longest_open_days
 FROM {STAYS} s JOIN hospitals h ON h.hospital_id = s.hospital_id WHERE s.discharge_date IS NULL GROUP BY 1, 2
 """
@@ -345,7 +345,7 @@ occ AS (SELECT s.hospital_id, days.day, count(*) AS occupied FROM {STAYS} s
         JOIN days ON s.admission_date <= days.day AND (s.discharge_date IS NULL OR s.discharge_date > days.day)
         GROUP BY 1, 2)
 SELECT o.hospital_id, o.day, o.occupied, h.bed_capacity,
-       {rr('o.occupied * 100', 'h.bed_capacity', 1, 'DECIMAL(10,1)')} AS occupancy_pct
+       {sqltext.rr('o.occupied * 100', 'h.bed_capacity', 1, 'DECIMAL(10,1)')} AS occupancy_pct
 FROM occ o JOIN hospitals h ON h.hospital_id = o.hospital_id
 """
 

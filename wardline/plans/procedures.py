@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import AS_OF
+from wardline.functions import sqltext
 from wardline.functions.expressions import (
     age_years, is_enum, los_days, month_key, name_matches, year_range,
 )
+from wardline.functions.sqltext import STAYS, TREATS
 from wardline.sources.tables import Tables
 
 
@@ -214,9 +216,6 @@ def blood_matcher_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the procedures with their standard arguments.
 
-from wardline.functions.sqltext import STAYS, TREATS, age, enum, los
-
-
 def _antigen_sql(col: str) -> dict[str, str]:
     return {"a": f"{col} IN ('A+', 'A-', 'AB+', 'AB-')", "b": f"{col} IN ('B+', 'B-', 'AB+', 'AB-')",
             "rh": f"{col} IN ('A+', 'B+', 'AB+', 'O+')",
@@ -229,9 +228,9 @@ BLOOD_MATCHER_SQL = f"""
 WITH r AS (SELECT * FROM patients WHERE patient_id = 1),
 rh AS (SELECT DISTINCT hospital_id FROM admissions WHERE patient_id = 1),
 d AS (SELECT d.* FROM patients d, r
-      WHERE d.patient_id <> 1 AND {age('d.dob')} BETWEEN 18 AND 65 AND {_D['known']} AND {_R['known']}
+      WHERE d.patient_id <> 1 AND {sqltext.age('d.dob')} BETWEEN 18 AND 65 AND {_D['known']} AND {_R['known']}
         AND (NOT {_D['a']} OR {_R['a']}) AND (NOT {_D['b']} OR {_R['b']}) AND (NOT {_D['rh']} OR {_R['rh']})),
-dh AS (SELECT DISTINCT d.patient_id, d.full_name, d.blood_type, {age('d.dob')} AS donor_age, s.hospital_id, h.hospital_name
+dh AS (SELECT DISTINCT d.patient_id, d.full_name, d.blood_type, {sqltext.age('d.dob')} AS donor_age, s.hospital_id, h.hospital_name
        FROM d JOIN admissions s ON s.patient_id = d.patient_id JOIN hospitals h ON h.hospital_id = s.hospital_id)
 SELECT r.full_name AS recipient_name, r.blood_type AS recipient_blood_type, dh.full_name AS donor_name,
        dh.blood_type AS donor_blood_type, dh.donor_age, CAST(dh.hospital_id = rh.hospital_id AS INTEGER) AS same_hospital,
@@ -242,8 +241,8 @@ FROM dh CROSS JOIN rh CROSS JOIN r
 """
 
 PATIENT_HISTORY_SQL = f"""
-SELECT p.patient_id, p.full_name AS patient_name, {age('p.dob')} AS age, p.blood_type, s.admission_id, s.admission_date,
-       s.discharge_date, CAST({los('s.admission_date', 's.discharge_date')} AS INTEGER) AS los_days, s.admission_type,
+SELECT p.patient_id, p.full_name AS patient_name, {sqltext.age('p.dob')} AS age, p.blood_type, s.admission_id, s.admission_date,
+       s.discharge_date, CAST({sqltext.los('s.admission_date', 's.discharge_date')} AS INTEGER) AS los_days, s.admission_type,
        s.medical_condition, s.test_results, s.status AS admission_status, d.full_name AS doctor_name, d.specialization,
        h.hospital_name, t.treatment_name, t.medication, t.treatment_cost, t.outcome AS treatment_outcome,
        b.total_amount, b.insurance_covered, b.patient_paid, b.payment_status
@@ -262,8 +261,8 @@ SELECT (SELECT hospital_name FROM hospitals WHERE hospital_id = 7) AS hospital,
        CAST(sum(insurance_covered) AS DECIMAL(22,2)) AS insured_amount,
        CAST(sum(patient_paid) AS DECIMAL(22,2)) AS collected_from_patients,
        CAST(sum(total_amount) - sum(insurance_covered) - sum(patient_paid) AS DECIMAL(24,2)) AS uncollected,
-       count(*) FILTER (WHERE {enum('payment_status', 'Paid')}) AS fully_paid_bills,
-       count(*) FILTER (WHERE payment_status IS NOT NULL AND NOT {enum('payment_status', 'Paid')}) AS outstanding_bills
+       count(*) FILTER (WHERE {sqltext.enum('payment_status', 'Paid')}) AS fully_paid_bills,
+       count(*) FILTER (WHERE payment_status IS NOT NULL AND NOT {sqltext.enum('payment_status', 'Paid')}) AS outstanding_bills
 FROM {_HOSPITAL_BILLS}
 """
 
@@ -275,7 +274,7 @@ FROM {_HOSPITAL_BILLS} GROUP BY 1
 """
 
 DONOR_COUNTS_BY_PATIENT_HOSPITAL_SQL = f"""
-WITH p AS (SELECT patient_id, blood_type, {age('dob')} AS age FROM patients),
+WITH p AS (SELECT patient_id, blood_type, {sqltext.age('dob')} AS age FROM patients),
 v AS (SELECT DISTINCT s.patient_id, s.hospital_id FROM admissions s),
 r AS (SELECT v.patient_id, p.blood_type, v.hospital_id FROM v JOIN p ON p.patient_id = v.patient_id),
 d AS (SELECT r.patient_id, r.blood_type, r.hospital_id FROM r JOIN p USING (patient_id)

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import AS_OF
+from wardline.functions import sqltext
 from wardline.functions.expressions import (
     ARROW, age_years, cents, is_any_enum, is_enum, los_days, money_mean, month_key, pct,
     round_ratio,
 )
+from wardline.functions.sqltext import STAYS, TREATS
 from wardline.operators.sequence import global_ranks, lag_within_key, ntile
 from wardline.sources.tables import Tables
 
@@ -447,23 +449,19 @@ def condition_severity_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables.
 
-from wardline.functions.sqltext import (
-    AS_OF_SQL, STAYS, TREATS, age, cents as _c, enum, los, money_mean as _mm, rr,
-)
-
 HOSPITAL_SCORECARD_SQL = f"""
 WITH g AS (
   SELECT s.hospital_id, count(*) AS total_admissions, count(DISTINCT s.patient_id) AS unique_patients,
-         sum({los('s.admission_date', 's.discharge_date')}) AS los_sum, sum(b.total_amount) AS rev,
+         sum({sqltext.los('s.admission_date', 's.discharge_date')}) AS los_sum, sum(b.total_amount) AS rev,
          sum(b.insurance_covered) AS ins, sum(b.patient_paid) AS paid,
-         count(*) FILTER (WHERE {enum('s.status', 'Critical')}) AS critical_cases,
-         count(*) FILTER (WHERE {enum('s.test_results', 'Abnormal')}) AS abnormal_results
+         count(*) FILTER (WHERE {sqltext.enum('s.status', 'Critical')}) AS critical_cases,
+         count(*) FILTER (WHERE {sqltext.enum('s.test_results', 'Abnormal')}) AS abnormal_results
   FROM {STAYS} s JOIN billing b ON b.admission_id = s.admission_id
   GROUP BY s.hospital_id HAVING count(*) > 2)
 SELECT h.hospital_name, h.type AS hospital_type, h.state, g.total_admissions, g.unique_patients,
-       {rr('g.los_sum', 'g.total_admissions', 1, 'DECIMAL(12,1)')} AS avg_los_days,
+       {sqltext.rr('g.los_sum', 'g.total_admissions', 1, 'DECIMAL(12,1)')} AS avg_los_days,
        CAST(g.rev AS DECIMAL(22,2)) AS total_revenue,
-       {_mm('g.rev', 'g.total_admissions')} AS avg_bill_per_admission,
+       {sqltext.money_mean('g.rev', 'g.total_admissions')} AS avg_bill_per_admission,
        CAST(g.ins AS DECIMAL(22,2)) AS total_insured, CAST(g.paid AS DECIMAL(22,2)) AS total_patient_paid,
        g.critical_cases, g.abnormal_results
 FROM g JOIN hospitals h ON h.hospital_id = g.hospital_id
@@ -473,7 +471,7 @@ BILLING_BREAKDOWN_SQL = f"""
 SELECT p.full_name AS patient_name, s.medical_condition, h.hospital_name, i.provider_name AS insurer,
        i.coverage_type, b.total_amount, b.insurance_covered, b.patient_paid,
        CAST(b.total_amount - b.insurance_covered - b.patient_paid AS DECIMAL(14,2)) AS outstanding_balance,
-       {rr(_c('b.insurance_covered') + ' * 100', _c('b.total_amount'), 1, 'DECIMAL(12,1)')} AS insurance_coverage_pct,
+       {sqltext.rr(sqltext.cents('b.insurance_covered') + ' * 100', sqltext.cents('b.total_amount'), 1, 'DECIMAL(12,1)')} AS insurance_coverage_pct,
        b.payment_status, coalesce(strftime(b.payment_date, '%Y-%m-%d'), 'Not Yet Paid') AS payment_date
 FROM billing b JOIN {STAYS} s ON s.admission_id = b.admission_id
 JOIN patients p ON p.patient_id = s.patient_id JOIN hospitals h ON h.hospital_id = s.hospital_id
@@ -488,7 +486,7 @@ w AS (SELECT payment_month, monthly_total,
              sum(monthly_total) OVER (ORDER BY payment_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s3,
              count(*) OVER (ORDER BY payment_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3 FROM m)
 SELECT payment_month, CAST(monthly_total AS DECIMAL(22,2)) AS monthly_total, CAST(run AS DECIMAL(22,2)) AS running_total,
-       {_mm('s3', 'n3', 'DECIMAL(22,2)')} AS moving_avg_3month FROM w
+       {sqltext.money_mean('s3', 'n3', 'DECIMAL(22,2)')} AS moving_avg_3month FROM w
 """
 
 READMISSIONS_SQL = f"""
@@ -510,8 +508,8 @@ WITH b AS (SELECT b.*, s.patient_id, s.hospital_id, s.medical_condition
 c AS (SELECT medical_condition, sum(total_amount) AS tot, count(*) AS n FROM b
       WHERE medical_condition IS NOT NULL GROUP BY 1)
 SELECT p.full_name AS patient_name, b.medical_condition, h.hospital_name, b.total_amount AS this_bill,
-       {_mm('c.tot', 'c.n')} AS condition_avg_bill,
-       CAST({rr(_c('b.total_amount') + ' * c.n - ' + _c('c.tot'), 'c.n', 0)} * 0.01 AS DECIMAL(16,2)) AS above_avg_by,
+       {sqltext.money_mean('c.tot', 'c.n')} AS condition_avg_bill,
+       CAST({sqltext.rr(sqltext.cents('b.total_amount') + ' * c.n - ' + sqltext.cents('c.tot'), 'c.n', 0)} * 0.01 AS DECIMAL(16,2)) AS above_avg_by,
        b.payment_status
 FROM b JOIN c ON c.medical_condition = b.medical_condition
 JOIN patients p ON p.patient_id = b.patient_id JOIN hospitals h ON h.hospital_id = b.hospital_id
@@ -538,25 +536,25 @@ WITH g AS (SELECT s.patient_id, count(*) AS total_admissions, sum(b.total_amount
            WHERE s.patient_id IN (SELECT patient_id FROM patients) GROUP BY 1),
 r AS (SELECT g.*, ntile(4) OVER (ORDER BY spend DESC, patient_id) AS q, sum(spend) OVER () AS tot FROM g)
 SELECT r.patient_id, p.full_name, p.blood_type, r.total_admissions, CAST(r.spend AS DECIMAL(22,2)) AS lifetime_spend,
-       {_mm('r.spend', 'r.total_admissions')} AS avg_spend_per_admission, CAST(r.q AS INTEGER) AS spend_quartile,
+       {sqltext.money_mean('r.spend', 'r.total_admissions')} AS avg_spend_per_admission, CAST(r.q AS INTEGER) AS spend_quartile,
        CASE r.q WHEN 1 THEN 'Platinum — Top 25%' WHEN 2 THEN 'Gold    — Top 50%' WHEN 3 THEN 'Silver  — Top 75%'
             ELSE 'Bronze  — Bottom 25%' END AS patient_tier,
        CAST(r.tot AS DECIMAL(32,2)) AS total_all_patients,
-       {rr(_c('r.spend') + ' * 100', _c('r.tot'), 2, 'DECIMAL(5,2)')} AS pct_of_total_revenue
+       {sqltext.rr(sqltext.cents('r.spend') + ' * 100', sqltext.cents('r.tot'), 2, 'DECIMAL(5,2)')} AS pct_of_total_revenue
 FROM r JOIN patients p ON p.patient_id = r.patient_id
 """
 
 ADMISSION_TRENDS_SQL = f"""
 WITH m AS (SELECT strftime(admission_date, '%Y-%m') AS adm_month, count(*) AS total_admissions,
-                  count(*) FILTER (WHERE {enum('admission_type', 'Emergency')}) AS emergency_count,
-                  sum({los()}) AS los_sum FROM {STAYS} GROUP BY 1),
+                  count(*) FILTER (WHERE {sqltext.enum('admission_type', 'Emergency')}) AS emergency_count,
+                  sum({sqltext.los()}) AS los_sum FROM {STAYS} GROUP BY 1),
 w AS (SELECT *, lag(total_admissions) OVER (ORDER BY adm_month) AS prev,
              lead(total_admissions) OVER (ORDER BY adm_month) AS nxt,
              first_value(total_admissions) OVER (ORDER BY adm_month) AS first_m,
              max(total_admissions) OVER () AS peak FROM m)
-SELECT adm_month, total_admissions, emergency_count, {rr('los_sum', 'total_admissions', 1, 'DECIMAL(12,1)')} AS avg_los,
+SELECT adm_month, total_admissions, emergency_count, {sqltext.rr('los_sum', 'total_admissions', 1, 'DECIMAL(12,1)')} AS avg_los,
        prev AS prev_month_admissions, nxt AS next_month_admissions, total_admissions - prev AS mom_change,
-       {rr('(total_admissions - prev) * 100', 'prev', 1, 'DECIMAL(12,1)')} AS mom_change_pct,
+       {sqltext.rr('(total_admissions - prev) * 100', 'prev', 1, 'DECIMAL(12,1)')} AS mom_change_pct,
        first_m AS first_month_baseline, peak AS peak_month_admissions FROM w
 """
 
@@ -564,18 +562,18 @@ CONDITION_SEVERITY_SQL = f"""
 WITH x AS (SELECT s.*, b.total_amount, b.insurance_covered, b.patient_paid, t.outcome
            FROM {STAYS} s JOIN billing b ON b.admission_id = s.admission_id
            JOIN {TREATS} t ON t.admission_id = s.admission_id),
-g AS (SELECT medical_condition, count(*) AS n, sum({los()}) AS los_sum, sum({_c('total_amount')}) AS cost_sum,
-             count(*) FILTER (WHERE {enum('admission_type', 'Emergency')}) AS e,
-             count(*) FILTER (WHERE {enum('test_results', 'Abnormal')}) AS a,
-             count(*) FILTER (WHERE {enum('status', 'Critical')} OR {enum('status', 'Deceased')}) AS c,
-             count(*) FILTER (WHERE {enum('outcome', 'Failed')}) AS failed,
-             sum({_c('total_amount - insurance_covered - patient_paid')}) AS bal_sum,
+g AS (SELECT medical_condition, count(*) AS n, sum({sqltext.los()}) AS los_sum, sum({sqltext.cents('total_amount')}) AS cost_sum,
+             count(*) FILTER (WHERE {sqltext.enum('admission_type', 'Emergency')}) AS e,
+             count(*) FILTER (WHERE {sqltext.enum('test_results', 'Abnormal')}) AS a,
+             count(*) FILTER (WHERE {sqltext.enum('status', 'Critical')} OR {sqltext.enum('status', 'Deceased')}) AS c,
+             count(*) FILTER (WHERE {sqltext.enum('outcome', 'Failed')}) AS failed,
+             sum({sqltext.cents('total_amount - insurance_covered - patient_paid')}) AS bal_sum,
              count(total_amount - insurance_covered - patient_paid) AS bal_n
       FROM x GROUP BY 1),
-a AS (SELECT *, {rr('los_sum', 'n', 1, 'DECIMAL(12,1)')} AS avg_los,
-             CAST({rr('cost_sum', 'n', 0)} * 0.01 AS DECIMAL(16,2)) AS avg_cost,
-             CAST({rr('bal_sum', 'bal_n', 0)} * 0.01 AS DECIMAL(16,2)) AS avg_bal FROM g),
-sc AS (SELECT *, {rr('1500000 * (30 * e + 25 * a + 25 * c) + n * (50000 * CAST(avg_los * 10 AS HUGEINT) + CAST(avg_cost * 100 AS HUGEINT))', '1500000 * n', 2, 'DECIMAL(18,2)')} AS score FROM a)
+a AS (SELECT *, {sqltext.rr('los_sum', 'n', 1, 'DECIMAL(12,1)')} AS avg_los,
+             CAST({sqltext.rr('cost_sum', 'n', 0)} * 0.01 AS DECIMAL(16,2)) AS avg_cost,
+             CAST({sqltext.rr('bal_sum', 'bal_n', 0)} * 0.01 AS DECIMAL(16,2)) AS avg_bal FROM g),
+sc AS (SELECT *, {sqltext.rr('1500000 * (30 * e + 25 * a + 25 * c) + n * (50000 * CAST(avg_los * 10 AS HUGEINT) + CAST(avg_cost * 100 AS HUGEINT))', '1500000 * n', 2, 'DECIMAL(18,2)')} AS score FROM a)
 SELECT medical_condition, n AS total_cases, avg_los, avg_cost, e AS emergency_count, a AS abnormal_count,
        c AS critical_count, failed AS failed_treatments, avg_bal AS avg_outstanding_balance, score AS severity_score,
        CAST(rank() OVER (ORDER BY score DESC) AS INTEGER) AS severity_rank,
@@ -585,13 +583,13 @@ FROM sc
 """
 
 ADMISSION_SUMMARY_SQL = f"""
-SELECT s.patient_id, p.full_name AS patient_name, {age('p.dob')} AS current_age, p.blood_type, h.hospital_name, h.state,
+SELECT s.patient_id, p.full_name AS patient_name, {sqltext.age('p.dob')} AS current_age, p.blood_type, h.hospital_name, h.state,
        d.full_name AS doctor_name, d.specialization, dp.dept_name AS department, s.admission_date, s.discharge_date,
-       CAST({los('s.admission_date', 's.discharge_date')} AS INTEGER) AS los_days, s.admission_type,
+       CAST({sqltext.los('s.admission_date', 's.discharge_date')} AS INTEGER) AS los_days, s.admission_type,
        s.medical_condition, s.test_results, s.status AS admission_status,
-       CASE WHEN {enum('s.test_results', 'Normal')} THEN 'Cleared for Discharge'
-            WHEN {enum('s.test_results', 'Abnormal')} THEN 'Needs Immediate Attention'
-            WHEN {enum('s.test_results', 'Inconclusive')} THEN 'Further Tests Required'
+       CASE WHEN {sqltext.enum('s.test_results', 'Normal')} THEN 'Cleared for Discharge'
+            WHEN {sqltext.enum('s.test_results', 'Abnormal')} THEN 'Needs Immediate Attention'
+            WHEN {sqltext.enum('s.test_results', 'Inconclusive')} THEN 'Further Tests Required'
             ELSE 'Awaiting Results' END AS clinical_action
 FROM {STAYS} s JOIN patients p ON p.patient_id = s.patient_id JOIN hospitals h ON h.hospital_id = s.hospital_id
 JOIN doctors d ON d.doctor_id = s.doctor_id JOIN departments dp ON dp.department_id = s.department_id
@@ -599,17 +597,17 @@ JOIN doctors d ON d.doctor_id = s.doctor_id JOIN departments dp ON dp.department
 
 DOCTOR_LEADERBOARD_SQL = f"""
 WITH g AS (SELECT s.doctor_id, count(*) AS total_patients, sum(b.total_amount) AS rev,
-                  count(*) FILTER (WHERE {enum('s.test_results', 'Normal')}) AS normal_outcomes
+                  count(*) FILTER (WHERE {sqltext.enum('s.test_results', 'Normal')}) AS normal_outcomes
            FROM {STAYS} s JOIN billing b ON b.admission_id = s.admission_id GROUP BY 1),
 j AS (SELECT g.*, d.full_name AS doctor_name, d.specialization, h.hospital_name FROM g
       JOIN doctors d ON d.doctor_id = g.doctor_id JOIN hospitals h ON h.hospital_id = d.hospital_id),
 r AS (SELECT *, rank() OVER (ORDER BY total_patients DESC) AS rv, dense_rank() OVER (ORDER BY rev DESC) AS rr_,
              rank() OVER (ORDER BY total_patients) AS ra, count(*) OVER () AS n FROM j)
-SELECT doctor_name, specialization, hospital_name, total_patients, {_mm('rev', 'total_patients')} AS avg_billing,
+SELECT doctor_name, specialization, hospital_name, total_patients, {sqltext.money_mean('rev', 'total_patients')} AS avg_billing,
        CAST(rev AS DECIMAL(22,2)) AS total_revenue_generated, normal_outcomes,
-       {rr('normal_outcomes * 100', 'total_patients', 1, 'DECIMAL(5,1)')} AS success_rate_pct,
+       {sqltext.rr('normal_outcomes * 100', 'total_patients', 1, 'DECIMAL(5,1)')} AS success_rate_pct,
        CAST(rv AS INTEGER) AS rank_by_volume, CAST(rr_ AS INTEGER) AS rank_by_revenue,
-       CASE WHEN n = 1 THEN CAST(0 AS DECIMAL(3,2)) ELSE {rr('ra - 1', 'n - 1', 2, 'DECIMAL(3,2)')} END AS percentile_by_volume
+       CASE WHEN n = 1 THEN CAST(0 AS DECIMAL(3,2)) ELSE {sqltext.rr('ra - 1', 'n - 1', 2, 'DECIMAL(3,2)')} END AS percentile_by_volume
 FROM r
 """
 

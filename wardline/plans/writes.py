@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from wardline import AS_OF
 from wardline.functions.expressions import canonical_enum, in_domain, timestamp_literal
+from wardline.functions.sqltext import FEED, STAYS, TREATS
 from wardline.operators.audit import (
-    AUDIT_COLUMNS, audit_rows, insert_note, max_id, number_after, status_note,
+    audit_rows, insert_note, max_id, number_after, status_note,
 )
 from wardline.operators.mutations import (
     apply_defaults, purge_admissions, rekey_hospitals, restricted_parents, retire_insurers,
 )
 from wardline.operators.storage import read_output, scratch_dir, write_once
-from wardline.sources.schema import ADMISSION_DEFAULTS, BILLING_DEFAULTS, ENUMS, SCHEMAS
+from wardline.sources.schema import ADMISSION_DEFAULTS, BILLING_DEFAULTS, ENUMS, FOREIGN_KEYS, SCHEMAS
 from wardline.sources.tables import Tables
 
 GUARD_MESSAGE = "Error: Billing total cannot be less than sum of treatment costs."
@@ -323,9 +324,6 @@ def write_clustered_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each decision job returns, over the raw tables.
 
-from wardline.functions.sqltext import FEED, STAYS, TREATS
-from wardline.sources.schema import FOREIGN_KEYS
-
 GUARD_BILLING_FLOOR_SQL = f"""
 WITH t AS (SELECT admission_id, sum(treatment_cost) AS tt FROM {TREATS} GROUP BY 1)
 SELECT s.submission_id, s.admission_id, s.total_amount, CAST(coalesce(t.tt, 0) AS DECIMAL(22,2)) AS treatment_total,

@@ -330,8 +330,9 @@ def seniority_path_counts(t: Tables) -> DataFrame:
              .withColumn("paths", F.lit(1).cast("decimal(38,0)")).withColumn("band_level", F.lit(1)))
     levels = [level]
     for lvl in (2, 3, 4):
-        by_year = level.groupBy((F.col("years_exp") + 7).alias("_years")).agg(
-            F.sum("paths").cast("decimal(38,0)").alias("paths"))
+        # one row per experience year: years_exp is a byte, so at most 256 rows
+        by_year = F.broadcast(level.groupBy((F.col("years_exp") + 7).alias("_years")).agg(
+            F.sum("paths").cast("decimal(38,0)").alias("paths")))
         level = (doc.join(by_year, doc["years_exp"] == by_year["_years"]).drop("_years")
                  .withColumn("band_level", F.lit(lvl)))
         levels.append(level)

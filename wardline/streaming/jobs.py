@@ -48,6 +48,20 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     write_once(df.withColumn("epoch", F.lit(epoch)), f"{path}/epoch={epoch}")
 
 
+def _high_water(spark: SparkSession, path: str, epoch: int, start: int) -> int:
+    """The largest id given out by the epochs before ``epoch`` (``start`` before the first)."""
+    earlier = read_epochs(spark, path, before=epoch)
+    if earlier is None:
+        return start
+    return max(start, int(earlier.agg(F.max("high_water")).first()[0] or start))
+
+
+def _write_high_water(accepted: DataFrame, column: str, base: int, path: str, epoch: int) -> None:
+    """One row per epoch: the largest id given out so far."""
+    top = accepted.agg(F.coalesce(F.max(column), F.lit(base)).cast("long").alias("high_water"))
+    _write_epoch(top, path, epoch)
+
+
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     rows = read_epochs(spark, path)
     last = rows.agg(F.max("epoch")).first()[0]
@@ -173,11 +187,10 @@ def stream_billing_guard(spark: SparkSession, root: str, out: str,
     def screen(batch: DataFrame, epoch: int) -> None:
         prev = _earlier_epochs(spark, decisions, epoch)
         billed = t.billing.select("admission_id")
-        base = start
+        base = _high_water(spark, f"{out}/high_water", epoch, start)
         if prev is not None:
-            accepted_before = prev.filter(F.col("status") == "accepted")
-            billed = billed.unionByName(accepted_before.select("admission_id"))
-            base = max(base, int(accepted_before.agg(F.max("bill_id")).first()[0] or 0))
+            # only the accepted stays among this batch's stays are read (pruned, semi-joined)
+            billed = billed.unionByName(prev.filter(F.col("status") == "accepted").select("admission_id"))
         decided = decide_bills(t, batch, billed)
         ranked, _ = global_ranks(decided.filter(F.col("status") == "accepted"),
                                  [("submitted_at", False)], ["submission_id"])
@@ -188,6 +201,7 @@ def stream_billing_guard(spark: SparkSession, root: str, out: str,
                      f"{out}/quarantine", epoch)
         _write_epoch(accepted.unionByName(rejected).select("submission_id", "admission_id", "bill_id", "status",
                                                            "reason"), decisions, epoch)
+        _write_high_water(accepted, "bill_id", base, f"{out}/high_water", epoch)
 
     subs = read_stream(spark, root, "bill_submissions", max_files_per_trigger)
     run(subs.writeStream.foreachBatch(screen), f"{out}/_checkpoint")
@@ -203,10 +217,7 @@ def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str =
     decisions = f"{out}/decisions"
 
     def admit(batch: DataFrame, epoch: int) -> None:
-        prev = _earlier_epochs(spark, decisions, epoch)
-        base = start
-        if prev is not None:
-            base = max(base, int(prev.agg(F.max("admission_id")).first()[0] or 0))
+        base = _high_water(spark, f"{out}/high_water", epoch, start)
         decided = decide_stays(t, batch)
         ranked, _ = global_ranks(decided.filter(F.col("status") == "accepted"),
                                  [("requested_at", False)], ["request_id"])
@@ -220,6 +231,7 @@ def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str =
         _write_epoch(rejected, f"{out}/quarantine", epoch)
         _write_epoch(accepted.unionByName(rejected, allowMissingColumns=True)
                      .select("request_id", "admission_id", "status", "reason"), decisions, epoch)
+        _write_high_water(accepted, "admission_id", base, f"{out}/high_water", epoch)
 
     reqs = read_stream(spark, root, "admission_requests", max_files_per_trigger)
     run(reqs.writeStream.foreachBatch(admit), f"{out}/_checkpoint")

@@ -134,3 +134,22 @@ def test_admit_stays_stream_matches_batch(spark, data_dir, root, tmp_path):
 
     appended = read_epochs(spark, f"{out}/admissions_appends")
     assert appended.count() == len(ids) and {r[0] for r in appended.select("status").distinct().collect()} == {"Admitted"}
+
+
+def test_census_ignores_arrival_order(spark, data_dir, root, tmp_path):
+    import duckdb
+
+    from conftest import rows_of
+    from wardline.streaming import jobs
+
+    src = os.path.join(data_dir, "odd")
+    parts = split_root(spark, src, root, "status_feed", "received_at", parts=3)
+    out = str(tmp_path / "out")
+    for i, p in enumerate(reversed(parts)):  # newest versions first
+        add_part(p, root, "status_feed", i)
+        got = jobs.stream_hospital_census(spark, root, out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("status_feed", "admissions"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{src}/{name}.parquet')")
+    assert rows_of(got.collect()) == rows_of(con.sql(jobs.REFERENCE_SQL["stream_hospital_census"]).fetchall())

@@ -14,7 +14,7 @@ from wardline.functions import sqltext
 from wardline.functions.expressions import as_of_date, is_enum, los_days, month_key, pct, round_ratio
 from wardline.functions.sqltext import FEED, STAYS, TREATS
 from wardline.operators.sequence import max_before_within_key
-from wardline.plans.reports import billed_stays, readmission_gaps, treatment_totals
+from wardline.plans.reports import billed_stays, readmission_gaps, stays_with_previous, treatment_totals
 from wardline.sources.tables import Tables
 
 
@@ -29,10 +29,8 @@ def revenue_by_hospital_month(t: Tables) -> DataFrame:
 
 def readmission_rates_by_hospital(t: Tables) -> DataFrame:
     """Share of each hospital's stays that are 30-day and 31-to-90-day readmissions."""
-    stays = t.stays.join(t.patients.select("patient_id"), "patient_id", "left_semi")
-    gaps = readmission_gaps(t).select("admission_id", F.col("days_since_last_discharge").alias("gap"))
-    per_hospital = stays.select("admission_id", "hospital_id").join(gaps, "admission_id", "left") \
-        .groupBy("hospital_id").agg(
+    gap = F.col("days_since_last_discharge")
+    per_hospital = stays_with_previous(t).withColumn("gap", gap).groupBy("hospital_id").agg(
             F.count(F.lit(1)).alias("stays"),
             F.count_if(F.col("gap") <= 30).alias("readmit_30"),
             F.count_if(F.col("gap").between(31, 90)).alias("readmit_90"))

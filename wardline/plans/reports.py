@@ -149,19 +149,19 @@ def readmission_flag(days: str) -> F.Column:
             .otherwise("Routine Admission"))
 
 
-def readmission_gaps(t: Tables) -> DataFrame:
-    """Stays of existing patients with the previous stay's discharge and condition.
-
-    Only stays whose previous stay (per patient, by admission date then id) has a
-    discharge date are kept.
-    """
+def stays_with_previous(t: Tables) -> DataFrame:
+    """Every stay of an existing patient with the previous stay's discharge date and condition
+    (per patient, by admission date then id; NULL for a patient's first stay)."""
     stays = t.stays.join(t.patients.select("patient_id"), "patient_id", "left_semi").select(
         "admission_id", "patient_id", "hospital_id", "admission_date", "discharge_date", "medical_condition")
-    lagged = lag_within_key(stays, "patient_id", ["admission_date", "admission_id"],
-                            ["discharge_date", "medical_condition"])
-    return (lagged.filter(F.col("prev_discharge_date").isNotNull())
-            .withColumn("days_since_last_discharge",
-                        F.datediff("admission_date", "prev_discharge_date").cast("int")))
+    return lag_within_key(stays, "patient_id", ["admission_date", "admission_id"],
+                          ["discharge_date", "medical_condition"]).withColumn(
+        "days_since_last_discharge", F.datediff("admission_date", "prev_discharge_date").cast("int"))
+
+
+def readmission_gaps(t: Tables) -> DataFrame:
+    """Stays whose previous stay (per patient, by admission date then id) has a discharge date."""
+    return stays_with_previous(t).filter(F.col("prev_discharge_date").isNotNull())
 
 
 def readmissions(t: Tables) -> DataFrame:

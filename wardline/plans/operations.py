@@ -13,7 +13,7 @@ from wardline import AS_OF
 from wardline.functions import sqltext
 from wardline.functions.expressions import as_of_date, is_enum, los_days, month_key, pct, round_ratio
 from wardline.functions.sqltext import FEED, STAYS, TREATS
-from wardline.operators.sequence import max_before_within_key
+from wardline.operators.sequence import lag_within_key, max_before_within_key
 from wardline.plans.reports import billed_stays, readmission_gaps, stays_with_previous, treatment_totals
 from wardline.sources.tables import Tables
 
@@ -159,6 +159,59 @@ def bed_occupancy_by_day(t: Tables, first_day: str = "2019-01-01", last_day: str
         round_ratio(F.col("occupied") * 100, F.col("bed_capacity"), 1).cast("decimal(10,1)").alias("occupancy_pct"))
 
 
+def hospital_census_by_day_and_status(t: Tables, first_day: str = "2019-01-01",
+                                      last_day: str = "2024-12-31") -> DataFrame:
+    """Beds occupied per hospital, day and the stay's status as of that day.
+
+    A stay occupies a bed on day d as in ``bed_occupancy_by_day``. Its status on d is
+    that of its status-feed version with the highest seq among those changed on or
+    before d (repeats once, NULL statuses ignored); before its first version it is
+    ``Unknown``. Each stay's status intervals are intersected with its occupancy
+    interval and swept with +1/-1 events per (hospital, status), so work grows with
+    stays, versions and output days, never stays times days.
+    """
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    occupying = t.stays_where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
+    occupying = occupying.join(t.dim("hospitals").select("hospital_id"), "hospital_id", "left_semi").select(
+        "admission_id", "hospital_id", F.greatest("admission_date", lo).alias("occ_from"),
+        F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to"))
+    # the best version per stay and change day, then the running best over change days
+    daily = (t.feed.filter(F.col("status").isNotNull())
+             .join(occupying.select("admission_id"), "admission_id", "left_semi")
+             .groupBy("admission_id", F.to_date("changed_at").alias("day"))
+             .agg(F.max(F.struct("seq", "status")).alias("best")))
+    best = max_before_within_key(daily, "admission_id", ["day"], "best", "_before")
+    best = best.withColumn("_rev", -F.unix_date("day")).withColumn(
+        "_eff", F.greatest("best", "_before"))
+    spans = lag_within_key(best, "admission_id", ["_rev"], ["day"], prefix="next_")
+    spans = spans.select("admission_id", F.col("_eff.status").alias("status"), F.col("day").alias("s_from"),
+                         F.date_sub("next_day", 1).alias("s_to"))
+    firsts = daily.groupBy("admission_id").agg(F.min("day").alias("_first"))
+    unknown = firsts.select("admission_id", F.lit("Unknown").alias("status"), F.lit(None).cast("date").alias("s_from"),
+                            F.date_sub("_first", 1).alias("s_to"))
+    never = occupying.join(firsts, "admission_id", "left_anti").select(
+        "admission_id", F.lit("Unknown").alias("status"), F.lit(None).cast("date").alias("s_from"),
+        F.lit(None).cast("date").alias("s_to"))
+    segments = (spans.unionByName(unknown).unionByName(never).join(occupying, "admission_id")
+                .select("hospital_id", "status",
+                        F.greatest("occ_from", F.coalesce("s_from", "occ_from")).alias("d_from"),
+                        F.least("occ_to", F.coalesce("s_to", "occ_to")).alias("d_to"))
+                .filter(F.col("d_from") <= F.col("d_to")))
+    events = (segments.select("hospital_id", "status", F.col("d_from").alias("day"), F.lit(1).alias("delta"))
+              .unionByName(segments.select("hospital_id", "status", F.date_add("d_to", 1).alias("day"),
+                                           F.lit(-1).alias("delta")))
+              .groupBy("hospital_id", "status", "day").agg(F.sum("delta").alias("delta")))
+    # one (hospital, status) series has at most one row per calendar day, so its window is small
+    w = Window.partitionBy("hospital_id", "status").orderBy("day")
+    runs = events.select(
+        "hospital_id", "status", "day",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("occupied"),
+        F.least(F.coalesce(F.date_sub(F.lead("day").over(w), 1), hi), hi).alias("run_end"))
+    return runs.filter((F.col("occupied") >= 1) & (F.col("day") <= hi)).select(
+        "hospital_id", F.explode(F.sequence("day", "run_end")).alias("day"), "status",
+        F.col("occupied").cast("long"))
+
+
 def unbilled_stays(t: Tables, as_of: str = AS_OF) -> DataFrame:
     """Stays without a bill, with days since they ended (or began, while open)."""
     return t.stays.join(t.billing.select("admission_id"), "admission_id", "left_anti").select(
@@ -250,6 +303,10 @@ def bed_occupancy_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return bed_occupancy_by_day(Tables(spark, root))
 
 
+def hospital_census_by_day_and_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return hospital_census_by_day_and_status(Tables(spark, root))
+
+
 def unbilled_stays_job(spark: SparkSession, root: str) -> DataFrame:
     return unbilled_stays(Tables(spark, root))
 
@@ -347,6 +404,19 @@ SELECT o.hospital_id, o.day, o.occupied, h.bed_capacity,
 FROM occ o JOIN hospitals h ON h.hospital_id = o.hospital_id
 """
 
+HOSPITAL_CENSUS_BY_DAY_AND_STATUS_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)),
+occ AS (SELECT s.admission_id, s.hospital_id, days.day FROM {STAYS} s
+        JOIN days ON s.admission_date <= days.day AND (s.discharge_date IS NULL OR s.discharge_date > days.day)
+        WHERE s.hospital_id IN (SELECT hospital_id FROM hospitals)),
+v AS (SELECT * FROM {FEED} WHERE status IS NOT NULL),
+st AS (SELECT o.hospital_id, o.day, o.admission_id,
+              coalesce(arg_max(v.status, v.seq), 'Unknown') AS status
+       FROM occ o LEFT JOIN v ON v.admission_id = o.admission_id AND CAST(v.changed_at AS DATE) <= o.day
+       GROUP BY 1, 2, 3)
+SELECT hospital_id, day, status, count(*) AS occupied FROM st GROUP BY 1, 2, 3
+"""
+
 UNBILLED_STAYS_SQL = f"""
 SELECT admission_id, patient_id, hospital_id, admission_date, discharge_date, status,
        CAST(date_diff('day', coalesce(discharge_date, admission_date), DATE '2025-01-01') AS INTEGER) AS days_since_end
@@ -389,7 +459,8 @@ REFERENCE_SQL = {
     "readmission_cost_by_condition": READMISSION_COST_BY_CONDITION_SQL, "insurer_exposure": INSURER_EXPOSURE_SQL,
     "treatment_outcomes_by_doctor": TREATMENT_OUTCOMES_BY_DOCTOR_SQL,
     "length_of_stay_by_department": LENGTH_OF_STAY_BY_DEPARTMENT_SQL, "open_stays_census": OPEN_STAYS_CENSUS_SQL,
-    "bed_occupancy_by_day": BED_OCCUPANCY_BY_DAY_SQL, "unbilled_stays": UNBILLED_STAYS_SQL,
+    "bed_occupancy_by_day": BED_OCCUPANCY_BY_DAY_SQL,
+    "hospital_census_by_day_and_status": HOSPITAL_CENSUS_BY_DAY_AND_STATUS_SQL, "unbilled_stays": UNBILLED_STAYS_SQL,
     "bills_below_treatment_cost": BILLS_BELOW_TREATMENT_COST_SQL, "latest_audit_entries": LATEST_AUDIT_ENTRIES_SQL,
     "distinct_admissions": DISTINCT_ADMISSIONS_SQL, "current_admission_status": CURRENT_ADMISSION_STATUS_SQL,
     "stale_status_versions": STALE_STATUS_VERSIONS_SQL,

@@ -79,3 +79,13 @@ def test_name_search_ignores_case_and_accents(spark):
     plain = [r[0] for r in df.filter(name_matches("n", "varholt")).collect()]
     wild = [r[0] for r in df.filter(name_matches("n", "v_rh%t")).collect()]
     assert sorted(plain) == ["Varholt", "VÁRHOLT Anna"] and sorted(wild) == ["Varholt", "VÁRHOLT Anna"]
+
+
+@pytest.mark.parametrize("parts", [1, 4, 9])
+def test_max_before_with_lead_matches_window(skewed, parts):
+    got = max_before_within_key(skewed, "k", ["score", "id"], "seq", "m", num_partitions=parts, lead="id") \
+        .select("id", "m", "next_id")
+    w = Window.partitionBy("k").orderBy("score", "id")
+    want = skewed.select("id", F.max("seq").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),
+                         F.lead("id").over(w).alias("next_id"))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -13,7 +13,8 @@ from wardline import AS_OF
 from wardline.functions import sqltext
 from wardline.functions.expressions import as_of_date, is_enum, los_days, month_key, pct, round_ratio
 from wardline.functions.sqltext import FEED, STAYS, TREATS
-from wardline.operators.sequence import lag_within_key, max_before_within_key
+from wardline.operators.sequence import max_before_within_key
+from wardline.operators.storage import materialize
 from wardline.plans.reports import billed_stays, readmission_gaps, stays_with_previous, treatment_totals
 from wardline.sources.tables import Tables
 
@@ -172,19 +173,17 @@ def hospital_census_by_day_and_status(t: Tables, first_day: str = "2019-01-01",
     """
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     occupying = t.stays_where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
-    occupying = occupying.join(t.dim("hospitals").select("hospital_id"), "hospital_id", "left_semi").select(
+    # read four times below, so written once to the checkpoint folder
+    occupying = materialize(occupying.join(t.dim("hospitals").select("hospital_id"), "hospital_id", "left_semi").select(
         "admission_id", "hospital_id", F.greatest("admission_date", lo).alias("occ_from"),
-        F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to"))
+        F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to")))
     # the best version per stay and change day, then the running best over change days
     daily = (t.feed.filter(F.col("status").isNotNull())
              .join(occupying.select("admission_id"), "admission_id", "left_semi")
              .groupBy("admission_id", F.to_date("changed_at").alias("day"))
              .agg(F.max(F.struct("seq", "status")).alias("best")))
-    best = max_before_within_key(daily, "admission_id", ["day"], "best", "_before")
-    best = best.withColumn("_rev", -F.unix_date("day")).withColumn(
-        "_eff", F.greatest("best", "_before"))
-    spans = lag_within_key(best, "admission_id", ["_rev"], ["day"], prefix="next_")
-    spans = spans.select("admission_id", F.col("_eff.status").alias("status"), F.col("day").alias("s_from"),
+    best = max_before_within_key(daily, "admission_id", ["day"], "best", "_before", lead="day")
+    spans = best.withColumn("_eff", F.greatest("best", "_before")).select("admission_id", F.col("_eff.status").alias("status"), F.col("day").alias("s_from"),
                          F.date_sub("next_day", 1).alias("s_to"))
     firsts = daily.groupBy("admission_id").agg(F.min("day").alias("_first"))
     unknown = firsts.select("admission_id", F.lit("Unknown").alias("status"), F.lit(None).cast("date").alias("s_from"),

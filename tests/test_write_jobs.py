@@ -103,7 +103,7 @@ def test_admitted_stays_take_defaults(spark, data_dir, tmp_path):
     row_values = {(r.status, r.discharge_date) for r in new.select("status", "discharge_date").distinct().collect()}
     assert row_values == {("Admitted", None)}
     assert {r[0] for r in new.select("admission_type").distinct().collect()} <= {"Emergency", "Elective", "Urgent"}
-    audit = read_output(spark, f"{out}/audit_log").join(accepted.withColumnRenamed("admission_id", "record_id"),
+    audit = read_output(spark, f"{out}/audit_log_appends").join(accepted.withColumnRenamed("admission_id", "record_id"),
                                                         "record_id", "left_semi")
     assert audit.count() == accepted.count() and audit.select("log_id").distinct().count() == accepted.count()
 

@@ -36,6 +36,13 @@ def number_after(df: DataFrame, base: int, keys: list[tuple[str, bool]], tiebrea
     return ranked.withColumn(out, F.lit(base) + F.col("_rn")).drop("_rn", "_rank", "_dense")
 
 
+def ids_above(df: DataFrame, base: int, column: str, out: str) -> DataFrame:
+    """New ids ``base + (column - min(column) + 1)``: distinct when ``column`` is, above ``base``,
+    and rising with ``column``; one small aggregate instead of a global ordering pass."""
+    low = df.agg(F.min(column)).first()[0]
+    return df.withColumn(out, F.lit(base + 1 - (low or 0)) + F.col(column))
+
+
 AUDIT_COLUMNS = ["log_id", "table_name", "operation", "record_id", "changed_by", "changed_at", "notes"]
 
 

@@ -3,8 +3,10 @@ trails, status-feed application, restricted deletes, insurer retirement,
 hospital re-keying and clustered table layouts.
 
 Each job returns its per-row decisions or changes as a DataFrame and, when
-given an output folder, writes new table snapshots there (never over a path
-being read). Decisions are made set-at-a-time: rules that depend on earlier
+given an output folder, writes there: new snapshots of the tables it changes
+(never over a path being read), and, for the append-only audit log, only the
+appended rows (``{out}/audit_log_appends``), so an append never copies the log.
+Decisions are made set-at-a-time: rules that depend on earlier
 rows ("an earlier accepted submission for the same stay") are resolved with
 one aggregate per key instead of a row-by-row loop.
 """
@@ -19,9 +21,7 @@ from pyspark.sql import functions as F
 from wardline import AS_OF
 from wardline.functions.expressions import canonical_enum, in_domain, timestamp_literal
 from wardline.functions.sqltext import FEED, STAYS, TREATS
-from wardline.operators.audit import (
-    audit_rows, insert_note, max_id, number_after, status_note,
-)
+from wardline.operators.audit import audit_rows, ids_above, insert_note, max_id, number_after, status_note
 from wardline.operators.mutations import (
     apply_defaults, purge_admissions, rekey_hospitals, restricted_parents, retire_insurers,
 )
@@ -181,7 +181,7 @@ def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
         log_base = max_id(t.audit_log, "log_id")
         audit = audit_rows(new_stays.withColumn("log_id", F.lit(log_base) + F.col("admission_id") - F.lit(base)),
                            "INSERT", insert_note(), F.lit(run_user), stamp)
-        write_once(t.audit_log.unionByName(audit), f"{out}/audit_log")
+        write_once(audit, f"{out}/audit_log_appends")
         write_once(rejected, f"{out}/admission_quarantine")
     return result.select("request_id", "admission_id", "status", "reason")
 
@@ -190,10 +190,10 @@ def audit_admission_insert(t: Tables, run_user: str = "audit_job", run_at: str =
                            out: str | None = None) -> DataFrame:
     """One INSERT audit row per distinct stay, ids above the audit log's and rising with admission id."""
     base = max_id(t.audit_log, "log_id")
-    numbered = number_after(t.stays, base, [("admission_id", False)], [], "log_id")
+    numbered = ids_above(t.stays, base, "admission_id", "log_id")
     rows = audit_rows(numbered, "INSERT", insert_note(), F.lit(run_user), timestamp_literal(run_at))
     if out:
-        write_once(t.audit_log.unionByName(rows), f"{out}/audit_log")
+        write_once(rows, f"{out}/audit_log_appends")
     return rows
 
 
@@ -217,10 +217,10 @@ def audit_status_change(t: Tables, out: str | None = None) -> DataFrame:
     """One UPDATE audit row per stay whose status the feed changes."""
     base = max_id(t.audit_log, "log_id")
     changed = status_changes(t).withColumnsRenamed({"status": "old_status", "feed_status": "new_status"})
-    numbered = number_after(changed, base, [("admission_id", False)], [], "log_id")
+    numbered = ids_above(changed, base, "admission_id", "log_id")
     rows = audit_rows(numbered, "UPDATE", status_note(), F.col("feed_changed_by"), F.col("feed_changed_at"))
     if out:
-        write_once(t.audit_log.unionByName(rows), f"{out}/audit_log")
+        write_once(rows, f"{out}/audit_log_appends")
     return rows
 
 
@@ -366,7 +366,7 @@ FROM d
 """
 
 AUDIT_ADMISSION_INSERT_SQL = f"""
-SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + row_number() OVER (ORDER BY admission_id) AS log_id,
+SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + admission_id - min(admission_id) OVER () + 1 AS log_id,
        'Admissions' AS table_name, 'INSERT' AS operation, admission_id AS record_id, 'audit_job' AS changed_by,
        TIMESTAMPTZ '2025-01-01 00:00:00+00' AS changed_at,
        'Patient ID ' || patient_id || ' admitted to Hospital ID ' || hospital_id || ' on '
@@ -380,7 +380,7 @@ WITH c AS (SELECT admission_id, arg_max(struct_pack(st := status, cb := changed_
            FROM {FEED} WHERE status IS NOT NULL GROUP BY 1),
 x AS (SELECT s.*, c.v.st AS new_status, c.v.cb AS cb, c.v.ca AS ca FROM {STAYS} s JOIN c ON c.admission_id = s.admission_id
       WHERE s.status IS NOT NULL AND s.status <> c.v.st)
-SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + row_number() OVER (ORDER BY admission_id) AS log_id,
+SELECT (SELECT coalesce(max(log_id), 0) FROM audit_log) + admission_id - min(admission_id) OVER () + 1 AS log_id,
        'Admissions' AS table_name, 'UPDATE' AS operation, admission_id AS record_id, cb AS changed_by, ca AS changed_at,
        'Status changed from "' || status || '" to "' || new_status || '" for Patient ID ' || patient_id
          || ' | Condition: ' || medical_condition AS notes

@@ -178,7 +178,7 @@ def hospital_census_by_day_and_status(t: Tables, first_day: str = "2019-01-01",
         "admission_id", "hospital_id", F.greatest("admission_date", lo).alias("occ_from"),
         F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to")))
     # the best version per stay and change day, then the running best over change days
-    daily = (t.feed.filter(F.col("status").isNotNull())
+    daily = (t["status_feed"].filter(F.col("status").isNotNull())
              .join(occupying.select("admission_id"), "admission_id", "left_semi")
              .groupBy("admission_id", F.to_date("changed_at").alias("day"))
              .agg(F.max(F.struct("seq", "status")).alias("best")))
@@ -243,11 +243,12 @@ def current_admission_status(t: Tables) -> DataFrame:
     """One current state per stay of the status feed.
 
     The state is the highest-seq version with a status (ties: latest arrival,
-    then largest event id). One partial aggregate per stay; no window.
+    then largest event id). One partial aggregate per stay over the raw feed: repeated
+    events cannot change a maximum, and versions are counted as distinct event ids.
     """
     order = F.struct("seq", "received_at", "event_id")
-    return t.feed.groupBy("admission_id").agg(
-        F.count(F.lit(1)).alias("versions"),
+    return t["status_feed"].groupBy("admission_id").agg(
+        F.count_distinct("event_id").alias("versions"),
         F.max("seq").alias("last_seq"),
         F.max_by(F.struct("status", "changed_at"), F.when(F.col("status").isNotNull(), order)).alias("_cur"),
     ).select("admission_id", "versions", F.col("last_seq").cast("int"),

@@ -198,9 +198,13 @@ def audit_admission_insert(t: Tables, run_user: str = "audit_job", run_at: str =
 
 
 def feed_status(t: Tables) -> DataFrame:
-    """Per stay, the highest-seq feed version that has a status (ties: latest arrival, then event id)."""
+    """Per stay, the highest-seq feed version that has a status (ties: latest arrival, then event id).
+
+    A repeated event cannot change a maximum, so the raw feed is aggregated directly:
+    one shuffle, after map-side partial aggregation, and no de-duplicating pass.
+    """
     order = F.when(F.col("status").isNotNull(), F.struct("seq", "received_at", "event_id"))
-    return (t.feed.groupBy("admission_id")
+    return (t["status_feed"].groupBy("admission_id")
             .agg(F.max_by(F.struct("status", "changed_by", "changed_at"), order).alias("_v"))
             .filter(F.col("_v").isNotNull())
             .select("admission_id", F.col("_v.status").alias("feed_status"),

@@ -11,7 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardline.functions.expressions import age_years, name_matches, pct, round_ratio
-from wardline.operators.sequence import global_ranks, lag_within_key, max_before_within_key, ntile
+from wardline.operators.sequence import (
+    global_ranks, global_row_numbers, lag_within_key, max_before_within_key, ntile,
+)
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,10 @@ def test_max_before_with_lead_matches_window(skewed, parts):
     want = skewed.select("id", F.max("seq").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),
                          F.lead("id").over(w).alias("next_id"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_global_row_numbers_match_window(skewed, parts):
+    got, n = global_row_numbers(skewed, [("score", True), ("id", False)], num_partitions=parts)
+    want = skewed.select("id", F.row_number().over(Window.orderBy(F.col("score").desc(), "id")).alias("rn"))
+    assert n == 600 and sorted(got.select("id", "_rn").collect()) == sorted(tuple(r) for r in want.collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.sequence import global_ranks
+from wardline.operators.sequence import global_row_numbers
 
 
 def insert_note() -> Column:
@@ -32,8 +32,8 @@ def max_id(df: DataFrame, column: str) -> int:
 
 def number_after(df: DataFrame, base: int, keys: list[tuple[str, bool]], tiebreak: list[str], out: str) -> DataFrame:
     """Give each row ``base`` + its 1-based position in the order ``keys`` then ``tiebreak``."""
-    ranked, _ = global_ranks(df, keys, tiebreak)
-    return ranked.withColumn(out, F.lit(base) + F.col("_rn")).drop("_rn", "_rank", "_dense")
+    numbered, _ = global_row_numbers(df, keys + [(c, False) for c in tiebreak])
+    return numbered.withColumn(out, F.lit(base) + F.col("_rn")).drop("_rn")
 
 
 def ids_above(df: DataFrame, base: int, column: str, out: str) -> DataFrame:

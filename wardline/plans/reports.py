@@ -21,7 +21,7 @@ from wardline.functions.expressions import (
     round_ratio,
 )
 from wardline.functions.sqltext import STAYS, TREATS
-from wardline.operators.sequence import global_ranks, lag_within_key, ntile
+from wardline.operators.sequence import global_ranks, global_row_numbers, lag_within_key, ntile
 from wardline.sources.tables import Tables
 
 
@@ -241,7 +241,7 @@ def spend_quartiles(t: Tables) -> DataFrame:
     per_patient = billed_stays(t).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("total_admissions"), F.sum("total_amount").alias("lifetime_spend"))
     base = per_patient.join(t.patients.select("patient_id", "full_name", "blood_type"), "patient_id")
-    ranked, n = global_ranks(base, [("lifetime_spend", True)], ["patient_id"])
+    ranked, n = global_row_numbers(base, [("lifetime_spend", True), ("patient_id", False)])
     total = ranked.agg(F.sum("lifetime_spend")).first()[0]
     quartile = ntile(F.col("_rn"), n, 4)
     tier = F.lit(None).cast("string")

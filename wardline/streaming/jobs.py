@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from wardline.functions.expressions import is_enum, month_key, timestamp_literal
 from wardline.operators.audit import audit_rows, insert_note, max_id, status_note
 from wardline.operators.mutations import apply_defaults
-from wardline.operators.sequence import global_ranks
+from wardline.operators.sequence import global_row_numbers
 from wardline.operators.storage import read_epochs, scratch_dir, write_once
 from wardline.plans.writes import GUARD_MESSAGE, decide_bills, decide_stays, now_utc, stay_rows
 from wardline.sources.schema import BILLING_DEFAULTS
@@ -192,9 +192,9 @@ def stream_billing_guard(spark: SparkSession, root: str, out: str,
             # only the accepted stays among this batch's stays are read (pruned, semi-joined)
             billed = billed.unionByName(prev.filter(F.col("status") == "accepted").select("admission_id"))
         decided = decide_bills(t, batch, billed)
-        ranked, _ = global_ranks(decided.filter(F.col("status") == "accepted"),
-                                 [("submitted_at", False)], ["submission_id"])
-        accepted = ranked.withColumn("bill_id", F.lit(base) + F.col("_rn")).drop("_rn", "_rank", "_dense")
+        ranked, _ = global_row_numbers(decided.filter(F.col("status") == "accepted"),
+                                       [("submitted_at", False), ("submission_id", False)])
+        accepted = ranked.withColumn("bill_id", F.lit(base) + F.col("_rn")).drop("_rn")
         rejected = decided.filter(F.col("status") == "rejected").withColumn("bill_id", F.lit(None).cast("long"))
         _write_epoch(apply_defaults(accepted, "billing", BILLING_DEFAULTS), f"{out}/billing_appends", epoch)
         _write_epoch(rejected.withColumn("message", F.when(F.col("reason") == "guard", GUARD_MESSAGE)),
@@ -219,9 +219,9 @@ def stream_admit_stays(spark: SparkSession, root: str, out: str, run_user: str =
     def admit(batch: DataFrame, epoch: int) -> None:
         base = _high_water(spark, f"{out}/high_water", epoch, start)
         decided = decide_stays(t, batch)
-        ranked, _ = global_ranks(decided.filter(F.col("status") == "accepted"),
-                                 [("requested_at", False)], ["request_id"])
-        accepted = ranked.withColumn("admission_id", F.lit(base) + F.col("_rn")).drop("_rn", "_rank", "_dense")
+        ranked, _ = global_row_numbers(decided.filter(F.col("status") == "accepted"),
+                                       [("requested_at", False), ("request_id", False)])
+        accepted = ranked.withColumn("admission_id", F.lit(base) + F.col("_rn")).drop("_rn")
         rejected = decided.filter(F.col("status") == "rejected").withColumn("admission_id", F.lit(None).cast("long"))
         stays = stay_rows(accepted, timestamp_literal(now_utc()))
         _write_epoch(stays, f"{out}/admissions_appends", epoch)

@@ -120,13 +120,16 @@ def rekey_hospitals(t: Tables, mapping: dict[int, int] | None = None, out: str |
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k).cast("long"), F.lit(v).cast("long"))])
     new_id = F.coalesce(F.try_element_at(m, F.col("hospital_id")), F.col("hospital_id"))
     tables = {"hospitals": t.hospitals, "departments": t.departments, "doctors": t.doctors,
-              "admissions": t["admissions"].distinct()}
+              "admissions": t["admissions"]}
     changes = []
     for name, df in tables.items():
-        changes.append(df.filter(F.col("hospital_id").isin(list(mapping))).select(
+        # repeats are exact copies: filter first, then keep each changed row once
+        changed = df.filter(F.col("hospital_id").isin(list(mapping))).distinct()
+        changes.append(changed.select(
             F.lit(name).alias("table_name"), F.col(primary_key(name)).cast("long").alias("record_id"),
             F.col("hospital_id").alias("old_hospital_id"), new_id.alias("new_hospital_id")))
         if out:
+            # the new snapshot is the table as it was, with only the hospital ids changed
             write_once(df.withColumn("hospital_id", new_id), f"{out}/{name}")
     result = changes[0]
     for c in changes[1:]:

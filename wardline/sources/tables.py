@@ -16,7 +16,7 @@ from wardline.sources.schema import SCHEMAS
 
 # Dimension tables are broadcast only while their row count stays below this bound;
 # beyond it joins fall back to shuffled joins chosen by the planner.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def table_path(root: str, name: str) -> str:

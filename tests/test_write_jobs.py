@@ -135,3 +135,15 @@ def test_write_once_keeps_and_ignores_a_stopped_attempt(spark, tmp_path):
     again = write_once(spark.range(100), path)  # a rerun finds the completed write
     assert first.rsplit("/", 1)[1] == again.rsplit("/", 1)[1] and read_output(spark, path).count() == 3
     assert os.path.exists(stopped) and len(os.listdir(path)) == 2
+
+
+def test_purge_keeps_every_other_row(spark, data_dir, tmp_path):
+    from wardline.operators.mutations import purge_admissions
+
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    out = str(tmp_path / "purge")
+    result = purge_admissions(t, out=out)
+    deleted = result.filter("outcome = 'deleted'").select("admission_id")
+    kept = read_output(spark, f"{out}/admissions")
+    assert kept.join(deleted, "admission_id", "left_semi").count() == 0
+    assert kept.count() == t.admissions.join(deleted, "admission_id", "left_anti").count()

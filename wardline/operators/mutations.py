@@ -85,7 +85,8 @@ def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = No
     result = result.withColumn("outcome", F.when(F.col("child_rows") == 0, "deleted").otherwise("blocked"))
     if out:
         deleted = result.filter(F.col("outcome") == "deleted").select("admission_id")
-        write_once(t.stays.join(deleted, "admission_id", "left_anti").select(*SCHEMAS["admissions"].fieldNames()),
+        # the table as it was, without the deleted stays
+        write_once(t["admissions"].join(deleted, "admission_id", "left_anti").select(*SCHEMAS["admissions"].fieldNames()),
                    f"{out}/admissions")
     return result
 

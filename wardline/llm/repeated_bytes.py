@@ -4,7 +4,8 @@ Texts are cut into segments such that all occurrences of a string meet (``shared
 The suffixes of each set of segments are sorted column by column: every round inserts one more
 symbol of every segment, from its end to its start, into the collection's Burrows-Wheeler transform
 and updates the common prefixes of neighbouring suffixes. Each round reads the columns of the last
-one from files in order and writes them anew.
+one from files in order and writes them anew. A symbol is a block of eight bytes, counted from the
+segment's anchor; the bytes by which a window overlaps its blocks are compared afterwards.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from wardline.llm.text_batches import read_documents
 
 WINDOW = 200
 GRAM = 32
+#: Bytes in a symbol, and symbols that lie whole in every window.
+BLOCK = 8
+WHOLE = WINDOW // BLOCK - 1
 
 _steps = np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _steps = (_steps ^ (_steps >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -61,17 +65,17 @@ def sorted_suffixes(texts: list[np.ndarray], columns: Columns) -> tuple[np.ndarr
     """
     n = len(texts)
     lengths = np.array([len(t) for t in texts])
-    joined = np.concatenate(texts).astype(np.uint16) + 1
+    joined = np.concatenate(texts).astype(np.int32) + 1
     begins = np.cumsum(lengths) - lengths
     first = np.zeros(len(joined) + 1, bool)
     first[begins] = True
-    before = np.where(first[:-1], 0, np.roll(joined, 1)).astype(np.uint16)  # 0 before a text's start
+    before = np.where(first[:-1], 0, np.roll(joined, 1)).astype(np.int32)  # 0 before a text's start
     # "place" p is the suffix from joined[p]; an empty suffix has the place after all others, by text.
     empty = len(joined) + np.arange(n)
     columns.write(bwt=joined[begins + lengths - 1], common=np.zeros(n, np.int32), place=empty.astype(np.int32))
     new, next_place = np.ones(n, bool), np.concatenate([np.arange(-1, len(joined) - 1), begins + lengths - 1])
     while new.any():
-        bwt, common, place = (columns.read(*c) for c in (("bwt", np.uint16), ("common", np.int32), ("place", np.int32)))
+        bwt, common, place = (columns.read(*c) for c in (("bwt", np.int32), ("common", np.int32), ("place", np.int32)))
         order = np.argsort(bwt, kind="stable")
         order = order[np.count_nonzero(bwt == 0):]
         inserted = np.flatnonzero(new[order])
@@ -104,21 +108,45 @@ def sorted_suffixes(texts: list[np.ndarray], columns: Columns) -> tuple[np.ndarr
 
 def repeated_in_segments(group: pd.DataFrame) -> pd.DataFrame:
     """Spans of each segment covered by windows that occur twice in the group, copies included."""
-    texts = [_symbols(s) for s in group["symbols"]]
+    lengths = group["symbols"].str.len().to_numpy()
+    raw = np.frombuffer(b"".join([*group["symbols"], bytes(BLOCK)]), np.uint8)
+    eights = np.ndarray(len(raw) - BLOCK + 1, "<u8", raw, strides=(1,))  # the eight bytes from each place on
+    begins, copies = np.cumsum(lengths) - lengths, group["copies"].to_numpy()
+    phases = group["anchor"].to_numpy() % BLOCK
+    sizes = (lengths - phases) // BLOCK
+    block_begins = np.cumsum(sizes) - sizes
+    text = np.repeat(np.arange(len(group)), sizes)
+    blocks = (begins + phases)[text] + BLOCK * (np.arange(len(text)) - block_begins[text])
+    symbols = np.unique(eights[blocks], return_inverse=True)[1]
     with tempfile.TemporaryDirectory() as folder:
-        place, common = sorted_suffixes(texts, Columns(folder))
-    lengths = np.array([len(t) for t in texts])
-    total, ends = int(lengths.sum()), np.cumsum(lengths)
-    real = place < total
-    text = np.searchsorted(ends, np.where(real, place, 0), "right")
-    block = np.cumsum(common < WINDOW) - 1
-    copies = np.bincount(block, np.where(real, group["copies"].to_numpy()[text], 0))
-    twice = real & (copies[block] > 1) & (ends[text] - place >= WINDOW)
-    flags = np.zeros(total, bool)
-    flags[place[twice]] = True
+        place, common = sorted_suffixes(np.split(symbols, block_begins[1:]), Columns(folder))
+    # Blocks from which on WHOLE symbols are equal are of one class.
+    classes = np.cumsum(common < WHOLE)
+    real = place < len(symbols)
+    class_of = np.zeros(len(symbols), np.int64)
+    class_of[place[real]] = classes[real]
+    often = np.bincount(class_of, copies[text]) > 1
+    # Every window: its first whole block, and the bytes before and after its whole blocks.
+    n_windows = lengths - WINDOW + 1
+    text = np.repeat(np.arange(len(group)), n_windows)
+    inside = np.arange(len(text)) - (np.cumsum(n_windows) - n_windows)[text]
+    lead = (phases[text] - inside) % BLOCK
+    block = block_begins[text] + (inside + lead - phases[text]) // BLOCK
+    candidates = np.flatnonzero(often[class_of[block]])
+    text, inside, lead = text[candidates], inside[candidates], lead[candidates]
+    at, kind = begins[text] + inside, class_of[block[candidates]] * BLOCK + lead
+    mask = (np.uint64(1) << (lead * 8).astype(np.uint64)) - np.uint64(1)
+    edges = (eights[at] & mask) | (eights[at + BLOCK * WHOLE] & ~mask)
+    order = np.lexsort((edges, kind))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(kind[order]) != 0) | (edges[order][1:] != edges[order][:-1])
+    which = np.cumsum(new) - 1
+    twice = order[(np.bincount(which, copies[text[order]]) > 1)[which]] if len(order) else order
+    flags = np.zeros(len(raw), bool)
+    flags[at[twice]] = True
     starts, stops = runs(flags)
-    text = np.searchsorted(ends, starts, "right")
-    offset = group["base"].to_numpy()[text] - (ends - lengths)[text]
+    text = np.searchsorted(begins, starts, "right") - 1
+    offset = group["base"].to_numpy()[text] - begins[text]
     return pd.DataFrame({"key": group["key"].to_numpy()[text], "print": group["print"].to_numpy()[text],
                          "start": starts + offset, "stop": stops + offset + WINDOW - 1, "first": 0})
 

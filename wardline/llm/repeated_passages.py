@@ -19,7 +19,7 @@ from wardline.llm.shared_segments import Cutter, covered_symbols, shared_spans,
 from wardline.llm.text_batches import read_documents
 
 WINDOW = 13
-GRAM = 3
+GRAM = 5
 
 SCHEMA = "n_words long, n_removed long, kept_sha256 string"
 

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.text_batches import free_name
 from wardline.operators.storage import materialize
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -67,10 +68,10 @@ def gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
 
 
 def segments(codes: np.ndarray, window: int, gram: int, without: int | None = None) -> tuple[np.ndarray, ...]:
-    """Start, length and key of every segment; ``without`` names a key that isn't used as an anchor."""
+    """Start, length, anchor's place and key of every segment; the key ``without`` isn't used as an anchor."""
     n_windows = len(codes) - window + 1
     if n_windows < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64)
     hashes = gram_hashes(codes, gram)
     order = hashes * np.uint64(0xD6E8FEB86659FD93)
     order = (order ^ (order >> np.uint64(29))) & ~_POSITIONS
@@ -84,9 +85,10 @@ def segments(codes: np.ndarray, window: int, gram: int, without: int | None = No
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     anchors = np.minimum(behind[:n_windows], ahead[width - 1:width - 1 + n_windows]) & _POSITIONS
-    starts = np.flatnonzero(np.diff(anchors, prepend=anchors[0] + np.uint64(1)))
-    lengths = np.diff(starts, append=n_windows) + window - 1
-    return starts, lengths, hashes[anchors[starts].astype(np.int64)]
+    starts = np.append(0, np.flatnonzero(anchors[1:] != anchors[:-1]) + 1)
+    lengths = np.append(starts[1:], n_windows) - starts + window - 1
+    places = anchors[starts].astype(np.int64)
+    return starts, lengths, places - starts, hashes[places]
 
 
 def fingerprints(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -102,21 +104,22 @@ def _cut(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             found = []
             for text in batch["text"]:
                 codes = cutter.codes(cutter.symbols(text.as_py()))
-                starts, lengths, keys = segments(codes, cutter.window, cutter.gram)
-                found.append((starts, lengths, keys, fingerprints(codes, starts, lengths) if len(starts) else keys))
+                starts, lengths, anchors, keys = segments(codes, cutter.window, cutter.gram)
+                prints = fingerprints(codes, starts, lengths) if len(starts) else keys
+                found.append((starts, lengths, anchors, keys, prints))
             if found:
                 rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                starts, lengths, keys, prints = map(np.concatenate, zip(*found, strict=True))
+                starts, lengths, anchors, keys, prints = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc"].take(pa.array(rows)), batch["mark"].take(pa.array(rows)), starts.astype(np.int32),
-                     lengths.astype(np.int32), keys.view(np.int64), prints.view(np.int64)],
-                    ["doc", "mark", "start", "length", "key", "print"])
+                     lengths.astype(np.int32), anchors.astype(np.int32), keys.view(np.int64), prints.view(np.int64)],
+                    ["doc", "mark", "start", "length", "anchor", "key", "print"])
     return run
 
 
 def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The symbols of the wanted segments; those of crowded keys are cut again by a second anchor."""
-    names = ["key", "print", "base", "copies", "first", "route", "symbols"]
+    names = ["key", "print", "base", "anchor", "copies", "first", "route", "symbols"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,12 +130,13 @@ def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     part = symbols[w["start"]:w["start"] + w["length"]]
                     same = (w["key"], w["print"])
                     if w["rivals"] <= CROWD:
-                        out.append((*same, 0, w["copies"], w["first"], w["key"], part.tobytes()))
+                        out.append((*same, 0, w["anchor"], w["copies"], w["first"], w["key"], part.tobytes()))
                         continue
-                    anchor = int(np.int64(w["key"]).astype(np.uint64))
-                    for start, length, key in zip(*segments(cutter.codes(part), cutter.window, cutter.gram, anchor), strict=True):
-                        out.append((*same, int(start), w["copies"], w["first"], int(key.astype(np.int64)) ^ w["key"],
-                                    part[start:start + length].tobytes()))
+                    crowded = int(np.int64(w["key"]).astype(np.uint64))
+                    again = segments(cutter.codes(part), cutter.window, cutter.gram, crowded)
+                    for start, length, anchor, key in zip(*again, strict=True):
+                        out.append((*same, int(start), int(anchor), w["copies"], w["first"],
+                                    int(key.astype(np.int64)) ^ w["key"], part[start:start + length].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.binary() if n == "symbols" else pa.int64())
@@ -140,24 +144,38 @@ def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _place(key: str, text: str) -> tuple[Column, Column]:
+    return (F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)),
+            F.xxhash64(F.coalesce(F.col(text).cast("binary"), F.lit(b""))))
+
+
+def keep_places(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFrame:
+    """One row of ``docs``, unchanged, for each ``doc`` and ``mark`` of ``kept``."""
+    doc, mark = free_name(docs, "doc_"), free_name(docs, "mark_")
+    names = {"doc": doc, "mark": mark}
+    return (docs.withColumns(dict(zip((doc, mark), _place(key, text), strict=True)))
+            .join(kept.select("doc", "mark").withColumnsRenamed(names), [doc, mark], "left_semi")
+            .dropDuplicates([doc, mark]).drop(doc, mark))
+
+
 def with_places(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id``, ``doc``, ``mark`` and ``text``: rows are told apart by id and text, so equal rows share a result."""
-    raw = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    return docs.select(F.col(key).alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.xxhash64(raw).alias("mark"), raw.alias("text"))
+    doc, mark = _place(key, text)
+    return docs.select(F.col(key).alias("id"), doc.alias("doc"), mark.alias("mark"),
+                       F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
 
 
 def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """Spans of symbols covered by windows that occur twice, for ``docs`` as ``with_places`` gives them.
 
     Returns ``doc``, ``mark``, ``start``, ``stop`` and ``first``, the smallest document with the windows.
-    ``index`` gets segments that may share windows (``key``, ``print``, ``base``, ``copies``, ``first``,
-    ``symbols``) and returns such spans within each segment (``key``, ``print``, ``start``, ``stop``, ``first``).
+    ``index`` gets segments that may share windows (``key``, ``print``, ``base``, ``anchor``, ``copies``,
+    ``first``, ``symbols``) and returns such spans within each segment (``key``, ``print``, ``start``, ``stop``, ``first``).
     """
-    found = docs.select("doc", "mark", "text").mapInArrow(_cut(cutter), "doc long, mark long, start int, length int, key long, print long")
+    found = docs.select("doc", "mark", "text").mapInArrow(_cut(cutter), "doc long, mark long, start int, length int, anchor int, key long, print long")
     places = materialize(found.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").drop("n"))
     distinct = places.groupBy("key", "print").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "length")).alias("at"))
+        F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "length", "anchor")).alias("at"))
     distinct = distinct.withColumn("rivals", F.count("*").over(Window.partitionBy("key")))
     distinct = materialize(distinct.select("key", "print", "copies", "rivals", "at.*").withColumn("first", F.col("doc")))
     # Copies of one single segment share all of their windows.
@@ -166,9 +184,9 @@ def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame]
     contested = distinct.filter("rivals > 1")
     shards = (contested.agg(F.sum("length")).first()[0] or 0) // SHARD + 1
     wanted = contested.groupBy("doc", "mark").agg(
-        F.collect_list(F.struct("start", "length", "key", "print", "copies", "first", "rivals")).alias("wanted"))
+        F.collect_list(F.struct("start", "length", "anchor", "key", "print", "copies", "first", "rivals")).alias("wanted"))
     parts = docs.join(wanted, ["doc", "mark"]).select("text", "wanted").mapInArrow(
-        _fetch(cutter), "key long, print long, base long, copies long, first long, route long, symbols binary")
+        _fetch(cutter), "key long, print long, base long, anchor long, copies long, first long, route long, symbols binary")
     compared = (parts.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).groupBy("shard")
                 .applyInPandas(index, "key long, print long, start long, stop long, first long"))
     spans = alone.unionAll(compared).withColumnsRenamed({"start": "from", "stop": "to"})

@@ -14,11 +14,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.linking import linked
-from wardline.llm.shared_segments import NO_ID, gram_hashes, keep_places, with_places
+from wardline.llm.shared_segments import NO_ID, compressed, gram_hashes, keep_places, with_places
 from wardline.llm.text_batches import per_text, read_documents
 from wardline.operators.storage import materialize
 
@@ -127,7 +128,7 @@ def _prepare_sketches() -> Callable[[bytes], tuple]:
 
 
 def _prepare_words() -> Callable[[bytes], tuple]:
-    return lambda text: (word_codes(text).astype(np.uint32).tobytes(),)
+    return lambda text: (word_codes(zstandard.decompress(text)).astype(np.uint32).tobytes(),)
 
 
 def _classes(docs: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     candidates = members.join(shared, "bucket", "left_semi").select(F.col("node").alias("row")).distinct()
     wanted = nodes.join(candidates, "row", "left_semi").select("doc", "mark", "row")
     words = materialize(
-        docs.join(wanted, ["doc", "mark"]).dropDuplicates(["row"])
+        compressed(docs).join(wanted, ["doc", "mark"]).dropDuplicates(["row"])
         .select("row", per_text(_prepare_words, "words binary")(F.col("text"))["words"].alias("words")))
 
     def verify(pairs: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.text_batches import free_name
-from wardline.operators.storage import materialize
+from wardline.llm.text_batches import free_name, per_text, written
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -111,9 +111,9 @@ def _cut(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
                 starts, lengths, anchors, keys, prints = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(pa.array(rows)), batch["mark"].take(pa.array(rows)), starts.astype(np.int32),
-                     lengths.astype(np.int32), anchors.astype(np.int32), keys.view(np.int64), prints.view(np.int64)],
-                    ["doc", "mark", "start", "length", "anchor", "key", "print"])
+                    [batch["doc"].take(pa.array(rows)), batch["mark"].take(pa.array(rows)),
+                     starts << 32 | lengths << 16 | anchors, keys.view(np.int64), prints.view(np.int64)],
+                    ["doc", "mark", "span", "key", "print"])
     return run
 
 
@@ -125,7 +125,7 @@ def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             out = []
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
-                symbols = cutter.symbols(text.as_py())
+                symbols = cutter.symbols(zstandard.decompress(text.as_py()))
                 for w in wanted.as_py():
                     part = symbols[w["start"]:w["start"] + w["length"]]
                     same = (w["key"], w["print"])
@@ -165,6 +165,12 @@ def with_places(docs: DataFrame, key: str, text: str) -> DataFrame:
                        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
 
 
+def compressed(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed texts, for joins that move whole texts; ``zstandard.decompress`` restores them."""
+    packed = per_text(lambda: lambda text: (zstandard.compress(text, 1),), "text binary")
+    return docs.withColumn("text", packed(F.col("text"))["text"])
+
+
 def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """Spans of symbols covered by windows that occur twice, for ``docs`` as ``with_places`` gives them.
 
@@ -172,26 +178,31 @@ def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame]
     ``index`` gets segments that may share windows (``key``, ``print``, ``base``, ``anchor``, ``copies``,
     ``first``, ``symbols``) and returns such spans within each segment (``key``, ``print``, ``start``, ``stop``, ``first``).
     """
-    found = docs.select("doc", "mark", "text").mapInArrow(_cut(cutter), "doc long, mark long, start int, length int, anchor int, key long, print long")
-    places = materialize(found.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").drop("n"))
+    found = docs.select("doc", "mark", "text").mapInArrow(
+        _cut(cutter), "doc long, mark long, span long, key long, print long")
+    places = written(found.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").drop("n"))
     distinct = places.groupBy("key", "print").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "length", "anchor")).alias("at"))
+        F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "span")).alias("at"))
     distinct = distinct.withColumn("rivals", F.count("*").over(Window.partitionBy("key")))
-    distinct = materialize(distinct.select("key", "print", "copies", "rivals", "at.*").withColumn("first", F.col("doc")))
+    distinct = written(distinct.select(
+        "key", "print", "copies", "rivals", "at.doc", "at.mark",
+        F.shiftright("at.span", 32).alias("start"), F.expr("shiftright(at.span, 16) & 65535").alias("length"),
+        F.expr("at.span & 65535").alias("anchor")))
     # Copies of one single segment share all of their windows.
     alone = distinct.filter("rivals = 1").select(
-        "key", "print", F.lit(0).cast("long").alias("start"), F.col("length").cast("long").alias("stop"), "first")
+        "key", "print", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop"), F.col("doc").alias("first"))
     contested = distinct.filter("rivals > 1")
     shards = (contested.agg(F.sum("length")).first()[0] or 0) // SHARD + 1
     wanted = contested.groupBy("doc", "mark").agg(
-        F.collect_list(F.struct("start", "length", "anchor", "key", "print", "copies", "first", "rivals")).alias("wanted"))
-    parts = docs.join(wanted, ["doc", "mark"]).select("text", "wanted").mapInArrow(
+        F.collect_list(F.struct("start", "length", "anchor", "key", "print", "copies", F.col("doc").alias("first"), "rivals")).alias("wanted"))
+    parts = compressed(docs).join(wanted, ["doc", "mark"]).select("text", "wanted").mapInArrow(
         _fetch(cutter), "key long, print long, base long, anchor long, copies long, first long, route long, symbols binary")
     compared = (parts.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).groupBy("shard")
                 .applyInPandas(index, "key long, print long, start long, stop long, first long"))
     spans = alone.unionAll(compared).withColumnsRenamed({"start": "from", "stop": "to"})
     return places.join(spans, ["key", "print"]).select(
-        "doc", "mark", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"), "first")
+        "doc", "mark", (F.shiftright("span", 32) + F.col("from")).alias("start"),
+        (F.shiftright("span", 32) + F.col("to")).alias("stop"), "first")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, rest: Callable[[bytes, np.ndarray, np.ndarray], tuple],
@@ -202,13 +213,13 @@ def without_spans(docs: DataFrame, spans: DataFrame, rest: Callable[[bytes, np.n
             rows = []
             for text, covered in zip(batch["text"], batch["covered"], strict=True):
                 found = covered.values if covered.is_valid else pa.array([], batch["covered"].type.value_type)
-                rows.append(rest(text.as_py(), found.field("start").to_numpy(), found.field("stop").to_numpy()))
+                rows.append(rest(zstandard.decompress(text.as_py()), found.field("start").to_numpy(), found.field("stop").to_numpy()))
             if rows:
                 names = [c.split()[0] for c in schema.split(", ")]
                 yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, zip(*rows, strict=True))], [key, *names])
 
     covered = spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
-    joined = docs.join(covered, ["doc", "mark"], "left").select("id", "text", "covered")
+    joined = compressed(docs).join(covered, ["doc", "mark"], "left").select("id", "text", "covered")
     return joined.mapInArrow(run, f"{key} {docs.schema['id'].dataType.simpleString()}, {schema}")
 
 

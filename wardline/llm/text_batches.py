@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from wardline.operators.storage import scratch_dir
+
 #: The six characters that separate words, as bytes; all other characters belong to words.
 SPACES = b" \t\n\v\f\r"
 #: Texts held in Python at once.
@@ -20,6 +22,17 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` read back from Parquet in a new folder beside the session's checkpoints.
+
+    Takes a third of a checkpoint's space for tables of many small rows. The folder stays, since
+    results may be read at any later time; it can be removed when they are no longer needed.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a variation of it that no column of ``df`` has."""
     taken = {c.lower() for c in df.columns}

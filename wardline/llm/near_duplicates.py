@@ -8,6 +8,7 @@ up 0.8 of all. Equal texts are one node, and linked nodes form one class.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
@@ -66,12 +67,13 @@ def matched_runs(a: np.ndarray, b: np.ndarray, most_edits: int) -> int:
     Only diagonals within the current number of edits are visited. ``reached[d][k]`` holds the start and
     end, in ``a``, of the matches that follow the d-th edit on diagonal k.
     """
-    unequal: dict[int, list[int]] = {}
+    unequal: dict[int, array] = {}
 
     def slide(k: int, x: int) -> int:
         if k not in unequal:
             low, high = max(0, k), min(len(a), len(b) + k)
-            unequal[k] = [*(np.flatnonzero(a[low:high] != b[low - k:high - k]) + low).tolist(), high]
+            places = np.append(np.flatnonzero(a[low:high] != b[low - k:high - k]) + low, high)
+            unequal[k] = array("i", places.astype(np.intc).tobytes())
         return unequal[k][min(bisect_left(unequal[k], x), len(unequal[k]) - 1)] if x < unequal[k][-1] else x
 
     goal, reached = len(a) - len(b), []
@@ -102,13 +104,20 @@ def matched_runs(a: np.ndarray, b: np.ndarray, most_edits: int) -> int:
     return total
 
 
+def common_runs(a: np.ndarray, b: np.ndarray) -> int:
+    """Runs of ``WORDS`` words that both texts have, in any order; no alignment matches more."""
+    (x, n_x), (y, n_y) = (np.unique(gram_hashes(t, WORDS), return_counts=True) for t in (a, b))
+    _, in_x, in_y = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    return int(np.minimum(n_x[in_x], n_y[in_y]).sum())
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether the aligned runs of words make up ``SIMILAR`` of both texts' runs."""
     n_runs = len(a) + len(b) - 2 * (WORDS - 1)
     needed = SIMILAR / (1 + SIMILAR) * n_runs  # matched / (n_runs - matched) >= SIMILAR
     if min(len(a), len(b)) - WORDS + 1 < needed:
         return False
-    if len(np.intersect1d(gram_hashes(a, WORDS), gram_hashes(b, WORDS))) < 0.5 * needed:
+    if common_runs(a, b) < needed:
         return False
     return matched_runs(a, b, int(n_runs - 2 * needed) + 1) >= needed
 

@@ -1,9 +1,9 @@
 """Best-fit packing of tokenised documents into training sequences of a fixed length.
 
 Pieces of documents are packed within partitions of bounded size by best-fit decreasing.
-Dual-feasible functions give a lower bound on the sequences that any packing of a partition needs.
-Partitions that meet their bound are final; the others exchange the documents of their unfilled
-sequences, which are dealt out anew and packed again, for as long as this saves sequences.
+Partitions exchange the documents of their poorly filled sequences, which are dealt out anew to fewer
+partitions and packed again, as long as this saves sequences. Dual-feasible functions give a lower bound
+on the sequences that any packing of a partition needs; the last partition is final when it meets it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from wardline.operators.storage import materialize
 CAPACITY = 2048
 #: Pieces packed together in one task, about.
 PARTITION_ROWS = 50_000
+#: Exchanges in a row without a saved sequence after which the packing is final.
+PATIENCE = 3
+#: Share of a sequence from which its documents aren't exchanged any more.
+WELL_FILLED = 0.97
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -137,13 +141,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
     return bins, offsets
 
 
-def _packer(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _packer(capacity: int, last: bool = False) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row", ignore_index=True)
         lengths = group["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
         used = np.bincount(bins, weights=lengths).astype(np.int64)
-        final = (used[bins] == capacity) | (len(used) <= lower_bound(lengths, capacity))
+        final = (used[bins] >= WELL_FILLED * capacity) | (last and len(used) <= lower_bound(lengths, capacity))
         return pd.DataFrame({"row": group["row"], "length": lengths, "sequence": group["row"].to_numpy()[
             np.unique(bins, return_index=True)[1]][bins], "offset": offsets, "final": final})
     return pack
@@ -160,22 +164,24 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, partition_rows: int = PA
     def pack(rows: DataFrame, n: int, seed: int) -> DataFrame:
         parts = max(1, -(-n // partition_rows))
         dealt = rows.select("row", "length", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts)).alias("part"))
-        return materialize(dealt.groupBy("part").applyInPandas(_packer(capacity), schema))
+        return materialize(dealt.groupBy("part").applyInPandas(_packer(capacity, parts == 1), schema))
 
     def tally(rows: DataFrame) -> tuple[int, int]:
         return tuple(rows.agg(F.count("*"), F.count_if(F.col("sequence") == F.col("row"))).first())
 
-    done, seed = [], 0
-    current = pack(pieces, pieces.count(), seed)
+    current, done, seed, idle = pack(pieces, pieces.count(), 0), [], 0, 0
     while True:
         done.append(current.filter("final"))
         rest = current.filter("NOT final")
         n, sequences = tally(rest)
-        if not n:
-            break
-        seed += 1
-        current = pack(rest, n, seed)
-        if tally(current)[1] >= sequences:
+        while n and idle < PATIENCE:
+            seed += 1
+            current = pack(rest, n, seed)
+            if tally(current)[1] < sequences:
+                idle = 0
+                break
+            idle += 1
+        else:
             done.append(rest)
             break
     whole = done[0]

@@ -2,8 +2,9 @@
 
 In every bucket all nodes are compared with one leader. Nodes that this connects need no further
 comparison. Only where a bucket still holds several components are nodes of different components
-compared, first with further leaders where buckets are large, then one by one, so no link between
-components is lost.
+compared, first with further leaders where buckets are large, then one by one. Distances obey the
+triangle inequality, so two nodes whose distances from their leader differ by more than a link allows
+can't be linked and aren't compared; no link between components is lost.
 """
 
 from __future__ import annotations
@@ -52,11 +53,11 @@ def components(links: DataFrame) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], most_apart: float) -> tuple[DataFrame, DataFrame]:
     """Verified links (``a`` < ``b``) and the components of their nodes.
 
-    ``members`` has a ``bucket`` and a ``node`` per row; ``verify`` returns those of the distinct pairs
-    ``a``, ``b`` that are similar.
+    ``members`` has a ``bucket`` and a ``node`` per row; ``verify`` adds to the distinct pairs
+    ``a``, ``b`` their distance ``apart``, a metric that is at most ``most_apart`` for links, and ``similar``.
     """
     in_bucket = Window.partitionBy("bucket")
     shared = materialize(members.withColumn("leader", F.min("node").over(in_bucket))
@@ -65,10 +66,15 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tupl
     tested, links = materialize(pairs), None
     new = tested
     for leader in range(1, MOST_LEADERS + 2):
-        found = materialize(verify(new))
+        compared = materialize(verify(new))
+        if leader == 1:
+            distances = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "apart")
+            shared = materialize(shared.join(distances, ["leader", "node"], "left")
+                                 .select("bucket", "node", F.coalesce("apart", F.lit(0.0)).alias("apart")))
+        found = compared.filter("similar").select("a", "b")
         links = found if links is None else links.unionAll(found)
         groups = components(links)
-        placed = (shared.select("bucket", "node").join(groups, "node", "left")
+        placed = (shared.join(groups, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
         open_buckets = placed.groupBy("bucket").agg(
             F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
@@ -77,9 +83,12 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tupl
         large = rest.filter(F.col("size") > LARGE) if leader < MOST_LEADERS else rest.limit(0)
         one_by_one = rest.join(large.select("bucket").distinct(), "bucket", "left_anti")
         led = large.join(large.filter("node = leader").select("bucket", F.col("component").alias("own")), "bucket")
-        a, b = (one_by_one.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
+        a, b = (one_by_one.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
+                                  F.col("apart").alias(f"apart_{n}")) for n in "ab")
         new = led.filter("component <> own").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        new = new.unionAll(a.join(b, "bucket").filter("a < b AND of_a <> of_b").select("a", "b")).distinct()
+        new = new.unionAll(
+            a.join(b, "bucket").filter("a < b AND of_a <> of_b")
+            .filter(F.abs(F.col("apart_a") - F.col("apart_b")) <= most_apart + 1e-9).select("a", "b")).distinct()
         new = materialize(new.join(tested, ["a", "b"], "left_anti"))
         if new.isEmpty():
             break

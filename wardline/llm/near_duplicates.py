@@ -111,22 +111,23 @@ def common_runs(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(n_x[in_x], n_y[in_y]).sum())
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether the aligned runs of words make up ``SIMILAR`` of both texts' runs."""
-    n_runs = len(a) + len(b) - 2 * (WORDS - 1)
+def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
+    """Jaccard distance of both texts' runs of words, and whether the aligned runs make up ``SIMILAR`` of all."""
+    n_runs, common = len(a) + len(b) - 2 * (WORDS - 1), common_runs(a, b)
     needed = SIMILAR / (1 + SIMILAR) * n_runs  # matched / (n_runs - matched) >= SIMILAR
-    if min(len(a), len(b)) - WORDS + 1 < needed:
-        return False
-    if common_runs(a, b) < needed:
-        return False
-    return matched_runs(a, b, int(n_runs - 2 * needed) + 1) >= needed
+    apart = 1 - common / (n_runs - common)
+    return apart, common >= needed and matched_runs(a, b, int(n_runs - 2 * needed) + 1) >= needed
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = [similar(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64), np.frombuffer(y.as_py(), np.uint32).astype(np.uint64))
-                for x, y in zip(batch["words_a"], batch["words_b"], strict=True)]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        apart, similar = [], []
+        for pair in zip(batch["words_a"], batch["words_b"], strict=True):
+            distance, same = compare(*(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in pair))
+            apart.append(distance)
+            similar.append(bool(same))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart, pa.float64()), pa.array(similar, pa.bool_())],
+                                         ["a", "b", "apart", "similar"])
 
 
 def _prepare_sketches() -> Callable[[bytes], tuple]:
@@ -161,9 +162,10 @@ def _classes(docs: DataFrame) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         a, b = (words.select(F.col("row").alias(n), F.col("words").alias(f"words_{n}")) for n in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(_verify, "a long, b long")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(
+            _verify, "a long, b long, apart double, similar boolean")
 
-    links, groups = linked(members, verify)
+    links, groups = linked(members, verify, 1 - SIMILAR)
     degrees = (links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
                .groupBy("node").agg(F.count("*").alias("n_links")))
     texts = (texts.join(groups, "node", "left").join(degrees, "node", "left")

@@ -98,3 +98,14 @@ def test_global_row_numbers_match_window(skewed, parts):
     got, n = global_row_numbers(skewed, [("score", True), ("id", False)], num_partitions=parts)
     want = skewed.select("id", F.row_number().over(Window.orderBy(F.col("score").desc(), "id")).alias("rn"))
     assert n == 600 and sorted(got.select("id", "_rn").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_names_match_alike_with_and_without_wildcards(spark):
+    from wardline.functions.expressions import name_matches
+
+    # Made-up names with letters of several alphabets.
+    names = {"Kőrösi": "korosi", "Wąs": "was", "Đorđe": "dorde", "Weiß": "weiss", "Țepeș": "tepes"}
+    people = spark.createDataFrame([(n,) for n in names], "name string")
+    for name, plain in names.items():
+        for text in (plain, f"{plain}%"):
+            assert [r[0] for r in people.filter(name_matches("name", text)).collect()] == [name], text

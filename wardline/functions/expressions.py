@@ -7,6 +7,9 @@ quotient, so results never depend on floating point.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import datetime as _dt
 
 from pyspark.sql import Column
@@ -114,13 +117,24 @@ def pct(part: Column, whole: Column, k: int = 1) -> Column:
     return round_ratio(part.cast("decimal(38,0)") * F.lit(100), whole, k)
 
 
-# Accented Latin letters and their plain forms, for accent-blind search with wildcards.
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿÑñÇçŠšŽžČčĆćŘřĚěŁłŃńŚśŹźŻżĞğİıŞş"
-_PLAIN = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOOooooooUUUUuuuuYyyNnCcSsZzCcCcRrEeLlNnSsZzZzGgIiSs"
+def _plain_letters() -> dict[str, str]:
+    """Every accented Latin letter with its plain form, from the Unicode names of the letters."""
+    plain = {"ß": "ss", "ẞ": "SS", "ı": "i"}
+    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
+        named = re.fullmatch(r"LATIN (SMALL|CAPITAL) LETTER ([A-Z]) WITH .*", unicodedata.name(chr(code), ""))
+        if named:
+            plain[chr(code)] = named[2].lower() if named[1] == "SMALL" else named[2]
+    return plain
+
+
+_PLAIN = _plain_letters()
+_SINGLE = {k: v for k, v in _PLAIN.items() if len(v) == 1}
 
 
 def fold_accents(c: Column) -> Column:
-    return F.translate(c, _ACCENTED, _PLAIN)
+    """The text with plain letters; combining marks are dropped and ß becomes ss."""
+    single = F.translate(F.regexp_replace(c, r"\p{Mn}", ""), "".join(_SINGLE), "".join(_SINGLE.values()))
+    return F.replace(F.replace(single, F.lit("ß"), F.lit("ss")), F.lit("ẞ"), F.lit("SS"))
 
 
 def name_matches(c: Column | str, text: str) -> Column:
@@ -131,7 +145,7 @@ def name_matches(c: Column | str, text: str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     if "%" in text or "_" in text:
-        folded = text.lower().translate(str.maketrans(_ACCENTED, _PLAIN))
+        folded = re.sub(r"[\u0300-\u036f]", "", text.lower()).translate(str.maketrans(_PLAIN))
         return fold_accents(F.lower(col)).like(f"%{folded}%")
     return F.contains(F.collate(col, "UNICODE_CI_AI"), F.lit(text))
 

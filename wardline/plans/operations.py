@@ -45,10 +45,10 @@ def readmission_cost_by_condition(t: Tables) -> DataFrame:
     """Billed cost of 30-day readmissions, by the condition of the stay they follow.
 
     Uses the same previous-stay rule as ``readmissions``; the bill is the
-    readmission stay's own. Prices avoidable readmissions per condition.
+    readmission stay's own, and unbilled readmissions count too. Prices avoidable readmissions per condition.
     """
     gaps = readmission_gaps(t).filter(F.col("days_since_last_discharge") <= 30)
-    billed = gaps.join(t.billing.select("admission_id", "total_amount"), "admission_id")
+    billed = gaps.join(t.billing.select("admission_id", "total_amount"), "admission_id", "left")
     return billed.groupBy(F.col("prev_medical_condition").alias("prior_condition")).agg(
         F.count(F.lit(1)).alias("readmissions"),
         F.sum("total_amount").cast("decimal(22,2)").alias("readmission_billed"),
@@ -358,7 +358,7 @@ l AS (SELECT admission_id, patient_id, lag(medical_condition) OVER w AS prior_co
       FROM s WINDOW w AS (PARTITION BY patient_id ORDER BY admission_date, admission_id))
 SELECT l.prior_condition, count(*) AS readmissions, CAST(sum(b.total_amount) AS DECIMAL(22,2)) AS readmission_billed,
        count(DISTINCT l.patient_id) AS patients
-FROM l JOIN billing b ON b.admission_id = l.admission_id WHERE l.gap <= 30 GROUP BY 1
+FROM l LEFT JOIN billing b ON b.admission_id = l.admission_id WHERE l.gap <= 30 GROUP BY 1
 """
 
 INSURER_EXPOSURE_SQL = """

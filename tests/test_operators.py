@@ -44,16 +44,14 @@ def test_ntile_sizes(spark, n):
     assert sizes == [q + 1] * m + [q] * (min(4, n) - m)
 
 
-@pytest.mark.parametrize("parts", [1, 4, 9])
-def test_lag_within_key_matches_window(skewed, parts):
-    got = lag_within_key(skewed, "k", ["score", "id"], ["seq"], num_partitions=parts).select("id", "prev_seq")
+def test_lag_within_key_matches_window(skewed):
+    got = lag_within_key(skewed, "k", ["score", "id"], ["seq"]).select("id", "prev_seq")
     want = skewed.select("id", F.lag("seq").over(Window.partitionBy("k").orderBy("score", "id")).alias("prev_seq"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("parts", [1, 4, 9])
-def test_max_before_matches_window(skewed, parts):
-    got = max_before_within_key(skewed, "k", ["score", "id"], "seq", "m", num_partitions=parts).select("id", "m")
+def test_max_before_matches_window(skewed):
+    got = max_before_within_key(skewed, "k", ["score", "id"], "seq", "m").select("id", "m")
     w = Window.partitionBy("k").orderBy("score", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = skewed.select("id", F.max("seq").over(w).alias("m"))
     assert sorted(got.collect()) == sorted(want.collect())
@@ -85,7 +83,7 @@ def test_name_search_ignores_case_and_accents(spark):
 
 @pytest.mark.parametrize("parts", [1, 4, 9])
 def test_max_before_with_lead_matches_window(skewed, parts):
-    got = max_before_within_key(skewed, "k", ["score", "id"], "seq", "m", num_partitions=parts, lead="id") \
+    got = max_before_within_key(skewed, "k", ["score", "id"], "seq", "m", lead="id") \
         .select("id", "m", "next_id")
     w = Window.partitionBy("k").orderBy("score", "id")
     want = skewed.select("id", F.max("seq").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),

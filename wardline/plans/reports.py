@@ -382,7 +382,7 @@ def condition_severity(t: Tables, as_of: str = AS_OF) -> DataFrame:
     score_num = (F.lit(1500000) * (30 * F.col("e") + 25 * F.col("a") + 25 * F.col("c")).cast("decimal(38,0)")
                  + n * (F.lit(50000) * los10 + cost100))
     scored = scored.withColumn("severity_score", round_ratio(score_num, n * F.lit(1500000), 2).cast("decimal(18,2)"))
-    ranked, _ = global_ranks(scored, [("severity_score", True)], ["medical_condition"])
+    ranked = scored.withColumn("_rank", F.rank().over(Window.orderBy(F.desc("severity_score"))))  # a row per condition
     risk = F.lit("🟢 Manageable")
     for bound, label in reversed(RISK_CLASSES):
         risk = F.when(F.col("severity_score") >= bound, label).otherwise(risk)

@@ -103,3 +103,15 @@ def test_empty_tables_give_empty_results(docs):
     for operation in (repeated_bytes.repeated_byte_counts, repeated_passages.earlier_passage_counts,
                       exact_duplicates.group_copies, near_duplicates.near_duplicate_classes, fuzzy_lines.remove_fuzzy_lines):
         assert operation(none).count() == 0
+
+
+def test_links_survive_a_common_passage(spark):
+    """Many texts share half of their words; only the pairs among them that are really alike are linked."""
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = []
+    for n in range(80):
+        own = [f"own{n // 2}x{i}" for i in range(40)]
+        own[20] = f"edit{n}"
+        rows.append((n, f"{passage} {' '.join(own)}"))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {n: n // 2 * 2 for n in range(80)}

@@ -1,10 +1,12 @@
 """Turn shared buckets into verified links and connected components, without enumerating pairs.
 
 In every bucket all nodes are compared with one leader. Nodes that this connects need no further
-comparison. Only where a bucket still holds several components are nodes of different components
-compared, first with further leaders where buckets are large, then one by one. Distances obey the
-triangle inequality, so two nodes whose distances from their leader differ by more than a link allows
-can't be linked and aren't compared; no link between components is lost.
+comparison. Where a bucket still holds several components, its nodes are dealt to smaller buckets by
+their rarest features: two sets as similar as a link asks for have one of these in common, whereas nodes
+that only share a common passage part ways. There, nodes of different components are compared, first with
+further leaders where buckets are large, then one by one. Distances obey the triangle inequality, so two
+nodes whose distances from their leader differ by more than a link allows can't be linked and aren't
+compared; no link between components is lost.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.storage import materialize
+from wardline.llm.text_batches import written
 
 #: Buckets with more unconnected nodes than this get another leader before nodes are compared one by one.
 LARGE = 32
@@ -33,17 +35,17 @@ def components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first())
 
-    edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                        .filter("u <> v").distinct())
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                    .filter("u <> v").distinct())
     before = state(edges)
     while before[0]:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(smallest(both), "u").filter("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))).distinct()
         small = large.join(smallest(large), "u")
-        edges = materialize(small.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                                         F.col("m").alias("v")).unionAll(small.select("u", F.col("m").alias("v")))
-                            .filter("u <> v").distinct())
+        edges = written(small.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                     F.col("m").alias("v")).unionAll(small.select("u", F.col("m").alias("v")))
+                        .filter("u <> v").distinct())
         after = state(edges)
         if after == before:
             break
@@ -53,44 +55,73 @@ def components(links: DataFrame) -> DataFrame:
         roots.select("node", F.col("node").alias("component")))
 
 
-def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], most_apart: float) -> tuple[DataFrame, DataFrame]:
+def narrowed(members: DataFrame, features: Callable[[DataFrame], DataFrame], similar: float) -> DataFrame:
+    """``members`` in smaller buckets, in which nodes of a bucket with Jaccard similarity ``similar`` still meet.
+
+    If two sets are that similar, then in any common order of features one of the first
+    ``n - ceil(similar * n) + 1`` of each is in both. Taking the rarest first leaves few nodes together.
+    """
+    owned = written(features(members.select("node").distinct()).select("node", F.explode("features").alias("feature")))
+    frequent = owned.groupBy("feature").agg(F.count("*").alias("n")).filter("n > 1")
+    rarest = (owned.join(frequent, "feature", "left")
+              .groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "feature"))).alias("f"))
+              .select("node", F.explode(F.slice("f", F.lit(1), F.size("f") + 1 - F.ceil(F.size("f") * similar - 1e-6).cast("int")))
+                      .alias("f")).filter("f.n > 1").select("node", "f.feature"))
+    dealt = written(members.join(rarest, "node").withColumn("bucket", F.xxhash64("bucket", "feature")).drop("feature"))
+    return dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "bucket", "left_semi")
+
+
+def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], features: Callable[[DataFrame], DataFrame],
+           similar: float) -> tuple[DataFrame, DataFrame]:
     """Verified links (``a`` < ``b``) and the components of their nodes.
 
-    ``members`` has a ``bucket`` and a ``node`` per row; ``verify`` adds to the distinct pairs
-    ``a``, ``b`` their distance ``apart``, a metric that is at most ``most_apart`` for links, and ``similar``.
+    ``members`` has a ``bucket`` and a ``node`` per row. ``features`` adds to distinct nodes the array of their
+    different ``features``. ``verify`` adds to distinct pairs ``a``, ``b`` the Jaccard distance ``apart`` of these
+    and ``similar``, which is true only for pairs at least ``similar`` by that measure.
     """
-    in_bucket = Window.partitionBy("bucket")
-    shared = materialize(members.withColumn("leader", F.min("node").over(in_bucket))
-                         .withColumn("last", F.max("node").over(in_bucket)).filter("leader < last").drop("last"))
-    pairs = shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    tested, links = materialize(pairs), None
-    new = tested
-    for leader in range(1, MOST_LEADERS + 2):
-        compared = materialize(verify(new))
-        if leader == 1:
-            distances = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "apart")
-            shared = materialize(shared.join(distances, ["leader", "node"], "left")
-                                 .select("bucket", "node", F.coalesce("apart", F.lit(0.0)).alias("apart")))
-        found = compared.filter("similar").select("a", "b")
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
-        placed = (shared.join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        open_buckets = placed.groupBy("bucket").agg(
+    def placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+        return shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def still_open(shared: DataFrame, leader: int) -> DataFrame:
+        buckets = shared.groupBy("bucket").agg(
             F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by("node", F.xxhash64("node", F.lit(leader))).alias("leader")).filter("low < high AND size > 2")
-        rest = materialize(placed.join(open_buckets.select("bucket", "size", "leader"), "bucket"))
-        large = rest.filter(F.col("size") > LARGE) if leader < MOST_LEADERS else rest.limit(0)
-        one_by_one = rest.join(large.select("bucket").distinct(), "bucket", "left_anti")
+            F.min_by("node", F.xxhash64("node", F.lit(leader))).alias("leader")).filter("low < high")
+        return written(shared.join(buckets.select("bucket", "size", "leader"), "bucket"))
+
+    in_bucket = Window.partitionBy("bucket")
+    shared = written(members.withColumn("leader", F.min("node").over(in_bucket))
+                     .withColumn("last", F.max("node").over(in_bucket)).filter("leader < last").drop("last"))
+    tested = shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    compared = written(verify(tested))
+    tested, links = compared.select("a", "b"), compared.filter("similar").select("a", "b")
+    groups = components(links)
+    distances = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "apart")
+    shared = (shared.join(distances, ["leader", "node"], "left")
+              .select("bucket", "node", F.coalesce("apart", F.lit(0.0)).alias("apart")))
+    rest = still_open(placed(shared, groups), 0).filter("size > 2")
+    if rest.isEmpty():
+        return links, groups
+    shared = written(narrowed(rest.select("bucket", "node", "apart"), features, similar))
+    for leader in range(1, MOST_LEADERS + 1):
+        rest = still_open(placed(shared, groups), leader)
+        is_large = F.col("size") > LARGE if leader < MOST_LEADERS else F.lit(False)
+        large, small = rest.filter(is_large), rest.filter(~is_large)
         led = large.join(large.filter("node = leader").select("bucket", F.col("component").alias("own")), "bucket")
-        a, b = (one_by_one.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
-                                  F.col("apart").alias(f"apart_{n}")) for n in "ab")
+        a, b = (small.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
+                             F.col("apart").alias(f"apart_{n}")) for n in "ab")
         new = led.filter("component <> own").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         new = new.unionAll(
             a.join(b, "bucket").filter("a < b AND of_a <> of_b")
-            .filter(F.abs(F.col("apart_a") - F.col("apart_b")) <= most_apart + 1e-9).select("a", "b")).distinct()
-        new = materialize(new.join(tested, ["a", "b"], "left_anti"))
-        if new.isEmpty():
+            .filter(F.abs(F.col("apart_a") - F.col("apart_b")) <= 1 - similar + 1e-9).select("a", "b")).distinct()
+        new = written(new.join(tested, ["a", "b"], "left_anti"))
+        if new.isEmpty() and large.isEmpty():
             break
+        compared = written(verify(new))
         tested = tested.unionAll(new)
+        found = compared.filter("similar").select("a", "b")
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            groups = components(links)
+        if large.isEmpty():
+            break
     return links, groups

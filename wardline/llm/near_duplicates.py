@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.linking import linked
 from wardline.llm.shared_segments import NO_ID, compressed, gram_hashes, keep_places, with_places
-from wardline.llm.text_batches import per_text, read_documents
+from wardline.llm.text_batches import measured, per_text, read_documents
 from wardline.operators.storage import materialize
 
 WORDS = 5
@@ -38,17 +38,23 @@ def word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def order_sketches(codes: np.ndarray) -> list[int]:
-    """One hash per band; none for texts of fewer than ``WORDS`` + 1 words, which are similar only if equal."""
-    if len(codes) <= WORDS:
-        return []
+def labelled_runs(codes: np.ndarray) -> np.ndarray:
+    """Hashes of a text's runs of words; repeated runs differ by occurrence."""
     runs = gram_hashes(codes, WORDS)
     order = np.argsort(runs, kind="stable")
     same = np.append(False, runs[order][1:] == runs[order][:-1])
-    if same.any():  # label repeated runs by occurrence
+    if same.any():
         index = np.arange(len(runs))
         occurrence = index - np.maximum.accumulate(np.where(same, 0, index))
         runs[order] += occurrence.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return runs
+
+
+def order_sketches(codes: np.ndarray) -> list[int]:
+    """One hash per band; none for texts of fewer than ``WORDS`` + 1 words, which are similar only if equal."""
+    if len(codes) <= WORDS:
+        return []
+    runs = labelled_runs(codes)
     runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
     runs ^= runs >> np.uint64(29)
     picked = []
@@ -137,6 +143,10 @@ def _prepare_sketches() -> Callable[[bytes], tuple]:
     return sketch
 
 
+def _prepare_runs() -> Callable[[bytes], tuple]:
+    return lambda words: (labelled_runs(np.frombuffer(words, np.uint32).astype(np.uint64)).view(np.int64).tolist(),)
+
+
 def _prepare_words() -> Callable[[bytes], tuple]:
     return lambda text: (word_codes(zstandard.decompress(text)).astype(np.uint32).tobytes(),)
 
@@ -165,7 +175,11 @@ def _classes(docs: DataFrame) -> DataFrame:
         return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(
             _verify, "a long, b long, apart double, similar boolean")
 
-    links, groups = linked(members, verify, 1 - SIMILAR)
+    def features(some: DataFrame) -> DataFrame:
+        return measured(words.join(some.withColumnRenamed("node", "row"), "row", "left_semi").withColumnRenamed("row", "node"),
+                        "node", "words", per_text(_prepare_runs, "features array<long>"))
+
+    links, groups = linked(members, verify, features, SIMILAR)
     degrees = (links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
                .groupBy("node").agg(F.count("*").alias("n_links")))
     texts = (texts.join(groups, "node", "left").join(degrees, "node", "left")

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.text_batches import written
 
 #: Buckets with more unconnected nodes than this get another leader before nodes are compared one by one.
 LARGE = 32
-MOST_LEADERS = 6
+MOST_LEADERS = 3
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -60,13 +60,15 @@ def narrowed(members: DataFrame, features: Callable[[DataFrame], DataFrame], sim
 
     If two sets are that similar, then in any common order of features one of the first
     ``n - ceil(similar * n) + 1`` of each is in both. Taking the rarest first leaves few nodes together.
+    Adds ``n`` and the number of features from the bucket's own on, ``ahead``.
     """
     owned = written(features(members.select("node").distinct()).select("node", F.explode("features").alias("feature")))
     frequent = owned.groupBy("feature").agg(F.count("*").alias("n")).filter("n > 1")
     rarest = (owned.join(frequent, "feature", "left")
               .groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "feature"))).alias("f"))
-              .select("node", F.explode(F.slice("f", F.lit(1), F.size("f") + 1 - F.ceil(F.size("f") * similar - 1e-6).cast("int")))
-                      .alias("f")).filter("f.n > 1").select("node", "f.feature"))
+              .select("node", F.size("f").alias("n"), F.posexplode(
+                  F.slice("f", F.lit(1), F.size("f") + 1 - F.ceil(F.size("f") * similar - 1e-6).cast("int"))).alias("at", "f"))
+              .filter("f.n > 1").select("node", "n", (F.col("n") - F.col("at")).alias("ahead"), "f.feature"))
     dealt = written(members.join(rarest, "node").withColumn("bucket", F.xxhash64("bucket", "feature")).drop("feature"))
     return dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "bucket", "left_semi")
 
@@ -79,6 +81,11 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], feature
     different ``features``. ``verify`` adds to distinct pairs ``a``, ``b`` the Jaccard distance ``apart`` of these
     and ``similar``, which is true only for pairs at least ``similar`` by that measure.
     """
+    def may_link(a: str, b: str) -> Column:
+        """False if the bucket's feature can't be the first that both have, as too few are left from there on."""
+        return (F.least(f"ahead{a}", f"ahead{b}") >= similar / (1 + similar) * (F.col(f"n{a}") + F.col(f"n{b}")) - 1e-6) & (
+            F.abs(F.col(f"apart{a}") - F.col(f"apart{b}")) <= 1 - similar + 1e-9)
+
     def placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
         return shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -106,13 +113,13 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], feature
         rest = still_open(placed(shared, groups), leader)
         is_large = F.col("size") > LARGE if leader < MOST_LEADERS else F.lit(False)
         large, small = rest.filter(is_large), rest.filter(~is_large)
-        led = large.join(large.filter("node = leader").select("bucket", F.col("component").alias("own")), "bucket")
+        led = large.join(large.filter("node = leader").select(
+            "bucket", *[F.col(c).alias(f"{c}_own") for c in ("component", "apart", "n", "ahead")]), "bucket")
         a, b = (small.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
-                             F.col("apart").alias(f"apart_{n}")) for n in "ab")
-        new = led.filter("component <> own").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+                             *[F.col(c).alias(f"{c}_{n}") for c in ("apart", "n", "ahead")]) for n in "ab")
+        new = led.filter("component <> component_own").filter(may_link("", "_own")).select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         new = new.unionAll(
-            a.join(b, "bucket").filter("a < b AND of_a <> of_b")
-            .filter(F.abs(F.col("apart_a") - F.col("apart_b")) <= 1 - similar + 1e-9).select("a", "b")).distinct()
+            a.join(b, "bucket").filter("a < b AND of_a <> of_b").filter(may_link("_a", "_b")).select("a", "b")).distinct()
         new = written(new.join(tested, ["a", "b"], "left_anti"))
         if new.isEmpty() and large.isEmpty():
             break

@@ -147,3 +147,32 @@ def test_purge_keeps_every_other_row(spark, data_dir, tmp_path):
     kept = read_output(spark, f"{out}/admissions")
     assert kept.join(deleted, "admission_id", "left_semi").count() == 0
     assert kept.count() == t.admissions.join(deleted, "admission_id", "left_anti").count()
+
+
+def test_jobs_sharing_a_folder_build_on_each_other(spark, data_dir, tmp_path):
+    from wardline.operators.mutations import purge_admissions
+    from wardline.plans.operations import latest_audit_entries
+    from wardline.plans.writes import admit_stays, apply_status_feed, feed_status
+
+    t, out = Tables(spark, os.path.join(data_dir, "odd")), str(tmp_path / "shared")
+
+    def state():
+        now = t.continued(out)
+        return now, now.admissions.count(), now.audit_log.count(), now.audit_log.agg(F.max("log_id")).first()[0]
+
+    def run_all():
+        admitted = admit_stays(t, out=out, run_at="2030-01-01 00:00:00").filter("status = 'accepted'").select("admission_id")
+        apply_status_feed(t, out=out)
+        return admitted, purge_admissions(t, out=out).filter("outcome = 'deleted'").select("admission_id")
+
+    admitted, deleted = run_all()
+    now, *first = state()
+    assert admitted.count() > 0 and deleted.count() > 0
+    assert now.admissions.join(admitted, "admission_id", "left_semi").count() == admitted.count()
+    assert now.admissions.join(deleted, "admission_id", "left_semi").count() == 0
+    assert now.admissions.join(feed_status(t), "admission_id").filter("NOT status <=> feed_status").count() == 0
+    appended = now.audit_log.filter(F.col("log_id") > t.audit_log.agg(F.max("log_id")).first()[0])
+    assert appended.count() == appended.select("log_id").distinct().count() > admitted.count()
+    assert {r.changed_at.year for r in latest_audit_entries(now).collect()} == {2030}
+    run_all()
+    assert state()[1:] == tuple(first)

@@ -72,8 +72,10 @@ def restricted_parents(t: Tables) -> DataFrame:
     return out
 
 
-def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = None) -> DataFrame:
+def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = None,
+                     run: str = "purge_admissions") -> DataFrame:
     """Delete stays admitted before ``cutoff`` unless treatments or bills still reference them."""
+    t = t.continued(out, run) if out else t
     candidates = t.stays_where(F.col("admission_date") < F.lit(cutoff).cast("date")).select("admission_id")
     treated = t.treats.join(candidates, "admission_id", "left_semi").groupBy("admission_id").agg(
         F.count(F.lit(1)).alias("_t"))
@@ -87,17 +89,19 @@ def purge_admissions(t: Tables, cutoff: str = "2019-04-01", out: str | None = No
         deleted = result.filter(F.col("outcome") == "deleted").select("admission_id")
         # the table as it was, without the deleted stays
         write_once(t["admissions"].join(deleted, "admission_id", "left_anti").select(*SCHEMAS["admissions"].fieldNames()),
-                   f"{out}/admissions")
+                   f"{out}/admissions", run=run)
     return result
 
 
-def retire_insurers(t: Tables, provider_ids: tuple[int, ...] = (3, 8), out: str | None = None) -> DataFrame:
+def retire_insurers(t: Tables, provider_ids: tuple[int, ...] = (3, 8), out: str | None = None,
+                    run: str = "retire_insurers") -> DataFrame:
     """Delete insurers and clear their id from the bills that referenced them (ON DELETE SET NULL)."""
+    t = t.continued(out, run) if out else t
     ids = list(provider_ids)
     bills, _ = update_rows(t.billing, F.col("provider_id").isin(ids), {"provider_id": F.lit(None).cast("long")})
     if out:
-        write_once(delete_rows(t.insurance_providers, F.col("provider_id").isin(ids)), f"{out}/insurance_providers")
-        write_once(bills, f"{out}/billing")
+        write_once(delete_rows(t.insurance_providers, F.col("provider_id").isin(ids)), f"{out}/insurance_providers", run=run)
+        write_once(bills, f"{out}/billing", run=run)
     return bills
 
 
@@ -108,12 +112,14 @@ class RekeyConflict(Exception):
 HOSPITAL_CHILDREN = ["departments", "doctors", "admissions"]
 
 
-def rekey_hospitals(t: Tables, mapping: dict[int, int] | None = None, out: str | None = None) -> DataFrame:
+def rekey_hospitals(t: Tables, mapping: dict[int, int] | None = None, out: str | None = None,
+                    run: str = "rekey_hospitals") -> DataFrame:
     """Change hospital ids and carry the change into every referencing table (ON UPDATE CASCADE).
 
     The mapping is a handful of ids, so it travels as a literal map. Fails before
     writing anything if a new id already exists.
     """
+    t = t.continued(out, run) if out else t
     mapping = mapping if mapping is not None else {7: 1007, 12: 1012}
     clash = t.hospitals.filter(F.col("hospital_id").isin(list(mapping.values()))).limit(1).count()
     if clash:
@@ -131,7 +137,7 @@ def rekey_hospitals(t: Tables, mapping: dict[int, int] | None = None, out: str |
             F.col("hospital_id").alias("old_hospital_id"), new_id.alias("new_hospital_id")))
         if out:
             # the new snapshot is the table as it was, with only the hospital ids changed
-            write_once(df.withColumn("hospital_id", new_id), f"{out}/{name}")
+            write_once(df.withColumn("hospital_id", new_id), f"{out}/{name}", run=run)
     result = changes[0]
     for c in changes[1:]:
         result = result.unionByName(c)

@@ -60,7 +60,7 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     from pyspark.sql import functions as F
 
     try:
-        files = spark.read.format("binaryFile").load(pattern).select("path")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern).select("path")
         folders = [r[0] for r in files.select(
             F.regexp_extract("path", r"^(.*/attempt-[^/]+)/", 1).alias("f")).distinct().collect()]
     except AnalysisException:
@@ -68,24 +68,37 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(f for f in folders if f and path_exists(spark, f"{f}/_SUCCESS"))
 
 
-def new_attempt(path: str) -> str:
-    """A new, never-used folder for one attempt at writing the table at ``path`` (time-sortable)."""
+def new_attempt(path: str, run: str = "") -> str:
+    """A new, never-used folder for one attempt of ``run`` at writing the table at ``path`` (time-sortable)."""
     import time
 
-    return f"{path.rstrip('/')}/attempt-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    name = f"{run}-" if run else ""
+    return f"{path.rstrip('/')}/attempt-{int(time.time() * 1000):013d}-{name}{uuid.uuid4().hex[:8]}"
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the table at ``path`` unless a completed attempt is already there.
+def completed_runs(spark: SparkSession, pattern: str) -> list[tuple[str, str, str, str]]:
+    """Start, table, run and folder of the first completed attempt of every run at every table, oldest first."""
+    first: dict[tuple[str, str], tuple[str, str, str, str]] = {}
+    for folder in committed_attempts(spark, pattern):
+        path, attempt = folder.rsplit("/", 1)
+        _, start, *run = attempt.split("-")
+        key = (path.rsplit("/", 1)[1], "-".join(run[:-1]))
+        first[key] = min(first.get(key, (start, *key, folder)), (start, *key, folder))
+    return sorted(first.values())
 
-    Every attempt writes into a new folder of its own and nothing is ever overwritten or
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, run: str = "") -> str:
+    """Write ``df`` as the table at ``path`` unless ``run`` has already completed it.
+
+    ``run`` names the job and batch that writes, so jobs that share a folder never take each
+    other's tables for their own. Every attempt writes into a new folder of its own and nothing is ever overwritten or
     removed: an attempt stopped half-way stays where it is and readers ignore it. Returns
     the folder holding the table.
     """
-    done = committed_attempts(df.sparkSession, f"{path.rstrip('/')}/attempt-*")
+    done = [folder for _, _, by, folder in completed_runs(df.sparkSession, f"{path.rstrip('/')}/attempt-*") if by == run]
     if done:
         return done[0]
-    target = new_attempt(path)
+    target = new_attempt(path, run)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -94,11 +107,11 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The table written at ``path`` by ``write_once`` (its earliest completed attempt)."""
-    done = committed_attempts(spark, f"{path.rstrip('/')}/attempt-*")
+    """The table written at ``path`` by the latest run of ``write_once`` (the run's first completed attempt)."""
+    done = completed_runs(spark, f"{path.rstrip('/')}/attempt-*")
     if not done:
         raise FileNotFoundError(f"no completed write at {path}")
-    return spark.read.parquet(done[0])
+    return spark.read.parquet(done[-1][-1])
 
 
 def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

@@ -6,6 +6,9 @@ Each job returns its per-row decisions or changes as a DataFrame and, when
 given an output folder, writes there: new snapshots of the tables it changes
 (never over a path being read), and, for the append-only audit log, only the
 appended rows (``{out}/audit_log_appends``), so an append never copies the log.
+Jobs that share an output folder build on each other: each reads the tables as the
+runs before it left them (``Tables.continued``). ``run`` names a run; give every further
+batch of a job a name of its own, as a run that has completed isn't written again.
 Decisions are made set-at-a-time: rules that depend on earlier
 rows ("an earlier accepted submission for the same stay") are resolved with
 one aggregate per key instead of a row-by-row loop.
@@ -112,8 +115,9 @@ def decide_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) ->
                      F.when(~accepted, reason).alias("reason"))
 
 
-def post_bill_submissions(t: Tables, out: str | None = None) -> DataFrame:
+def post_bill_submissions(t: Tables, out: str | None = None, run: str = "post_bill_submissions") -> DataFrame:
     """Insert incoming bills: defaults, new ids, constraint checks and the treatment-cost guard."""
+    t = t.continued(out, run) if out else t
     decided = decide_bills(t, t.bill_submissions, t.billing.select("admission_id"))
     base = max_id(t.billing, "bill_id")
     accepted = number_after(decided.filter(F.col("status") == "accepted"), base,
@@ -122,9 +126,9 @@ def post_bill_submissions(t: Tables, out: str | None = None) -> DataFrame:
     result = accepted.unionByName(rejected)
     if out:
         new_bills = apply_defaults(accepted, "billing", BILLING_DEFAULTS)
-        write_once(t.billing.unionByName(new_bills), f"{out}/billing")
+        write_once(t.billing.unionByName(new_bills), f"{out}/billing", run=run)
         write_once(rejected.withColumn("message", F.when(F.col("reason") == "guard", GUARD_MESSAGE)),
-                   f"{out}/bill_quarantine")
+                   f"{out}/bill_quarantine", run=run)
     return result.select("submission_id", "admission_id", "bill_id", "status", "reason")
 
 
@@ -166,8 +170,9 @@ def stay_rows(accepted: DataFrame, run_at) -> DataFrame:
 
 
 def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
-                run_user: str = "audit_job") -> DataFrame:
+                run_user: str = "audit_job", run: str = "admit_stays") -> DataFrame:
     """Insert requested stays with defaults, new ids, checks and an INSERT audit row each."""
+    t = t.continued(out, run) if out else t
     decided = decide_stays(t, t.admission_requests)
     base = max_id(t["admissions"], "admission_id")
     accepted = number_after(decided.filter(F.col("status") == "accepted"), base,
@@ -177,23 +182,24 @@ def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
     if out:
         stamp = timestamp_literal(run_at or now_utc())
         new_stays = stay_rows(accepted, stamp)
-        write_once(t["admissions"].unionByName(new_stays), f"{out}/admissions")
+        write_once(t["admissions"].unionByName(new_stays), f"{out}/admissions", run=run)
         log_base = max_id(t.audit_log, "log_id")
         audit = audit_rows(new_stays.withColumn("log_id", F.lit(log_base) + F.col("admission_id") - F.lit(base)),
                            "INSERT", insert_note(), F.lit(run_user), stamp)
-        write_once(audit, f"{out}/audit_log_appends")
-        write_once(rejected, f"{out}/admission_quarantine")
+        write_once(audit, f"{out}/audit_log_appends", run=run)
+        write_once(rejected, f"{out}/admission_quarantine", run=run)
     return result.select("request_id", "admission_id", "status", "reason")
 
 
 def audit_admission_insert(t: Tables, run_user: str = "audit_job", run_at: str = f"{AS_OF} 00:00:00",
-                           out: str | None = None) -> DataFrame:
+                           out: str | None = None, run: str = "audit_admission_insert") -> DataFrame:
     """One INSERT audit row per distinct stay, ids above the audit log's and rising with admission id."""
+    t = t.continued(out, run) if out else t
     base = max_id(t.audit_log, "log_id")
     numbered = ids_above(t.stays, base, "admission_id", "log_id")
     rows = audit_rows(numbered, "INSERT", insert_note(), F.lit(run_user), timestamp_literal(run_at))
     if out:
-        write_once(rows, f"{out}/audit_log_appends")
+        write_once(rows, f"{out}/audit_log_appends", run=run)
     return rows
 
 
@@ -217,25 +223,30 @@ def status_changes(t: Tables) -> DataFrame:
             .filter(F.col("status").isNotNull() & (F.col("status") != F.col("feed_status"))))
 
 
-def audit_status_change(t: Tables, out: str | None = None) -> DataFrame:
-    """One UPDATE audit row per stay whose status the feed changes."""
+def status_audit_rows(t: Tables) -> DataFrame:
     base = max_id(t.audit_log, "log_id")
     changed = status_changes(t).withColumnsRenamed({"status": "old_status", "feed_status": "new_status"})
     numbered = ids_above(changed, base, "admission_id", "log_id")
-    rows = audit_rows(numbered, "UPDATE", status_note(), F.col("feed_changed_by"), F.col("feed_changed_at"))
+    return audit_rows(numbered, "UPDATE", status_note(), F.col("feed_changed_by"), F.col("feed_changed_at"))
+
+
+def audit_status_change(t: Tables, out: str | None = None, run: str = "audit_status_change") -> DataFrame:
+    """One UPDATE audit row per stay whose status the feed changes."""
+    rows = status_audit_rows(t.continued(out, run) if out else t)
     if out:
-        write_once(rows, f"{out}/audit_log_appends")
+        write_once(rows, f"{out}/audit_log_appends", run=run)
     return rows
 
 
-def apply_status_feed(t: Tables, out: str | None = None) -> DataFrame:
+def apply_status_feed(t: Tables, out: str | None = None, run: str = "apply_status_feed") -> DataFrame:
     """New admissions snapshot with each stay's feed status applied, plus its audit trail."""
+    t = t.continued(out, run) if out else t
     stays = t["admissions"].distinct()
     updated = stays.join(feed_status(t).select("admission_id", "feed_status"), "admission_id", "left") \
         .withColumn("status", F.coalesce("feed_status", "status")).select(*SCHEMAS["admissions"].fieldNames())
     if out:
-        write_once(updated, f"{out}/admissions")
-        audit_status_change(t, out=out)
+        write_once(updated, f"{out}/admissions", run=run)
+        write_once(status_audit_rows(t), f"{out}/audit_log_appends", run=run)
     return updated
 
 
@@ -252,7 +263,7 @@ def write_clustered(df: DataFrame, path: str, sort_by: list[str], partition_by:
     statistics then skip files and row groups for filters on the sort keys)."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
-    write_once(laid_out, path, partition_by)
+    write_once(laid_out, path, partition_by, run="write_clustered")
 
 
 def write_clustered_tables(t: Tables, out: str) -> DataFrame:

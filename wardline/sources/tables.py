@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.storage import completed_runs
 from wardline.sources.schema import SCHEMAS
 
 # Dimension tables are broadcast only while their row count stays below this bound;
@@ -79,6 +80,28 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def continued(self, out: str, run: str = "") -> Tables:
+        """The tables as the runs that wrote under ``out`` left them.
+
+        Each table is its latest snapshot, and the audit log also has all rows appended to it. A ``run``
+        that has begun sees what it saw at first, so repeating it changes nothing; finish a stopped
+        run before beginning the next.
+        """
+        runs = completed_runs(self.spark, f"{out.rstrip('/')}/*/attempt-*")
+        begun = min((start for start, _, by, _ in runs if run and by == run), default=None)
+        frames, appends = dict(self._frames), []
+        for start, name, _, folder in runs:
+            if begun is not None and start >= begun:
+                break
+            if name == "audit_log_appends":
+                appends.append(folder)
+            elif name in SCHEMAS:
+                frames[name] = self.spark.read.parquet(folder).select(*SCHEMAS[name].fieldNames())
+        if appends:
+            log = frames.get("audit_log", self["audit_log"])
+            frames["audit_log"] = log.unionByName(self.spark.read.parquet(*appends).select(*SCHEMAS["audit_log"].fieldNames()))
+        return Tables(self.spark, self.root, frames)
+
     def rows(self, name: str) -> int:
         """Row count of a table (parquet footers only, no data scan)."""
         if name not in self._counts:

@@ -33,7 +33,6 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
              "key": 1}
 #: Score of name and literal together from which a literal is a secret.
 ENOUGH = 4
-_NAME_HINTS = ("passw", "pwd", "passphrase", "secret", "credential", "token", "key")
 
 _PAIR = re.compile(r"""
     (?<![\w$.-]) (?P<quote>["']?) (?P<name>[A-Za-z_$][\w$.-]{0,127}) (?P=quote)
@@ -85,7 +84,7 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    if any(h in lowered for h in _NAME_HINTS):
+    if any(part in lowered for part in SENSITIVE):
         known = sorted(spans)
         spans += [(a, b, "literal") for a, b in literal_spans(text) if not any(s <= a and b <= e for s, e, _ in known)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

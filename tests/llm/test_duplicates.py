@@ -6,7 +6,10 @@ import hashlib
 import re
 from collections import Counter
 
-from wardline.llm import exact_duplicates, fuzzy_lines, near_duplicates, repeated_bytes, repeated_passages
+from wardline.llm import (exact_duplicates, fuzzy_lines, near_duplicates, repeated_bytes, repeated_passages,
+                          shared_segments)
+
+from .conftest import prose
 
 LAST = (1 << 63) - 1
 
@@ -44,6 +47,26 @@ def test_earlier_passages_match_brute_force(docs, rows):
     assert Counter(map(tuple, repeated_passages.earlier_passage_counts(docs).collect())) == want
 
 
+def test_a_passage_in_many_surroundings_never_meets_in_one_group(spark, monkeypatch):
+    most = 5
+
+    def bounded(index):
+        def run(group):
+            assert group["key"].value_counts().max() <= most
+            return index(group)
+        return run
+
+    monkeypatch.setattr(shared_segments, "CROWD", most)
+    monkeypatch.setattr(repeated_bytes, "repeated_in_segments", bounded(repeated_bytes.repeated_in_segments))
+    monkeypatch.setattr(repeated_passages, "passages_in_segments", bounded(repeated_passages.passages_in_segments))
+    passage = prose(2, 70)
+    rows = [(i, f"{prose(100 + i, 40)} {prose(i % 7, 9)} {passage} {prose(50 + i % 9, 6)} {prose(200 + i, 40)}")
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    test_repeated_bytes_match_brute_force(docs, rows)
+    test_earlier_passages_match_brute_force(docs, rows)
+
+
 def test_copies_match_brute_force(docs, rows):
     groups: dict[str, list] = {}
     for k, t in rows:

@@ -146,9 +146,8 @@ def repeated_in_segments(group: pd.DataFrame) -> pd.DataFrame:
     flags[at[twice]] = True
     starts, stops = runs(flags)
     text = np.searchsorted(begins, starts, "right") - 1
-    offset = group["base"].to_numpy()[text] - begins[text]
     return pd.DataFrame({"key": group["key"].to_numpy()[text], "print": group["print"].to_numpy()[text],
-                         "start": starts + offset, "stop": stops + offset + WINDOW - 1, "first": 0})
+                         "start": starts - begins[text], "stop": stops - begins[text] + WINDOW - 1, "first": 0})
 
 
 def _rest(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple:

@@ -134,7 +134,7 @@ def passages_in_segments(group: pd.DataFrame) -> pd.DataFrame:
     begin = np.flatnonzero(breaks)
     end = np.append(begin[1:], len(windows)) - 1 if len(begin) else begin
     at = text[begin]
-    offset = group["base"].to_numpy()[at] - (index.ends - np.diff(index.ends, prepend=0))[at]
+    offset = (np.diff(index.ends, prepend=0) - index.ends)[at]
     return pd.DataFrame({"key": group["key"].to_numpy()[at], "print": group["print"].to_numpy()[at],
                          "start": windows[begin] + offset, "stop": windows[end] + offset + WINDOW, "first": first[begin]})
 

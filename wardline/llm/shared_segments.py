@@ -4,6 +4,10 @@ Every window of a text has an anchor, its k-gram with the smallest hash. Neighbo
 same anchor form a segment, which is keyed by that k-gram. Equal windows have equal anchors, so all
 occurrences of a window lie in segments of one key. Only keys that occur twice are followed up, and
 equal segments of a key count as one text with a number of copies.
+
+A passage that many texts have in different surroundings gives its keys many different segments. These
+are cut once more by a second anchor, and equal parts merge. Where too many different parts still share
+both anchors, their windows are counted by hash, so no task has to hold all of a passage's surroundings.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _POSITIONS = np.uint64((1 << 31) - 1)
 #: Id that stands for a null document id; it counts as the largest.
 NO_ID = (1 << 63) - 1
-#: Different segments of one key that are compared together; those of more frequent keys get a second anchor.
+#: Different segments with the same anchors that are compared together, at most.
 CROWD = 2_000
 #: Symbols that one task indexes together, about.
 SHARD = 400_000
@@ -117,10 +121,14 @@ def _cut(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The symbols of the wanted segments; those of crowded keys are cut again by a second anchor."""
-    names = ["key", "print", "base", "anchor", "copies", "first", "route", "symbols"]
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.binary() if n == "symbols" else pa.int64())
+         for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
+
 
+def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The symbols of the wanted segments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -128,19 +136,51 @@ def _fetch(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 symbols = cutter.symbols(zstandard.decompress(text.as_py()))
                 for w in wanted.as_py():
                     part = symbols[w["start"]:w["start"] + w["length"]]
-                    same = (w["key"], w["print"])
-                    if w["rivals"] <= CROWD:
-                        out.append((*same, 0, w["anchor"], w["copies"], w["first"], w["key"], part.tobytes()))
-                        continue
-                    crowded = int(np.int64(w["key"]).astype(np.uint64))
-                    again = segments(cutter.codes(part), cutter.window, cutter.gram, crowded)
-                    for start, length, anchor, key in zip(*again, strict=True):
-                        out.append((*same, int(start), int(anchor), w["copies"], w["first"],
-                                    int(key.astype(np.int64)) ^ w["key"], part[start:start + length].tobytes()))
+                    out.append((w["key"], w["print"], w["anchor"], w["copies"], w["first"], part.tobytes()))
+            if out:
+                yield _batch(out, ["key", "print", "anchor", "copies", "first", "symbols"])
+    return run
+
+
+def _cut_again(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Parts of segments by a second anchor; ``whole_key``, ``whole_print`` and ``base`` tell where they lie."""
+    names = ["whole_key", "whole_print", "base", "key", "print", "anchor", "copies", "first", "symbols"]
+    kind = cutter.symbols(b"").dtype
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for w in batch.to_pylist():
+                symbols = np.frombuffer(w["symbols"], kind)
+                codes = cutter.codes(symbols)
+                starts, lengths, anchors, keys = segments(codes, cutter.window, cutter.gram, w["key"] % (1 << 64))
+                prints = fingerprints(codes, starts, lengths).view(np.int64)
+                for start, length, anchor, key, mark in zip(
+                        *(x.tolist() for x in (starts, lengths, anchors, keys.view(np.int64), prints)), strict=True):
+                    out.append((w["key"], w["print"], start, key ^ w["key"], mark, anchor, w["copies"], w["first"],
+                                symbols[start:start + length].tobytes()))
             if out:
+                yield _batch(out, names)
+    return run
+
+
+def _hash_windows(cutter: Cutter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A hash of every window of the segments."""
+    kind = cutter.symbols(b"").dtype
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for symbols in batch["symbols"]:
+                codes = cutter.codes(np.frombuffer(symbols.as_py(), kind))
+                starts = np.arange(len(codes) - cutter.window + 1)
+                found.append((starts, fingerprints(codes, starts, np.full(len(starts), cutter.window))))
+            if found:
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                starts, hashes = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if n == "symbols" else pa.int64())
-                     for n, c in zip(names, zip(*out, strict=True), strict=True)], names)
+                    [*(batch[c].take(rows) for c in ("key", "print", "copies", "first")), starts, hashes.view(np.int64)],
+                    ["key", "print", "copies", "first", "start", "window"])
     return run
 
 
@@ -171,12 +211,49 @@ def compressed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", packed(F.col("text"))["text"])
 
 
+def _compared(parts: DataFrame, length: int, index: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """``index`` applied to segments of ``length`` symbols in total, those of one key together."""
+    return (parts.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(length // SHARD + 1))).groupBy("shard")
+            .applyInPandas(index, "key long, print long, start long, stop long, first long"))
+
+
+def _counted(parts: DataFrame, cutter: Cutter) -> DataFrame:
+    """The spans that ``index`` would find in ``parts``, from the number of equal window hashes."""
+    windows = parts.select("key", "print", "copies", "first", "symbols").mapInArrow(
+        _hash_windows(cutter), "key long, print long, copies long, first long, start long, window long")
+    repeated = written(windows.groupBy("key", "window").agg(F.sum("copies").alias("n"), F.min("first").alias("first"))
+                       .filter("n > 1").drop("n"))
+    found = windows.drop("copies", "first").join(repeated, ["key", "window"])
+    in_order = Window.partitionBy("key", "print", "first").orderBy("start")
+    return (found.withColumn("run", F.col("start") - F.row_number().over(in_order))
+            .groupBy("key", "print", "first", "run").agg(F.min("start").alias("start"), F.max("start").alias("last"))
+            .select("key", "print", "start", (F.col("last") + cutter.window).alias("stop"), "first"))
+
+
+def _crowded_spans(crowded: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Spans within the segments of keys that have more than ``CROWD`` different ones."""
+    cut = written(crowded.select("key", "print", "copies", "first", "symbols").mapInArrow(
+        _cut_again(cutter), "whole_key long, whole_print long, base long, key long, print long, anchor long, "
+                            "copies long, first long, symbols binary"))
+    parts = written(cut.groupBy("key", "print").agg(
+        F.min("anchor").alias("anchor"), F.sum("copies").alias("copies"), F.min("first").alias("first"),
+        F.first("symbols").alias("symbols")))
+    busy = F.broadcast(parts.groupBy("key").count().filter(F.col("count") > CROWD).select("key"))
+    width = cutter.symbols(b"").itemsize
+    length = parts.agg(F.sum(F.length("symbols"))).first()[0] // width
+    spans = (_compared(parts.join(busy, "key", "left_anti"), length, index)
+             .unionByName(_counted(parts.join(busy, "key", "left_semi"), cutter)))
+    return cut.select("whole_key", "whole_print", "base", "key", "print").join(spans, ["key", "print"]).select(
+        F.col("whole_key").alias("key"), F.col("whole_print").alias("print"),
+        (F.col("base") + F.col("start")).alias("start"), (F.col("base") + F.col("stop")).alias("stop"), "first")
+
+
 def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
     """Spans of symbols covered by windows that occur twice, for ``docs`` as ``with_places`` gives them.
 
     Returns ``doc``, ``mark``, ``start``, ``stop`` and ``first``, the smallest document with the windows.
-    ``index`` gets segments that may share windows (``key``, ``print``, ``base``, ``anchor``, ``copies``,
-    ``first``, ``symbols``) and returns such spans within each segment (``key``, ``print``, ``start``, ``stop``, ``first``).
+    ``index`` gets segments that may share windows (``key``, ``print``, ``anchor``, ``copies``, ``first``,
+    ``symbols``) and returns such spans within each segment (``key``, ``print``, ``start``, ``stop``, ``first``).
     """
     found = docs.select("doc", "mark", "text").mapInArrow(
         _cut(cutter), "doc long, mark long, span long, key long, print long")
@@ -191,15 +268,18 @@ def shared_spans(docs: DataFrame, cutter: Cutter, index: Callable[[pd.DataFrame]
     # Copies of one single segment share all of their windows.
     alone = distinct.filter("rivals = 1").select(
         "key", "print", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop"), F.col("doc").alias("first"))
-    contested = distinct.filter("rivals > 1")
-    shards = (contested.agg(F.sum("length")).first()[0] or 0) // SHARD + 1
-    wanted = contested.groupBy("doc", "mark").agg(
-        F.collect_list(F.struct("start", "length", "anchor", "key", "print", "copies", F.col("doc").alias("first"), "rivals")).alias("wanted"))
-    parts = compressed(docs).join(wanted, ["doc", "mark"]).select("text", "wanted").mapInArrow(
-        _fetch(cutter), "key long, print long, base long, anchor long, copies long, first long, route long, symbols binary")
-    compared = (parts.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).groupBy("shard")
-                .applyInPandas(index, "key long, print long, start long, stop long, first long"))
-    spans = alone.unionAll(compared).withColumnsRenamed({"start": "from", "stop": "to"})
+
+    def fetched(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("doc", "mark").agg(F.collect_list(F.struct(
+            "start", "length", "anchor", "key", "print", "copies", F.col("doc").alias("first"))).alias("wanted"))
+        return compressed(docs).join(wanted, ["doc", "mark"]).select("text", "wanted").mapInArrow(
+            _fetch(cutter), "key long, print long, anchor long, copies long, first long, symbols binary")
+
+    few, many = distinct.filter(f"rivals BETWEEN 2 AND {CROWD}"), distinct.filter(f"rivals > {CROWD}")
+    spans = alone.unionAll(_compared(fetched(few), few.agg(F.sum("length")).first()[0] or 0, index))
+    if not many.isEmpty():
+        spans = spans.unionAll(_crowded_spans(fetched(many), cutter, index))
+    spans = spans.withColumnsRenamed({"start": "from", "stop": "to"})
     return places.join(spans, ["key", "print"]).select(
         "doc", "mark", (F.shiftright("span", 32) + F.col("from")).alias("start"),
         (F.shiftright("span", 32) + F.col("to")).alias("stop"), "first")

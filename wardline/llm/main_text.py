@@ -26,14 +26,14 @@ STOP_WORDS = frozenset("""
     al como con de del el en es esta la las lo los más no o para pero por que se su un una y
 """.split())
 
-SKIPPED_TAGS = frozenset("aside button dialog footer form iframe menu nav noscript object script select style "
+SKIPPED_TAGS = frozenset("aside button dialog footer iframe menu nav noscript object script select style "
                          "svg template textarea title".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose end may be left out; they don't nest.
 LOOSE_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 BLOCK_TAGS = LOOSE_TAGS | SKIPPED_TAGS | ARTICLE_TAGS | frozenset(
-    "address blockquote body caption center dl div details fieldset figcaption figure h1 h2 h3 h4 h5 h6 head header "
+    "address blockquote body caption center dl div details fieldset figcaption figure form h1 h2 h3 h4 h5 h6 head header "
     "hgroup hr html ol pre search section summary table ul".split())
 
 #: Words in class, id or role that mark parts outside the article.
@@ -41,6 +41,8 @@ _OUTSIDE = re.compile(r"""(?:^|[\s_-])(?:
     ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|menu|modal|
     nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|signup|
     social|sponsored|subscribe|widget)(?:$|[\s_-])""", re.VERBOSE | re.IGNORECASE)
+#: What a layout has or lacks, as in "has-sidebar"; says nothing about the part itself.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 
 MOST_LINKED = 0.5
 SHORT, LONG = 70, 200
@@ -53,6 +55,14 @@ class Block:
     linked: float
     outside: bool
     in_article: bool
+    wrappers: tuple[int, ...]
+
+
+@dataclass
+class Wrapper:
+    """A form or an element named like a part outside the article, which may still wrap the whole page."""
+
+    holds_article: bool
 
 
 class BlockReader(HTMLParser):
@@ -61,41 +71,51 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, outside, in article
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, outside, in article, wrappers
+        self.wrappers: list[Wrapper] = []
         self.parts: list[str] = []
         self.links = self.linked = 0
 
+    def around(self) -> tuple[bool, bool, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, False, ())
+
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, outside, in_article = self.open[-1] if self.open else ("", False, False)
-                self.blocks.append(Block(text, self.linked / len(text), outside, in_article))
+                self.blocks.append(Block(text, self.linked / len(text), *self.around()))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, outside, in_article = self.open[-1] if self.open else ("", False, False)
+        outside, in_article, wrappers = self.around()
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        named_outside = bool(named and _OUTSIDE.search(_LAYOUT.sub("", named)))
         hidden = any(k == "hidden" for k, _ in attrs)
-        starts_outside = (tag in SKIPPED_TAGS or tag == "header" and not in_article or hidden
-                          or bool(named and tag not in ("html", "body", *ARTICLE_TAGS) and _OUTSIDE.search(named)))
-        if tag in BLOCK_TAGS or starts_outside:
+        starts_outside = tag in SKIPPED_TAGS or tag == "header" and not in_article or hidden
+        may_wrap = not starts_outside and (tag == "form" or named_outside and tag not in ("html", "body", *ARTICLE_TAGS))
+        if tag in ("h1", "main") or tag == "article" and not named_outside:
+            for w in wrappers:
+                self.wrappers[w].holds_article = True
+        if tag in BLOCK_TAGS or starts_outside or may_wrap:
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
         if tag in LOOSE_TAGS and self.open and self.open[-1][0] == tag:  # the one before ends here
             self.open.pop()
-            _, outside, in_article = self.open[-1] if self.open else ("", False, False)
+            outside, in_article, wrappers = self.around()
         if tag == "a":
             self.links += 1
-        if tag not in VOID_TAGS and (tag in BLOCK_TAGS or starts_outside):
-            self.open.append((tag, outside or starts_outside, in_article or tag in ARTICLE_TAGS))
+        if tag not in VOID_TAGS and (tag in BLOCK_TAGS or starts_outside or may_wrap):
+            if may_wrap:
+                wrappers = (*wrappers, len(self.wrappers))
+                self.wrappers.append(Wrapper(holds_article=tag == "form"))
+            self.open.append((tag, outside or starts_outside, in_article or tag in ARTICLE_TAGS, wrappers))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag in BLOCK_TAGS or at is not None and self.open[at][1]:
+        if tag in BLOCK_TAGS or at is not None and (self.open[at][1] or self.open[at][3]):
             self.end_block()
             if tag not in LOOSE_TAGS:
                 self.links = 0
@@ -107,6 +127,21 @@ class BlockReader(HTMLParser):
         if self.links:
             self.linked += len(data.strip())
 
+    def inside(self) -> list[Block]:
+        """The blocks outside menus, notices and the like.
+
+        A form, or an element that holds an article or the page's heading, is no such part if most of
+        the page's text is in it.
+        """
+        blocks = [b for b in self.blocks if not b.outside]
+        sizes = [0] * len(self.wrappers)
+        for b in blocks:
+            for w in b.wrappers:
+                sizes[w] += len(b.text)
+        half = sum(len(b.text) for b in blocks) / 2
+        whole_page = [w.holds_article and n > half for w, n in zip(self.wrappers, sizes, strict=True)]
+        return [b for b in blocks if all(whole_page[w] for w in b.wrappers)]
+
 
 def first_pass(block: Block) -> bool | None:
     """Whether the block belongs to the main text; None if it can't tell alone."""
@@ -127,7 +162,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    inside = [b for b in reader.blocks if not b.outside]
+    inside = reader.inside()
     blocks = [b for b in inside if b.in_article] or inside  # where the page itself names its article
     first = [first_pass(b) for b in blocks]
     before, after, last = [], [], None

@@ -29,6 +29,7 @@ STOP_WORDS = frozenset("""
 SKIPPED_TAGS = frozenset("aside button dialog footer iframe menu nav noscript object script select style "
                          "svg template textarea title".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose end may be left out; they don't nest.
 LOOSE_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
@@ -56,6 +57,7 @@ class Block:
     outside: bool
     in_article: bool
     wrappers: tuple[int, ...]
+    heading: bool = False
 
 
 @dataclass
@@ -83,7 +85,8 @@ class BlockReader(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, self.linked / len(text), *self.around()))
+                self.blocks.append(Block(text, self.linked / len(text), *self.around(),
+                                         heading=bool(self.open) and self.open[-1][0] in HEADINGS))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,8 +148,8 @@ class BlockReader(HTMLParser):
 
 def first_pass(block: Block) -> bool | None:
     """Whether the block belongs to the main text; None if it can't tell alone."""
-    if block.linked > MOST_LINKED and not (block.in_article and len(block.text) >= LONG):
-        return None if block.in_article else False
+    if block.linked > MOST_LINKED:
+        return None if block.in_article and block.heading else False
     words = block.text.lower().split()
     density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if len(block.text) < SHORT:
@@ -176,7 +179,8 @@ def main_text(html: str) -> str:
     kept = []
     for block, verdict, a, b in zip(blocks, first, before, reversed(after), strict=True):
         if verdict is None:
-            verdict = {a, b} - {None} != {False}
+            # An article's own short blocks only go with what is left out on both sides of them.
+            verdict = (a, b) != (False, False) if block.in_article else {a, b} - {None} != {False}
         if verdict:
             kept.append(block.text)
     return "\n".join(kept)

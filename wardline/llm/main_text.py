@@ -2,7 +2,8 @@
 
 A page is read into blocks, the text between block-level tags. Menus, notices
 and the like are left out by where they stand. The first pass decides clear blocks by their share of
-linked characters, their length and their density of stop words. Short or unclear blocks then take
+linked characters, their length and their density of stop words; the last doesn't count on pages in
+languages whose stop words aren't known. Short or unclear blocks then take
 the class of the nearest decided blocks around them, and stay if these disagree.
 """
 
@@ -146,15 +147,18 @@ class BlockReader(HTMLParser):
         return [b for b in blocks if all(whole_page[w] for w in b.wrappers)]
 
 
-def first_pass(block: Block) -> bool | None:
+def stop_word_density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def first_pass(block: Block, density: float, known_language: bool) -> bool | None:
     """Whether the block belongs to the main text; None if it can't tell alone."""
     if block.linked > MOST_LINKED:
         return None if block.in_article and block.heading else False
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if len(block.text) < SHORT:
         return None
-    if density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and len(block.text) >= LONG:
+    if not known_language or density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and len(block.text) >= LONG:
         return True
     return None if block.in_article or density >= FEW_STOP_WORDS else False
 
@@ -167,7 +171,10 @@ def main_text(html: str) -> str:
     reader.end_block()
     inside = reader.inside()
     blocks = [b for b in inside if b.in_article] or inside  # where the page itself names its article
-    first = [first_pass(b) for b in blocks]
+    densities = [stop_word_density(b.text) for b in blocks]
+    known_language = any(d >= FEW_STOP_WORDS and len(b.text) >= SHORT and b.linked <= MOST_LINKED
+                         for b, d in zip(blocks, densities, strict=True))
+    first = [first_pass(b, d, known_language) for b, d in zip(blocks, densities, strict=True)]
     before, after, last = [], [], None
     for verdict in first:
         before.append(last)

@@ -63,7 +63,10 @@ FROM encoded JOIN vocabulary USING (tok) GROUP BY w
 
 
 class Encoder:
-    """Ids and decoded bytes of text units, kept for later texts; forgotten when there are ``most``."""
+    """Ids and decoded bytes of text units, kept for later calls.
+
+    A call that would bring them over ``most`` forgets the older ones first, and keeps all of its own.
+    """
 
     def __init__(self, path: str, most: int = 700_000):
         with open(path, "rb") as lines:
@@ -106,8 +109,6 @@ class Encoder:
             self.pieces[words[w]] = b" " + ids.encode(), bytes.fromhex(decoded)
 
     def _learn(self, units: list[bytes]) -> None:
-        if len(self.ids) + len(units) > self.most:
-            self.ids, self.decoded, self.pieces = {}, {}, {}
         split = [[p.encode() for p in self.split.findall(u.decode("utf-8", "replace"))] for u in units]
         new = list(set().union(*split) - self.pieces.keys())
         for i in range(0, len(new), WORDS):
@@ -132,12 +133,13 @@ class Encoder:
     def texts(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
         """The ids of each text, in decimal with a space before each, and the bytes they decode to."""
         units = [self.units(t) if t else [] for t in texts]
-        new = list(set().union(*units) - self.ids.keys())
+        needed = set().union(*units)
+        new = needed - self.ids.keys()
+        if new and len(self.ids) + len(new) > self.most:
+            self.ids, self.decoded, self.pieces = {}, {}, {}
+            new = needed
         if new:
-            before = len(self.ids)
-            self._learn(new)
-            if len(self.ids) < before + len(new):  # older units were forgotten
-                self._learn(list(set().union(*units) - self.ids.keys()))
+            self._learn(list(new))
         return [(b"".join(map(self.ids.__getitem__, u)), b"".join(map(self.decoded.__getitem__, u))) for u in units]
 
 

@@ -3,7 +3,8 @@
 Pieces of documents are packed within partitions of bounded size by best-fit decreasing.
 Partitions exchange the documents of their poorly filled sequences, which are dealt out anew to fewer
 partitions and packed again, as long as this saves sequences. Dual-feasible functions give a lower bound
-on the sequences that any packing of a partition needs; the last partition is final when it meets it.
+on the sequences that any packing of a partition needs. A partition that misses it exchanges all
+sequences with gaps; one that meets it only the poorly filled ones, and none if it is the last.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ CAPACITY = 2048
 PARTITION_ROWS = 50_000
 #: Exchanges in a row without a saved sequence after which the packing is final.
 PATIENCE = 3
-#: Share of a sequence from which its documents aren't exchanged any more.
+#: Share of a sequence from which its documents aren't exchanged if their partition meets its lower bound.
 WELL_FILLED = 0.97
 VOCABULARY = "word_bpe_49k.json"
 
@@ -147,7 +148,8 @@ def _packer(capacity: int, last: bool = False) -> Callable[[pd.DataFrame], pd.Da
         lengths = group["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
         used = np.bincount(bins, weights=lengths).astype(np.int64)
-        final = (used[bins] >= WELL_FILLED * capacity) | (last and len(used) <= lower_bound(lengths, capacity))
+        fewest = len(used) <= lower_bound(lengths, capacity)
+        final = used[bins] >= (0 if fewest and last else WELL_FILLED * capacity if fewest else capacity)
         return pd.DataFrame({"row": group["row"], "length": lengths, "sequence": group["row"].to_numpy()[
             np.unique(bins, return_index=True)[1]][bins], "offset": offsets, "final": final})
     return pack

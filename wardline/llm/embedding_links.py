@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from wardline.llm.linking import components
 from wardline.llm.text_batches import written
@@ -33,14 +34,26 @@ CELLS, WIDTH = 3, 0.2
 ROUNDING = 1e-9
 
 
-def unit(vector: Column) -> Column:
-    """The vector at length 1, in double precision; null where it is null, zero or not wholly finite."""
-    wide = vector.cast("array<double>")
-    largest = F.array_max(F.transform(wide, F.abs))
-    usable = ~F.exists(wide, lambda x: x.isNull() | F.isnan(x)) & (largest > 0) & (largest < float("inf"))
-    scaled = F.when(usable, F.transform(wide, lambda x: x / largest))
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(scaled, lambda x: x / length)
+def _unit(vectors: pa.Array) -> pa.Array:
+    """Vectors at length 1, in double precision; null where they are null, zero or not wholly finite."""
+    found, lengths = [], []
+    for vector in vectors:
+        values = np.array(vector.values.to_numpy(zero_copy_only=False) if vector.is_valid else [], float)
+        largest = np.abs(values).max(initial=0)
+        if 0 < largest < np.inf:  # neither true if a component is null or NaN
+            values = values / largest
+            found.append(values / np.sqrt(values @ values))
+            lengths.append(len(values))
+        else:
+            lengths.append(None)
+    ends = np.cumsum([0, *[n or 0 for n in lengths]]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.empty(0)])),
+                                    mask=pa.array([n is None for n in lengths], pa.bool_()))
+
+
+_unit.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
+# Marked as nondeterministic so that Spark computes it once for filter and result.
+unit = F.arrow_udf(_unit, ArrayType(DoubleType())).asNondeterministic()
 
 
 def on_principal_components(nodes: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def tile_links(nodes: DataFrame, similar: float) -> DataFrame:
     tiled = written(nodes.select("*", *cells).repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                     .withColumn("tile", F.shiftright(F.monotonically_increasing_id(), TILE.bit_length() - 1))
                     .select("kind", "size", "tile", "node", "copies", "vector"))
-    leading = range(min(STEPS[-1], dims))
+    leading = range(min(STEPS[1], dims))
     boxes = tiled.groupBy("kind", "size", "tile").agg(
         F.array(*[F.min(F.col("vector")[i]) for i in leading]).alias("low"),
         F.array(*[F.max(F.col("vector")[i]) for i in leading]).alias("high"))
@@ -158,7 +171,7 @@ def similar_vectors(vectors: DataFrame, similar: float = SIMILAR, key: str = "ve
     # Two 64-bit hashes tell different vectors apart.
     rows = rows.withColumns({"one": F.xxhash64("raw"), "two": F.xxhash64(F.lit(1), "raw"), "size": F.size("raw")})
     content = ["kind", "size", "one", "two"]
-    usable = rows.withColumn("vector", unit(F.col("raw"))).filter(F.col("vector").isNotNull() & F.col("kind").isNotNull())
+    usable = rows.withColumn("vector", unit(F.col("raw").cast("array<double>"))).filter(F.col("vector").isNotNull() & F.col("kind").isNotNull())
     nodes = written(usable.groupBy(*content).agg(F.count("*").alias("copies"), F.min("key").alias("least"),
                                                  F.first("vector").alias("vector"))
                     .withColumn("node", F.monotonically_increasing_id()))

@@ -85,6 +85,83 @@ def test_billing_guard_stream_matches_batch(spark, data_dir, root, tmp_path):
     assert len(ids) == len(set(ids)) and min(ids) > Tables(spark, src).billing.agg(F.max("bill_id")).first()[0]
 
 
+def test_discharges_follow_bills_in_a_running_stream(spark, data_dir, root, tmp_path):
+    import threading
+    import time
+
+    import duckdb
+
+    from conftest import rows_of
+    from wardline.streaming.jobs import STREAM_DISCHARGE_TO_BILL_SQL, stream_discharge_to_bill, waiting_for_bill
+
+    src, out = os.path.join(data_dir, "odd"), str(tmp_path / "out")
+    feed = split_root(spark, src, root, "status_feed", "received_at")
+    for part, df in zip((2, 0), (feed[2], feed[0]), strict=True):  # newest versions first
+        add_part(df, root, "status_feed", part)
+    bills = read_table(spark, src, "bill_submissions")
+    os.remove(f"{root}/bill_submissions.parquet")
+    os.mkdir(f"{root}/bill_submissions.parquet")
+    os.mkdir(f"{root}/billing")
+    shutil.move(f"{root}/billing.parquet", f"{root}/billing/part-0.parquet")
+    os.rename(f"{root}/billing", f"{root}/billing.parquet")
+
+    def expected():
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for name in ("status_feed", "billing"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet/*.parquet')")
+        new = os.listdir(f"{root}/bill_submissions.parquet")
+        source = f"{root}/bill_submissions.parquet/*.parquet" if new else f"{src}/bill_submissions.parquet"
+        con.execute(f"CREATE VIEW bill_submissions AS SELECT * FROM read_parquet('{source}') WHERE {bool(new)}")
+        return rows_of(con.sql(STREAM_DISCHARGE_TO_BILL_SQL).fetchall())
+
+    def settles(want):
+        end = time.time() + 120
+        while time.time() < end:
+            try:
+                if rows_of(waiting_for_bill(spark, root, out).collect()) == want:
+                    return True
+            except Exception:  # nothing written yet
+                pass
+            time.sleep(1)
+        return False
+
+    job = threading.Thread(target=stream_discharge_to_bill, args=(spark, root, out), kwargs={"every": "1 second"})
+    job.start()
+    waiting = expected()
+    assert waiting and all(r[2] is None for r in waiting) and settles(waiting)
+    add_part(bills, root, "bill_submissions", 5)
+    billed = expected()
+    assert billed != waiting and settles(billed)
+    # a bill that enters billing while the stream runs takes its stay off the list
+    one = read_table(spark, src, "billing").limit(1).withColumns(
+        {"admission_id": F.lit(billed[0][0]), "bill_id": F.lit(10**9).cast("long")})
+    add_part(one, root, "billing", 7)
+    assert settles(billed[1:])
+    for query in spark.streams.active:
+        query.stop()
+    job.join()
+    add_part(feed[1], root, "status_feed", 1)
+    assert rows_of(stream_discharge_to_bill(spark, root, out).collect()) == expected()
+
+
+def test_streamed_audit_rows_reach_the_log(spark, data_dir, root, tmp_path):
+    from wardline.plans.writes import audit_status_change
+    from wardline.streaming.jobs import stream_audit_status
+
+    src, out = os.path.join(data_dir, "odd"), str(tmp_path / "out")
+    first, second = split_root(spark, src, root, "status_feed", "received_at", parts=2)
+    add_part(first, root, "status_feed", 0)
+    streamed = stream_audit_status(spark, root, out).count()
+    t = Tables(spark, root)
+    assert t.continued(out).audit_log.count() == t.audit_log.count() + streamed > t.audit_log.count()
+    appended = audit_status_change(t, out=out).count()
+    add_part(second, root, "status_feed", 1)
+    streamed = stream_audit_status(spark, root, out).count()
+    log = Tables(spark, root).continued(out).audit_log
+    assert log.count() == log.select("log_id").distinct().count() == t.audit_log.count() + streamed + appended
+
+
 SQL_STREAMS = [("stream_audit_status", "status_feed", "received_at"),
                ("stream_hospital_census", "status_feed", "received_at"),
                ("stream_monthly_admissions", "admissions", "created_at")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "ARROW", "as_of_date", "age_years", "los_days", "month_key", "is_enum", "is_any_enum",
-    "canonical_enum", "in_domain", "cents", "round_ratio", "money_mean", "pct", "idiv",
+    "canonical_enum", "in_domain", "utc_date", "cents", "round_ratio", "money_mean", "pct", "idiv",
     "name_matches", "fold_accents", "year_range", "timestamp_literal",
 ]
 
@@ -34,6 +34,12 @@ def timestamp_literal(value: str) -> Column:
     return F.lit(f"{value}Z").cast("timestamp")
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The day of a timestamp in UTC, whatever the session time zone."""
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def age_years(dob: Column | str, as_of: str | _dt.date) -> Column:
     """Completed years from ``dob`` to ``as_of`` (a 29 February birthday completes on 1 March)."""
     dob = F.col(dob) if isinstance(dob, str) else dob

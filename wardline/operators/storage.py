@@ -77,12 +77,16 @@ def new_attempt(path: str, run: str = "") -> str:
 
 
 def completed_runs(spark: SparkSession, pattern: str) -> list[tuple[str, str, str, str]]:
-    """Start, table, run and folder of the first completed attempt of every run at every table, oldest first."""
+    """Start, table, run and folder of the first completed attempt of every run at every table, oldest first.
+
+    Each epoch of a stream (``{table}/epoch=N/attempt-*``) is a run of its own.
+    """
     first: dict[tuple[str, str], tuple[str, str, str, str]] = {}
     for folder in committed_attempts(spark, pattern):
         path, attempt = folder.rsplit("/", 1)
         _, start, *run = attempt.split("-")
-        key = (path.rsplit("/", 1)[1], "-".join(run[:-1]))
+        path, table = path.rsplit("/", 1)
+        key = (path.rsplit("/", 1)[1], table) if table.startswith("epoch=") else (table, "-".join(run[:-1]))
         first[key] = min(first.get(key, (start, *key, folder)), (start, *key, folder))
     return sorted(first.values())
 
@@ -114,6 +118,22 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(done[-1][-1])
 
 
+def named_run(spark: SparkSession, out: str, job: str, run: str | None, batch: DataFrame) -> str:
+    """The name of a job's run over ``batch``: ``run``, or the job's name, and a fingerprint of the rows.
+
+    The same batch gives the same name, so it is written once however often the job is repeated, and another
+    batch is never taken for it. A ``run`` that has been completed with other rows is refused.
+    """
+    from pyspark.sql import functions as F
+
+    rows, mark = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    name = f"{run or job}.{rows}.{int(mark or 0) % 2**64:016x}"
+    if run and any(by.startswith(f"{run}.") and by != name
+                   for _, _, by, _ in completed_runs(spark, f"{out.rstrip('/')}/*/attempt-*")):
+        raise ValueError(f"run {run!r} was completed with other rows; give this batch a name of its own")
+    return name
+
+
 def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the epoch tables ``{path}/epoch=N`` (one completed attempt each), optionally
     only epochs before ``before``; None when there are none."""

@@ -7,8 +7,8 @@ given an output folder, writes there: new snapshots of the tables it changes
 (never over a path being read), and, for the append-only audit log, only the
 appended rows (``{out}/audit_log_appends``), so an append never copies the log.
 Jobs that share an output folder build on each other: each reads the tables as the
-runs before it left them (``Tables.continued``). ``run`` names a run; give every further
-batch of a job a name of its own, as a run that has completed isn't written again.
+runs before it left them (``Tables.continued``). A run is named for its job, or ``run``, and for the
+batch of rows it was given: repeating a batch writes nothing twice, and a new batch is a new run.
 Decisions are made set-at-a-time: rules that depend on earlier
 rows ("an earlier accepted submission for the same stay") are resolved with
 one aggregate per key instead of a row-by-row loop.
@@ -28,7 +28,7 @@ from wardline.operators.audit import audit_rows, ids_above, insert_note, max_id,
 from wardline.operators.mutations import (
     apply_defaults, purge_admissions, rekey_hospitals, restricted_parents, retire_insurers,
 )
-from wardline.operators.storage import read_output, scratch_dir, write_once
+from wardline.operators.storage import named_run, read_output, scratch_dir, write_once
 from wardline.sources.schema import ADMISSION_DEFAULTS, BILLING_DEFAULTS, ENUMS, FOREIGN_KEYS, SCHEMAS
 from wardline.sources.tables import Tables
 
@@ -115,9 +115,11 @@ def decide_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) ->
                      F.when(~accepted, reason).alias("reason"))
 
 
-def post_bill_submissions(t: Tables, out: str | None = None, run: str = "post_bill_submissions") -> DataFrame:
+def post_bill_submissions(t: Tables, out: str | None = None, run: str | None = None) -> DataFrame:
     """Insert incoming bills: defaults, new ids, constraint checks and the treatment-cost guard."""
-    t = t.continued(out, run) if out else t
+    if out:
+        run = named_run(t.spark, out, "post_bill_submissions", run, t.bill_submissions)
+        t = t.continued(out, run)
     decided = decide_bills(t, t.bill_submissions, t.billing.select("admission_id"))
     base = max_id(t.billing, "bill_id")
     accepted = number_after(decided.filter(F.col("status") == "accepted"), base,
@@ -170,9 +172,14 @@ def stay_rows(accepted: DataFrame, run_at) -> DataFrame:
 
 
 def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
-                run_user: str = "audit_job", run: str = "admit_stays") -> DataFrame:
-    """Insert requested stays with defaults, new ids, checks and an INSERT audit row each."""
-    t = t.continued(out, run) if out else t
+                run_user: str | None = "audit_job", run: str | None = None) -> DataFrame:
+    """Insert requested stays with defaults, new ids, checks and an INSERT audit row each.
+
+    The audit rows name ``run_user``, or the session's user if it is None.
+    """
+    if out:
+        run = named_run(t.spark, out, "admit_stays", run, t.admission_requests)
+        t = t.continued(out, run)
     decided = decide_stays(t, t.admission_requests)
     base = max_id(t["admissions"], "admission_id")
     accepted = number_after(decided.filter(F.col("status") == "accepted"), base,
@@ -185,16 +192,18 @@ def admit_stays(t: Tables, out: str | None = None, run_at: str | None = None,
         write_once(t["admissions"].unionByName(new_stays), f"{out}/admissions", run=run)
         log_base = max_id(t.audit_log, "log_id")
         audit = audit_rows(new_stays.withColumn("log_id", F.lit(log_base) + F.col("admission_id") - F.lit(base)),
-                           "INSERT", insert_note(), F.lit(run_user), stamp)
+                           "INSERT", insert_note(), F.lit(run_user) if run_user else F.session_user(), stamp)
         write_once(audit, f"{out}/audit_log_appends", run=run)
         write_once(rejected, f"{out}/admission_quarantine", run=run)
     return result.select("request_id", "admission_id", "status", "reason")
 
 
 def audit_admission_insert(t: Tables, run_user: str = "audit_job", run_at: str = f"{AS_OF} 00:00:00",
-                           out: str | None = None, run: str = "audit_admission_insert") -> DataFrame:
+                           out: str | None = None, run: str | None = None) -> DataFrame:
     """One INSERT audit row per distinct stay, ids above the audit log's and rising with admission id."""
-    t = t.continued(out, run) if out else t
+    if out:
+        run = named_run(t.spark, out, "audit_admission_insert", run, t["admissions"].select("admission_id"))
+        t = t.continued(out, run)
     base = max_id(t.audit_log, "log_id")
     numbered = ids_above(t.stays, base, "admission_id", "log_id")
     rows = audit_rows(numbered, "INSERT", insert_note(), F.lit(run_user), timestamp_literal(run_at))
@@ -230,17 +239,22 @@ def status_audit_rows(t: Tables) -> DataFrame:
     return audit_rows(numbered, "UPDATE", status_note(), F.col("feed_changed_by"), F.col("feed_changed_at"))
 
 
-def audit_status_change(t: Tables, out: str | None = None, run: str = "audit_status_change") -> DataFrame:
+def audit_status_change(t: Tables, out: str | None = None, run: str | None = None) -> DataFrame:
     """One UPDATE audit row per stay whose status the feed changes."""
-    rows = status_audit_rows(t.continued(out, run) if out else t)
+    if out:
+        run = named_run(t.spark, out, "audit_status_change", run, t["status_feed"])
+        t = t.continued(out, run)
+    rows = status_audit_rows(t)
     if out:
         write_once(rows, f"{out}/audit_log_appends", run=run)
     return rows
 
 
-def apply_status_feed(t: Tables, out: str | None = None, run: str = "apply_status_feed") -> DataFrame:
+def apply_status_feed(t: Tables, out: str | None = None, run: str | None = None) -> DataFrame:
     """New admissions snapshot with each stay's feed status applied, plus its audit trail."""
-    t = t.continued(out, run) if out else t
+    if out:
+        run = named_run(t.spark, out, "apply_status_feed", run, t["status_feed"])
+        t = t.continued(out, run)
     stays = t["admissions"].distinct()
     updated = stays.join(feed_status(t).select("admission_id", "feed_status"), "admission_id", "left") \
         .withColumn("status", F.coalesce("feed_status", "status")).select(*SCHEMAS["admissions"].fieldNames())

@@ -38,19 +38,24 @@ def create_tables(spark: SparkSession, root: str, names: list[str] | None = None
             spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder, in the file system that Spark reads it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
     """Read a table as a file stream: new part files that land in its folder are new rows.
 
     A table stored as one file ``{name}.parquet`` is picked up through a glob filter on
     its parent folder; a directory table is streamed as is.
     """
-    import os
-
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if os.path.isdir(path) or "://" in path:
+    if not is_file(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
@@ -83,23 +88,30 @@ class Tables:
     def continued(self, out: str, run: str = "") -> Tables:
         """The tables as the runs that wrote under ``out`` left them.
 
-        Each table is its latest snapshot, and the audit log also has all rows appended to it. A ``run``
-        that has begun sees what it saw at first, so repeating it changes nothing; finish a stopped
+        Each table is its latest snapshot with all rows that were appended to it since, by jobs or by streams. A
+        ``run`` that has begun sees what it saw at first, so repeating it changes nothing; finish a stopped
         run before beginning the next.
         """
-        runs = completed_runs(self.spark, f"{out.rstrip('/')}/*/attempt-*")
+        runs = sorted(r for p in ("*/attempt-*", "*_appends/epoch=*/attempt-*")
+                      for r in completed_runs(self.spark, f"{out.rstrip('/')}/{p}"))
         begun = min((start for start, _, by, _ in runs if run and by == run), default=None)
-        frames, appends = dict(self._frames), []
+        frames: dict[str, DataFrame] = dict(self._frames)
+        appends: dict[str, list[str]] = {}
         for start, name, _, folder in runs:
+            table = name.removesuffix("_appends")
             if begun is not None and start >= begun:
                 break
-            if name == "audit_log_appends":
-                appends.append(folder)
-            elif name in SCHEMAS:
+            if table not in SCHEMAS:
+                continue
+            if table == name:
                 frames[name] = self.spark.read.parquet(folder).select(*SCHEMAS[name].fieldNames())
-        if appends:
-            log = frames.get("audit_log", self["audit_log"])
-            frames["audit_log"] = log.unionByName(self.spark.read.parquet(*appends).select(*SCHEMAS["audit_log"].fieldNames()))
+                appends[name] = []
+            else:
+                appends.setdefault(table, []).append(folder)
+        for table, folders in appends.items():
+            if folders:
+                frames[table] = frames.get(table, self[table]).unionByName(
+                    self.spark.read.parquet(*folders).select(*SCHEMAS[table].fieldNames()))
         return Tables(self.spark, self.root, frames)
 
     def rows(self, name: str) -> int:

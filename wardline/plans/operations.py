@@ -1,6 +1,6 @@
 """Operational reports: revenue by hospital and month, readmission rates, insurer
-exposure, outcomes, stay length, census, bed occupancy, approximate dashboards,
-unbilled stays, under-billing, the status feed's current state and its stale
+exposure, outcomes, deaths against expectation, stay length, census, bed occupancy, approximate dashboards,
+unbilled stays, under-billing, the status feed's current state, history and stale
 versions, and the latest audit entries.
 """
 
@@ -263,6 +263,44 @@ def stale_status_versions(t: Tables) -> DataFrame:
         "event_id", "admission_id", "seq", "status", "received_at", F.col("superseded_by_seq").cast("int"))
 
 
+def stay_status_history(t: Tables) -> DataFrame:
+    """Each stay's status versions with the time for which they held.
+
+    A stay has the status of its highest version that has happened. From the highest version down, the earliest
+    moment so far is when a version is overtaken; one that is overtaken at or before its own moment never held,
+    which also leaves out the second copy of a repeated event.
+    """
+    higher = Window.partitionBy("admission_id").orderBy(F.desc("seq"), F.desc("received_at"), F.desc("event_id")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return (t["status_feed"].filter(F.col("status").isNotNull())
+            .withColumn("valid_to", F.min("changed_at").over(higher))
+            .filter(F.col("valid_to").isNull() | (F.col("changed_at") < F.col("valid_to")))
+            .select("event_id", "admission_id", "seq", "status", F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+def deaths_vs_expected_by_hospital(t: Tables) -> DataFrame:
+    """Each hospital's deaths beside those expected from its mix of conditions and admission types.
+
+    Stays are counted per hospital and group first; group rates meet these counts, not the stays.
+    """
+    group = ["medical_condition", "type"]
+    counts = (t.stays.withColumn("type", F.lower(F.rtrim("admission_type"))).groupBy("hospital_id", *group)
+              .agg(F.count(F.lit(1)).alias("stays"), F.count_if(is_enum("status", "Deceased")).alias("deaths")))
+    rates = counts.groupBy(*group).agg((F.sum("deaths") / F.sum("stays")).alias("rate"))
+    same = [F.col(f"c.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group]
+    hospitals = counts.alias("c").join(rates.alias("r"), same).groupBy("hospital_id").agg(
+        F.sum("stays").alias("stays"), F.sum("deaths").alias("deaths"), F.sum(F.col("stays") * F.col("rate")).alias("expected_deaths"))
+    return hospitals.withColumn("death_ratio", F.when(F.col("expected_deaths") > 0, F.col("deaths") / F.col("expected_deaths")))
+
+
+def stay_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return stay_status_history(Tables(spark, root))
+
+
+def deaths_vs_expected_by_hospital_job(spark: SparkSession, root: str) -> DataFrame:
+    return deaths_vs_expected_by_hospital(Tables(spark, root))
+
+
 def readmission_cost_by_condition_job(spark: SparkSession, root: str) -> DataFrame:
     return readmission_cost_by_condition(Tables(spark, root))
 
@@ -453,7 +491,28 @@ SELECT event_id, admission_id, seq, status, received_at, CAST(sup AS INTEGER) AS
 FROM w WHERE sup >= seq
 """
 
+STAY_STATUS_HISTORY_SQL = f"""
+WITH f AS (SELECT * FROM {FEED} WHERE status IS NOT NULL),
+m AS (SELECT DISTINCT admission_id, changed_at AS moment FROM f),
+top AS (SELECT m.admission_id, m.moment, arg_max(f.event_id, struct_pack(s := f.seq, r := f.received_at, e := f.event_id)) AS event_id
+        FROM m JOIN f ON f.admission_id = m.admission_id AND f.changed_at <= m.moment GROUP BY 1, 2),
+h AS (SELECT admission_id, event_id, min(moment) AS valid_from FROM top GROUP BY 1, 2)
+SELECT f.event_id, f.admission_id, f.seq, f.status, h.valid_from,
+       lead(h.valid_from) OVER (PARTITION BY f.admission_id ORDER BY h.valid_from) AS valid_to
+FROM h JOIN f ON f.event_id = h.event_id
+"""
+
+DEATHS_VS_EXPECTED_BY_HOSPITAL_SQL = f"""
+WITH s AS (SELECT hospital_id, coalesce(medical_condition, '(none)') AS mc, lower(rtrim(admission_type)) AS ty,
+                  coalesce(lower(rtrim(status)) = 'deceased', false)::INT AS died FROM {STAYS}),
+x AS (SELECT *, avg(died) OVER (PARTITION BY mc, ty) AS rate FROM s)
+SELECT hospital_id, count(*) AS stays, sum(died)::BIGINT AS deaths, sum(rate) AS expected_deaths,
+       CASE WHEN sum(rate) > 0 THEN sum(died) / sum(rate) END AS death_ratio
+FROM x GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "stay_status_history": STAY_STATUS_HISTORY_SQL, "deaths_vs_expected_by_hospital": DEATHS_VS_EXPECTED_BY_HOSPITAL_SQL,
     "revenue_by_hospital_month": REVENUE_BY_HOSPITAL_MONTH_SQL,
     "readmission_rates_by_hospital": READMISSION_RATES_BY_HOSPITAL_SQL,
     "readmission_cost_by_condition": READMISSION_COST_BY_CONDITION_SQL, "insurer_exposure": INSURER_EXPOSURE_SQL,

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import AS_OF
@@ -84,6 +84,27 @@ def guard_billing_floor(t: Tables) -> DataFrame:
                      F.coalesce(~(F.col("total_amount") < F.col("treatment_total")), F.lit(True)).alias("passed"))
 
 
+def check_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) -> DataFrame:
+    """Submissions with flags for the insert rules that don't depend on each other: ``_not_null``, ``_foreign_key``,
+    ``_free`` (the stay has no bill yet) and ``_guard``."""
+    totals = stay_treatment_totals(t, subs)
+    stays = keys_present(t["admissions"], "admission_id", subs, "_stay")
+    insurers = t.dim("insurance_providers").select("provider_id").withColumn("_ins", F.lit(True))
+    billed = keys_present(existing_admissions, "admission_id", subs, "_billed")
+    df = (subs.join(totals, "admission_id", "left").join(stays, "admission_id", "left")
+          .join(billed, "admission_id", "left").join(insurers, "provider_id", "left"))
+    return df.select(
+        *subs.columns, F.col("total_amount").isNotNull().alias("_not_null"),
+        (F.col("_stay").isNotNull() & (F.col("provider_id").isNull() | F.col("_ins").isNotNull())).alias("_foreign_key"),
+        F.col("_billed").isNull().alias("_free"), (~(F.col("total_amount") < F.coalesce("_tt", F.lit(0)))).alias("_guard"))
+
+
+def broken_rule(unique: Column) -> Column:
+    """The first insert rule that a checked bill breaks, null if none; ``unique`` tells whether its stay is free."""
+    return (F.when(~F.col("_not_null"), "not_null").when(~F.col("_foreign_key"), "foreign_key")
+            .when(~unique, "unique").when(~F.col("_guard"), "guard"))
+
+
 def decide_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) -> DataFrame:
     """Status and reason of each submission under the insert rules, in order.
 
@@ -93,26 +114,11 @@ def decide_bills(t: Tables, subs: DataFrame, existing_admissions: DataFrame) ->
     it passes every rule and no earlier submission of its stay was accepted, i.e.
     it is the first one of its stay passing the other rules.
     """
-    totals = stay_treatment_totals(t, subs)
-    stays = keys_present(t["admissions"], "admission_id", subs, "_stay")
-    insurers = t.dim("insurance_providers").select("provider_id").withColumn("_ins", F.lit(True))
-    billed = keys_present(existing_admissions, "admission_id", subs, "_billed")
-    df = (subs.join(totals, "admission_id", "left").join(stays, "admission_id", "left")
-          .join(billed, "admission_id", "left").join(insurers, "provider_id", "left"))
-    not_null_ok = F.col("total_amount").isNotNull()
-    fk_ok = F.col("_stay").isNotNull() & (F.col("provider_id").isNull() | F.col("_ins").isNotNull())
-    guard_ok = ~(F.col("total_amount") < F.coalesce("_tt", F.lit(0)))
-    order = F.struct("submitted_at", "submission_id")
-    df = df.withColumns({"_order": order,
-                         "_candidate": not_null_ok & fk_ok & F.col("_billed").isNull() & guard_ok})
-    first = df.filter("_candidate").groupBy("admission_id").agg(F.min("_order").alias("_first"))
+    df = check_bills(t, subs, existing_admissions).withColumn("_order", F.struct("submitted_at", "submission_id"))
+    first = df.filter("_not_null AND _foreign_key AND _free AND _guard").groupBy("admission_id").agg(F.min("_order").alias("_first"))
     df = df.join(first, "admission_id", "left")
-    accepted = F.col("_candidate") & (F.col("_order") == F.col("_first"))
-    earlier = F.col("_first").isNotNull() & (F.col("_first") < F.col("_order"))
-    reason = (F.when(~not_null_ok, "not_null").when(~fk_ok, "foreign_key")
-              .when(F.col("_billed").isNotNull() | earlier, "unique").when(~guard_ok, "guard"))
-    return df.select(*subs.columns, F.when(accepted, "accepted").otherwise("rejected").alias("status"),
-                     F.when(~accepted, reason).alias("reason"))
+    reason = broken_rule(F.col("_free") & ~F.coalesce(F.col("_first") < F.col("_order"), F.lit(False)))
+    return df.select(*subs.columns, F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"), reason.alias("reason"))
 
 
 def post_bill_submissions(t: Tables, out: str | None = None, run: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import Imputer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,8 +53,10 @@ def learn_readmission_risk(past: DataFrame) -> PipelineModel:
     steps = Pipeline(stages=[
         StringIndexer(inputCols=LABELS, outputCols=index, handleInvalid="keep"),
         TargetEncoder(inputCols=index, outputCols=shares, targetType="binary", smoothing=20.0, handleInvalid="keep"),
+        # as plain numbers, so that trees don't take each share for a label of its own
+        SQLTransformer(statement=f"SELECT *, {', '.join(f'{c} + 0.0D AS {c}_of_stays' for c in shares)} FROM __THIS__"),
         Imputer(inputCols=["age"], outputCols=["age"], strategy="median"),
-        VectorAssembler(inputCols=shares + NUMBERS, outputCol="features"), forest])
+        VectorAssembler(inputCols=[f"{c}_of_stays" for c in shares] + NUMBERS, outputCol="features"), forest])
     classes, rows = past.agg(F.count_distinct("label"), F.count(F.lit(1))).first()
     if classes < 2 or rows < 100:  # too little to compare depths with
         return steps.copy({forest.maxDepth: 0}).fit(past)

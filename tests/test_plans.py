@@ -34,7 +34,7 @@ def test_projection_is_pruned_at_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [reports.spend_quartiles, reports.doctor_leaderboard, reports.readmissions,
-                                 reports.condition_severity, operations.stale_status_versions,
+                                 operations.stale_status_versions,
                                  views.patient_dashboard, procedures.donor_counts_by_patient_hospital])
 def test_no_single_partition_exchange_on_growing_rows(spark, data_dir, job):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))

@@ -118,6 +118,15 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(done[-1][-1])
 
 
+def read_run(spark: SparkSession, path: str, run: str) -> DataFrame:
+    """The table that ``run`` wrote at ``path``, whatever other runs wrote there since."""
+    done = [folder for _, _, by, folder in completed_runs(spark, f"{path.rstrip('/')}/attempt-*")
+            if by == run or by.startswith(f"{run}.")]
+    if not done:
+        raise FileNotFoundError(f"no completed write of {run} at {path}")
+    return spark.read.parquet(done[0])
+
+
 def named_run(spark: SparkSession, out: str, job: str, run: str | None, batch: DataFrame) -> str:
     """The name of a job's run over ``batch``: ``run``, or the job's name, and a fingerprint of the rows.
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from wardline.operators import integrity
 from wardline.plans import lookups, operations, procedures, reports, views
 from wardline.sources.tables import Tables
 
@@ -55,3 +56,24 @@ def test_stay_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(hospital_id,7)" in plan and "GreaterThanOrEqual(admission_date,2023-01-01)" in plan
     plan = plan_of(views.critical_patients(t))
     assert "IsNull(discharge_date)" in plan
+
+
+def test_name_searches_cut_stays_before_removing_repeats(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    for job in (lookups.bills_by_name, procedures.patient_history):
+        plan = job(t)._jdf.queryExecution().optimizedPlan().toString()
+        # plans print parents first: repeats are removed above the innermost join, not below it
+        assert "Aggregate [" in plan and "Aggregate [" not in plan[plan.rindex("Join Inner"):]
+
+
+def test_bills_are_not_dealt_out_by_condition(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    for job in (reports.above_average_bills, lookups.bills_vs_condition_average):
+        dealt = [line for line in plan_of(job(t)).splitlines() if "hashpartitioning(medical_condition" in line]
+        assert len(dealt) <= 2  # the sums themselves, in the initial and the final plan
+
+
+def test_uniqueness_shuffles_digests_not_rows(spark, data_dir):
+    plan = plan_of(integrity.chk_unique(Tables(spark, os.path.join(data_dir, "sf0.001")), ["admissions"]))
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("room_number" in line for line in dealt)

@@ -62,21 +62,28 @@ def chk_domain(t: Tables, tables: list[str] = CORE_TABLES) -> DataFrame:
     return _union(frames).distinct()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that equal rows share and different rows don't, so that whole rows needn't be shuffled to compare them."""
+    missing = [F.col(c).isNull() for c in df.columns]  # nulls alone leave a hash as it was
+    return F.struct(F.xxhash64(*df.columns, *missing).alias("a"), F.xxhash64(*missing, *df.columns).alias("b"))
+
+
 def unique_violations(df: DataFrame, table: str, column: str, collated: bool = False) -> DataFrame:
     """Rows breaking uniqueness of ``column``: among distinct rows sharing a value, the one with
     the smallest primary key is kept and every other is reported (all of them, when several
-    distinct rows share that smallest key). Exact copies collapse in a whole-row ``distinct``,
-    a hash aggregate whose result the table's row count reuses.
+    distinct rows share that smallest key). Rows are counted by key; only digests tell whether those
+    of one key are copies.
     """
     pk = primary_key(table)
     value = F.collate(F.col(column), "UNICODE_CI_AI") if collated else F.col(column)
-    per_key = (df.distinct().filter(F.col(column).isNotNull() & F.col(pk).isNotNull())
-               .groupBy(value.alias("_v"), F.col(pk).alias("_pk")).agg(F.count(F.lit(1)).alias("_rows")))
+    per_key = (df.select(value.alias("_v"), F.col(pk).alias("_pk"), row_digest(df).alias("_row"))
+               .filter(F.col("_v").isNotNull() & F.col("_pk").isNotNull())
+               .groupBy("_v", "_pk").agg((F.min("_row") != F.max("_row")).alias("_differ")))
     if column == pk:
-        bad = per_key.filter(F.col("_rows") > 1)
+        bad = per_key.filter("_differ")
     else:
         per_value = per_key.groupBy("_v").agg(F.min("_pk").alias("_min_pk"))
-        bad = per_key.join(per_value, "_v").filter((F.col("_pk") > F.col("_min_pk")) | (F.col("_rows") > 1))
+        bad = per_key.join(per_value, "_v").filter((F.col("_pk") > F.col("_min_pk")) | F.col("_differ"))
     return bad.select(F.lit(table).alias("table_name"), F.col("_pk").cast("long").alias("record_id"),
                       F.lit("unique").alias("rule"), F.lit(column).alias("column_name"))
 
@@ -113,7 +120,7 @@ def all_violations(t: Tables) -> DataFrame:
 
 def data_quality_scorecard(t: Tables) -> DataFrame:
     """Violations per (table, rule, column) against the table's distinct row count."""
-    counts = _union([t[n].distinct().agg(F.count(F.lit(1)).alias("rows_in_table"))
+    counts = _union([t[n].select(row_digest(t[n])).distinct().agg(F.count(F.lit(1)).alias("rows_in_table"))
                      .withColumn("table_name", F.lit(n)) for n in CORE_TABLES])
     per_rule = all_violations(t).groupBy("table_name", "rule", "column_name").agg(
         F.count_distinct("record_id").alias("violations"))

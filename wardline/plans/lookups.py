@@ -57,10 +57,13 @@ def admissions_in_year(t: Tables, year: int = 2023) -> DataFrame:
 
 
 def bills_by_name(t: Tables, name: str = "varholt", start: str = "2022-01-01", end: str = "2024-12-31") -> DataFrame:
-    """Billed stays in [start, end] of the patients whose name contains ``name``."""
+    """Billed stays in [start, end] of the patients whose name contains ``name``.
+
+    Stays meet the patients before their repeats are removed, so only the patients' own are shuffled for that.
+    """
     pats = t.patients.filter(name_matches("full_name", name)).select("patient_id", "full_name")
-    stays = t.stays_where(F.col("admission_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return (stays.join(pats, "patient_id")
+    stays = t["admissions"].filter(F.col("admission_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return (stays.join(pats, "patient_id").dropDuplicates(["admission_id"])
             .join(t.billing.select("admission_id", "total_amount"), "admission_id")
             .select("full_name", "admission_date", "medical_condition", "total_amount"))
 

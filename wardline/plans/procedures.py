@@ -42,7 +42,10 @@ def compatible_donor_types(recipient_type: str | None) -> list[str]:
 
 def patient_history(t: Tables, name: str | None = "varholt", start: str | None = None,
                     end: str | None = None, as_of: str = AS_OF) -> DataFrame:
-    """Treatment-level history of the patients whose name contains ``name``."""
+    """Treatment-level history of the patients whose name contains ``name``.
+
+    Repeated stays and treatments are removed after the joins that cut them to these patients.
+    """
     if name is None or not name.strip():
         raise ProcedureError("Error: Patient name cannot be empty.")
     pats = t.patients.filter(name_matches("full_name", name)).select(
@@ -52,16 +55,15 @@ def patient_history(t: Tables, name: str | None = "varholt", start: str | None =
         bounds = bounds & (F.col("admission_date") >= F.lit(start).cast("date"))
     if end is not None:
         bounds = bounds & (F.col("admission_date") <= F.lit(end).cast("date"))
-    stays = t.stays_where(bounds) if start is not None or end is not None else t.stays
-    df = (stays.join(pats, "patient_id")
+    df = (t["admissions"].filter(bounds).join(pats, "patient_id").dropDuplicates(["admission_id"])
           .join(t.billing.select("admission_id", "total_amount", "insurance_covered", "patient_paid",
                                  "payment_status"), "admission_id")
           .join(t.doctors.select("doctor_id", F.col("full_name").alias("doctor_name"), "specialization"),
                 "doctor_id")
           .join(t.dim("hospitals").select("hospital_id", "hospital_name"), "hospital_id")
-          .join(t.treats.select("admission_id", "treatment_id", "treatment_name", "medication",
-                                "treatment_cost", "treatment_date", F.col("outcome").alias("treatment_outcome")),
-                "admission_id"))
+          .join(t["treatments"].select("admission_id", "treatment_id", "treatment_name", "medication",
+                                       "treatment_cost", "treatment_date", F.col("outcome").alias("treatment_outcome")),
+                "admission_id").dropDuplicates(["treatment_id"]))
     return df.orderBy("admission_date", "treatment_date", "admission_id", "treatment_id").select(
         "patient_id", "patient_name", age_years("dob", as_of).alias("age"), "blood_type", "admission_id",
         "admission_date", "discharge_date", los_days(as_of=as_of).cast("int").alias("los_days"),

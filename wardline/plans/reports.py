@@ -175,12 +175,16 @@ def readmissions(t: Tables) -> DataFrame:
 
 
 def condition_bill_stats(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Bills with their stay's condition, and per-condition bill sum and count (one aggregate)."""
+    """Bills with their stay's condition, and per-condition bill sum and count (one aggregate).
+
+    The sums are broadcast while conditions are few, so that bills aren't dealt out by condition, where a
+    common one would fill a single task.
+    """
     bills = t.billing.join(
         t.stays.select("admission_id", "patient_id", "hospital_id", "medical_condition"), "admission_id")
     stats = bills.groupBy("medical_condition").agg(
         F.sum("total_amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return bills, stats
+    return bills, F.broadcast(stats) if t.has_few("admissions", "medical_condition") else stats
 
 
 def above_average_bills(t: Tables) -> DataFrame:

@@ -125,6 +125,13 @@ class Tables:
         df = self[name]
         return F.broadcast(df) if self.rows(name) <= BROADCAST_ROW_LIMIT else df
 
+    def has_few(self, name: str, column: str) -> bool:
+        """Whether so few different values are in a column that figures per value can be broadcast (scans that column)."""
+        key = f"{name}.{column}"
+        if key not in self._counts:
+            self._counts[key] = self[name].select(column).distinct().count()
+        return self._counts[key] <= BROADCAST_ROW_LIMIT
+
     @cached_property
     def stays(self) -> DataFrame:
         return self["admissions"].dropDuplicates(["admission_id"])

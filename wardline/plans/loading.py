@@ -27,10 +27,10 @@ from wardline.sources.tables import Tables
 
 
 def _failed_rules(df: DataFrame, table: str, accepted_parents: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with ``_failed``: the array of rules (rule:column) each row breaks."""
+    """The different rows of ``df`` with ``_failed``: the array of rules (rule:column) each one breaks."""
     pk = primary_key(table)
     checks = [(cond, f"{rule}:{col}") for cond, rule, col in not_null_failures(table, df) + domain_failures(table, df)]
-    out = df
+    out = df.distinct()
     for key in [k for k in UNIQUE_KEYS if k.table == table]:
         bad = unique_violations(df, table, key.column, key.collated).select(
             F.col("record_id").alias(pk)).distinct().withColumn(f"_dup_{key.column}", F.lit(True))
@@ -56,17 +56,17 @@ def load_hospital_network(t: Tables, out: str) -> DataFrame:
     accepted: dict[str, DataFrame] = {}
     counts = []
     for name in CORE_TABLES:
-        raw = t[name]
-        distinct = raw.distinct()
-        checked = _failed_rules(distinct, name, accepted)
         cols = SCHEMAS[name].fieldNames()
+        # the checks run once; both tables are cut from their written result
+        write_once(_failed_rules(t[name], name, accepted), f"{out}/checked/{name}")
+        checked = read_output(spark, f"{out}/checked/{name}")
         write_once(_conform(checked.filter(F.size("_failed") == 0).select(*cols), name), f"{out}/{name}")
         write_once(checked.filter(F.size("_failed") > 0).select(*cols, F.col("_failed").alias("failed_rules")),
                    f"{out}/quarantine/{name}")
         accepted[name] = read_output(spark, f"{out}/{name}")
-        n_read, n_distinct = raw.count(), distinct.count()
+        n_read, n_accepted = t.rows(name), accepted[name].count()
         n_rejected = read_output(spark, f"{out}/quarantine/{name}").count()
-        counts.append((name, n_read, n_read - n_distinct, n_rejected, accepted[name].count()))
+        counts.append((name, n_read, n_read - n_rejected - n_accepted, n_rejected, n_accepted))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint, rows_accepted bigint")
 

@@ -160,9 +160,17 @@ def bed_occupancy_by_day(t: Tables, first_day: str = "2019-01-01", last_day: str
         round_ratio(F.col("occupied") * 100, F.col("bed_capacity"), 1).cast("decimal(10,1)").alias("occupancy_pct"))
 
 
-def hospital_census_by_day_and_status(t: Tables, first_day: str = "2019-01-01",
-                                      last_day: str = "2024-12-31") -> DataFrame:
-    """Beds occupied per hospital, day and the stay's status as of that day.
+def days_covered(t: Tables, as_of: str = AS_OF) -> tuple[str, str]:
+    """From the first admission to the day before ``as_of``, or later if stays began or ended later."""
+    yesterday = F.date_sub(as_of_date(as_of), 1)
+    first, last = t["admissions"].agg(
+        F.coalesce(F.min("admission_date"), yesterday),
+        F.greatest(F.max("admission_date"), F.max("discharge_date"), yesterday)).first()
+    return str(first), str(last)
+
+
+def hospital_census_by_day_and_status(t: Tables, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Beds occupied per hospital, day and the stay's status as of that day, by default over all days that stays cover.
 
     A stay occupies a bed on day d as in ``bed_occupancy_by_day``. Its status on d is
     that of its status-feed version with the highest seq among those changed on or
@@ -171,6 +179,9 @@ def hospital_census_by_day_and_status(t: Tables, first_day: str = "2019-01-01",
     interval and swept with +1/-1 events per (hospital, status), so work grows with
     stays, versions and output days, never stays times days.
     """
+    if first_day is None or last_day is None:
+        first, last = days_covered(t)
+        first_day, last_day = first_day or first, last_day or last
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     occupying = t.stays_where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
     # read four times below, so written once to the checkpoint folder

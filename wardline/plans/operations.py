@@ -1,6 +1,6 @@
 """Operational reports: revenue by hospital and month, readmission rates, insurer
 exposure, outcomes, deaths against expectation, stay length, census, bed occupancy, approximate dashboards,
-unbilled stays, under-billing, the status feed's current state, history and stale
+stay-length curves, open receivables, unbilled stays, under-billing, the status feed's current state, history and stale
 versions, and the latest audit entries.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline import AS_OF
 from wardline.functions import sqltext
-from wardline.functions.expressions import as_of_date, is_enum, los_days, month_key, pct, round_ratio
+from wardline.functions.expressions import as_of_date, is_any_enum, is_enum, los_days, month_key, pct, round_ratio
 from wardline.functions.sqltext import FEED, STAYS, TREATS
 from wardline.operators.sequence import max_before_within_key
 from wardline.operators.storage import materialize
@@ -304,6 +304,43 @@ def deaths_vs_expected_by_hospital(t: Tables) -> DataFrame:
     return hospitals.withColumn("death_ratio", F.when(F.col("expected_deaths") > 0, F.col("deaths") / F.col("expected_deaths")))
 
 
+def receivables_aging(t: Tables, as_of: str = AS_OF) -> DataFrame:
+    """Open bills per hospital, insurer and time since discharge, with what is still owed."""
+    open_bills = t.billing.filter(is_any_enum("payment_status", ["Pending", "Partially Paid"]))
+    age = F.datediff(as_of_date(as_of), "discharge_date")
+    band = (F.when(age.isNull(), "not discharged").when(age <= 30, "0-30").when(age <= 60, "31-60")
+            .when(age <= 90, "61-90").otherwise("over 90"))
+    owed = F.col("total_amount") - F.col("insurance_covered") - F.col("patient_paid")
+    return (open_bills.join(t.stays.select("admission_id", "hospital_id", "discharge_date"), "admission_id")
+            .groupBy("hospital_id", "provider_id", band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("open_bills"), F.count_if(owed.isNull()).alias("unknown_balances"),
+                 F.sum(owed).cast("decimal(24,2)").alias("balance")))
+
+
+def stay_length_curves(t: Tables, as_of: str = AS_OF) -> DataFrame:
+    """Per condition, the estimated share of stays that last longer than each number of days.
+
+    An open stay counts as being there until ``as_of`` and then drops out of the estimate (Kaplan-Meier). Stays are counted
+    per condition and length first, so that the running product of a condition covers its days, not its stays.
+    """
+    days = F.datediff(F.coalesce("discharge_date", as_of_date(as_of)), "admission_date")
+    lengths = (t.stays.withColumn("day", days).filter("day >= 0").groupBy("medical_condition", "day")
+               .agg(F.count(F.lit(1)).alias("leaving"), F.count("discharge_date").alias("ended")))
+    w = Window.partitionBy("medical_condition").orderBy("day")
+    at_risk = lengths.withColumn("at_risk", F.sum("leaving").over(w.rowsBetween(0, Window.unboundedFollowing)))
+    return (at_risk.filter("ended > 0")
+            .withColumn("share_staying", F.product(1 - F.col("ended") / F.col("at_risk")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("medical_condition", "day", "at_risk", "ended", "share_staying"))
+
+
+def receivables_aging_job(spark: SparkSession, root: str) -> DataFrame:
+    return receivables_aging(Tables(spark, root))
+
+
+def stay_length_curves_job(spark: SparkSession, root: str) -> DataFrame:
+    return stay_length_curves(Tables(spark, root))
+
+
 def stay_status_history_job(spark: SparkSession, root: str) -> DataFrame:
     return stay_status_history(Tables(spark, root))
 
@@ -522,7 +559,29 @@ SELECT hospital_id, count(*) AS stays, sum(died)::BIGINT AS deaths, sum(rate) AS
 FROM x GROUP BY 1
 """
 
+RECEIVABLES_AGING_SQL = f"""
+WITH x AS (SELECT s.hospital_id, b.provider_id, DATE '2025-01-01' - s.discharge_date AS age,
+                  b.total_amount - b.insurance_covered - b.patient_paid AS owed
+           FROM billing b JOIN {STAYS} s ON s.admission_id = b.admission_id
+           WHERE lower(rtrim(b.payment_status)) IN ('pending', 'partially paid'))
+SELECT hospital_id, provider_id,
+       CASE WHEN age IS NULL THEN 'not discharged' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+            WHEN age <= 90 THEN '61-90' ELSE 'over 90' END AS age_band,
+       count(*) AS open_bills, count(*) - count(owed) AS unknown_balances, sum(owed) AS balance
+FROM x GROUP BY 1, 2, 3
+"""
+
+STAY_LENGTH_CURVES_SQL = f"""
+WITH s AS (SELECT coalesce(medical_condition, '(none)') AS mc, medical_condition, discharge_date IS NOT NULL AS over,
+                  CAST(coalesce(discharge_date, DATE '2025-01-01') - admission_date AS INTEGER) AS day FROM {STAYS}),
+e AS (SELECT mc, any_value(medical_condition) AS medical_condition, day, count(*) AS ended FROM s WHERE over AND day >= 0 GROUP BY mc, day),
+r AS (SELECT e.*, (SELECT count(*) FROM s WHERE s.mc = e.mc AND s.day >= e.day) AS at_risk FROM e)
+SELECT medical_condition, day, at_risk, ended,
+       (SELECT product(1 - q.ended / q.at_risk) FROM r q WHERE q.mc = r.mc AND q.day <= r.day) AS share_staying FROM r
+"""
+
 REFERENCE_SQL = {
+    "receivables_aging": RECEIVABLES_AGING_SQL, "stay_length_curves": STAY_LENGTH_CURVES_SQL,
     "stay_status_history": STAY_STATUS_HISTORY_SQL, "deaths_vs_expected_by_hospital": DEATHS_VS_EXPECTED_BY_HOSPITAL_SQL,
     "revenue_by_hospital_month": REVENUE_BY_HOSPITAL_MONTH_SQL,
     "readmission_rates_by_hospital": READMISSION_RATES_BY_HOSPITAL_SQL,

@@ -57,6 +57,16 @@ def test_max_before_matches_window(skewed):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_earlier_rows_of_a_key(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("a", 3, 4), ("a", 4, 9), ("b", 1, 7), (None, 1, 2)], "k string, at int, v int")
+    lagged = lag_within_key(rows, "k", ["at"], ["v"]).select("k", "at", "prev_v")
+    assert {tuple(r) for r in lagged.collect()} == {
+        ("a", 1, None), ("a", 2, 5), ("a", 3, None), ("a", 4, 4), ("b", 1, None), (None, 1, None)}
+    highest = max_before_within_key(rows, "k", ["at"], "v", "m", lead="at").select("k", "at", "m", "next_at")
+    assert {tuple(r) for r in highest.collect()} == {
+        ("a", 1, None, 2), ("a", 2, 5, 3), ("a", 3, 5, 4), ("a", 4, 5, None), ("b", 1, None, None), (None, 1, None, None)}
+
+
 def test_round_ratio_half_away_from_zero(spark):
     row = spark.range(1).select(
         pct(F.lit(23), F.lit(80), 1).alias("a"), round_ratio(F.lit(-5), F.lit(10), 0).alias("b"),

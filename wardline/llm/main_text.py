@@ -48,6 +48,8 @@ _LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNO
 
 MOST_LINKED = 0.5
 SHORT, LONG = 70, 200
+#: Entries of a menu are no longer than this; sources and the like are.
+MENU_ENTRY = 40
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.25
 
 
@@ -77,7 +79,8 @@ class BlockReader(HTMLParser):
         self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, outside, in article, wrappers
         self.wrappers: list[Wrapper] = []
         self.parts: list[str] = []
-        self.links = self.linked = 0
+        self.links: list[int] = []  # for each open link, how many elements were open around it
+        self.linked = 0
 
     def around(self) -> tuple[bool, bool, tuple[int, ...]]:
         return self.open[-1][1:] if self.open else (False, False, ())
@@ -92,7 +95,9 @@ class BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         outside, in_article, wrappers = self.around()
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        # Site generators derive ids of headings and paragraphs from their words.
+        names = ("class", "role") if tag == "p" or tag in HEADINGS else ("class", "id", "role")
+        named = " ".join(v for k, v in attrs if v and k in names)
         named_outside = bool(named and _OUTSIDE.search(_LAYOUT.sub("", named)))
         hidden = any(k == "hidden" for k, _ in attrs)
         starts_outside = tag in SKIPPED_TAGS or tag == "header" and not in_article or hidden
@@ -105,26 +110,30 @@ class BlockReader(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if tag in LOOSE_TAGS and self.open and self.open[-1][0] == tag:  # the one before ends here
-            self.open.pop()
+            self.end_elements(len(self.open) - 1)
             outside, in_article, wrappers = self.around()
-        if tag == "a":
-            self.links += 1
+        if tag == "a" and any(k == "href" for k, _ in attrs):
+            self.links.append(len(self.open))
         if tag not in VOID_TAGS and (tag in BLOCK_TAGS or starts_outside or may_wrap):
             if may_wrap:
                 wrappers = (*wrappers, len(self.wrappers))
                 self.wrappers.append(Wrapper(holds_article=tag == "form"))
             self.open.append((tag, outside or starts_outside, in_article or tag in ARTICLE_TAGS, wrappers))
 
+    def end_elements(self, at: int) -> None:
+        """End the elements from ``at`` on, and links left open in them."""
+        del self.open[at:]
+        while self.links and self.links[-1] > at:
+            self.links.pop()
+
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self.links = max(0, self.links - 1)
+        if tag == "a" and self.links:
+            self.links.pop()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if tag in BLOCK_TAGS or at is not None and (self.open[at][1] or self.open[at][3]):
             self.end_block()
-            if tag not in LOOSE_TAGS:
-                self.links = 0
         if at is not None:
-            del self.open[at:]
+            self.end_elements(at)
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
@@ -152,15 +161,22 @@ def stop_word_density(text: str) -> float:
     return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
-def first_pass(block: Block, density: float, known_language: bool) -> bool | None:
+def menu_entries(blocks: list[Block]) -> list[bool]:
+    """Which blocks are short links next to others of their kind."""
+    short = [b.linked > MOST_LINKED and len(b.text) <= MENU_ENTRY and not b.heading for b in blocks]
+    around = [False, *short, False]
+    return [one and (around[i] or around[i + 2]) for i, one in enumerate(short)]
+
+
+def first_pass(block: Block, density: float, known_language: bool, in_menu: bool) -> bool | None:
     """Whether the block belongs to the main text; None if it can't tell alone."""
     if block.linked > MOST_LINKED:
-        return None if block.in_article and block.heading else False
+        return None if block.in_article and not in_menu else False
     if len(block.text) < SHORT:
         return None
     if not known_language or density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and len(block.text) >= LONG:
         return True
-    return None if block.in_article or density >= FEW_STOP_WORDS else False
+    return None if block.in_article or density >= FEW_STOP_WORDS or len(block.text) < LONG else False
 
 
 def main_text(html: str) -> str:
@@ -174,7 +190,7 @@ def main_text(html: str) -> str:
     densities = [stop_word_density(b.text) for b in blocks]
     known_language = any(d >= FEW_STOP_WORDS and len(b.text) >= SHORT and b.linked <= MOST_LINKED
                          for b, d in zip(blocks, densities, strict=True))
-    first = [first_pass(b, d, known_language) for b, d in zip(blocks, densities, strict=True)]
+    first = [first_pass(b, d, known_language, m) for b, d, m in zip(blocks, densities, menu_entries(blocks), strict=True)]
     before, after, last = [], [], None
     for verdict in first:
         before.append(last)

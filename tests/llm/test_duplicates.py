@@ -138,3 +138,21 @@ def test_links_survive_a_common_passage(spark):
         rows.append((n, f"{passage} {' '.join(own)}"))
     got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {n: n // 2 * 2 for n in range(80)}
+
+
+def test_long_texts_are_aligned_in_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    words = np.random.default_rng(1).integers(0, 3000, 4000).astype(np.uint64)
+    swapped = np.concatenate([words[2000:], words[:2000]])
+    changed = np.where(np.arange(4000) % 100 == 7, words + np.uint64(9999), words)
+    tracemalloc.start()
+    apart, similar = near_duplicates.compare(words, swapped)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert apart < 0.01 and not similar and most < 20_000_000
+    # 40 changed words, each in five runs of words
+    assert near_duplicates.matched_runs(words, changed, 40) == 3996 - 5 * 40
+    assert near_duplicates.matched_runs(words, changed, 39) == 0 and near_duplicates.compare(words, changed)[1]

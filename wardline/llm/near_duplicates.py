@@ -9,7 +9,7 @@ up 0.8 of all. Equal texts are one node, and linked nodes form one class.
 from __future__ import annotations
 
 from array import array
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -70,44 +70,37 @@ def order_sketches(codes: np.ndarray) -> list[int]:
 def matched_runs(a: np.ndarray, b: np.ndarray, most_edits: int) -> int:
     """Runs of ``WORDS`` words matched by an alignment with the fewest edits; 0 if it needs more than ``most_edits``.
 
-    Only diagonals within the current number of edits are visited. ``reached[d][k]`` holds the start and
-    end, in ``a``, of the matches that follow the d-th edit on diagonal k.
+    Only diagonals within the current number of edits are visited, and only the last edit's row is kept: for each
+    diagonal, where its matches end in ``a`` and the runs matched on the way. Of a diagonal just the stretches
+    that match are held, which are few unless the texts are alike there.
     """
-    unequal: dict[int, array] = {}
+    stretches: dict[int, tuple[array, array]] = {}
 
     def slide(k: int, x: int) -> int:
-        if k not in unequal:
+        if k not in stretches:
             low, high = max(0, k), min(len(a), len(b) + k)
-            places = np.append(np.flatnonzero(a[low:high] != b[low - k:high - k]) + low, high)
-            unequal[k] = array("i", places.astype(np.intc).tobytes())
-        return unequal[k][min(bisect_left(unequal[k], x), len(unequal[k]) - 1)] if x < unequal[k][-1] else x
+            edges = np.flatnonzero(np.diff(a[low:high] == b[low - k:high - k], prepend=False, append=False)) + low
+            stretches[k] = array("i", edges[::2].tolist()), array("i", edges[1::2].tolist())
+        starts, ends = stretches[k]
+        i = bisect_right(starts, x) - 1
+        return ends[i] if i >= 0 and x < ends[i] else x
 
-    goal, reached = len(a) - len(b), []
+    goal, last = len(a) - len(b), {}
     for d in range(most_edits + 1):
         row = {}
         for k in range(max(-d, -len(b)), min(d, len(a)) + 1):
+            x, total = 0, 0
             if d:
-                last = reached[-1]
-                x = max(last[k][1] + 1 if k in last else -1, last[k - 1][1] + 1 if k - 1 in last else -1,
-                        last[k + 1][1] if k + 1 in last else -1)
-                x = min(x, len(a), len(b) + k)
-            else:
-                x = 0
+                steps = [(last[j][0] + step, last[j][1]) for j, step in ((k, 1), (k - 1, 1), (k + 1, 0)) if j in last]
+                x = min(max((end for end, _ in steps), default=-1), len(a), len(b) + k)
+                total = next((n for end, n in steps if end >= x), 0)
             if x >= max(0, k):
-                row[k] = (x, slide(k, x))
-        reached.append(row)
-        if goal in row and row[goal][1] >= len(a):
-            break
-    else:
-        return 0
-    total, k = 0, goal
-    for d in range(len(reached) - 1, -1, -1):
-        x, end = reached[d][k]
-        total += max(0, end - x - WORDS + 1)
-        if d:
-            last = reached[d - 1]
-            k = next((j for j, step in ((k, 1), (k - 1, 1), (k + 1, 0)) if j in last and last[j][1] + step >= x), k)
-    return total
+                end = slide(k, x)
+                row[k] = end, total + max(0, end - x - WORDS + 1)
+        last = row
+        if goal in row and row[goal][0] >= len(a):
+            return row[goal][1]
+    return 0
 
 
 def common_runs(a: np.ndarray, b: np.ndarray) -> int:

@@ -79,24 +79,29 @@ def matched_runs(a: np.ndarray, b: np.ndarray, most_edits: int) -> int:
     def slide(k: int, x: int) -> int:
         if k not in stretches:
             low, high = max(0, k), min(len(a), len(b) + k)
-            edges = np.flatnonzero(np.diff(a[low:high] == b[low - k:high - k], prepend=False, append=False)) + low
-            stretches[k] = array("i", edges[::2].tolist()), array("i", edges[1::2].tolist())
+            same = a[low:high] == b[low - k:high - k]
+            edges = (np.flatnonzero(same[1:] != same[:-1]) + (low + 1)).tolist()
+            if len(same) and same[0]:
+                edges.insert(0, low)
+            if len(edges) % 2:
+                edges.append(high)
+            stretches[k] = array("i", edges[::2]), array("i", edges[1::2])
         starts, ends = stretches[k]
         i = bisect_right(starts, x) - 1
         return ends[i] if i >= 0 and x < ends[i] else x
 
-    goal, last = len(a) - len(b), {}
+    goal, last, none = len(a) - len(b), {}, (-2, 0)
     for d in range(most_edits + 1):
         row = {}
         for k in range(max(-d, -len(b)), min(d, len(a)) + 1):
             x, total = 0, 0
             if d:
-                steps = [(last[j][0] + step, last[j][1]) for j, step in ((k, 1), (k - 1, 1), (k + 1, 0)) if j in last]
-                x = min(max((end for end, _ in steps), default=-1), len(a), len(b) + k)
-                total = next((n for end, n in steps if end >= x), 0)
+                (same, n_same), (left, n_left), (right, n_right) = last.get(k, none), last.get(k - 1, none), last.get(k + 1, none)
+                x = min(max(same + 1, left + 1, right), len(a), len(b) + k)
+                total = n_same if same + 1 >= x else n_left if left + 1 >= x else n_right
             if x >= max(0, k):
                 end = slide(k, x)
-                row[k] = end, total + max(0, end - x - WORDS + 1)
+                row[k] = end, total + end - x - WORDS + 1 if end - x >= WORDS else total
         last = row
         if goal in row and row[goal][0] >= len(a):
             return row[goal][1]

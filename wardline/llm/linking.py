@@ -3,24 +3,25 @@
 In every bucket all nodes are compared with one leader. Nodes that this connects need no further
 comparison. Where a bucket still holds several components, its nodes are dealt to smaller buckets by
 their rarest features: two sets as similar as a link asks for have one of these in common, whereas nodes
-that only share a common passage part ways. There, nodes of different components are compared, first with
-further leaders where buckets are large, then one by one. Distances obey the triangle inequality, so two
-nodes whose distances from their leader differ by more than a link allows can't be linked and aren't
-compared; no link between components is lost.
+that only share a common passage part ways. There, nodes meet in random cells, and those of different
+components are compared. Cells are small at first, when most nodes still find a link in them, and grow
+with every round, until the few nodes left without a link have met their whole bucket. Distances obey the
+triangle inequality, so two nodes whose distances from their leader differ by more than a link allows
+can't be linked and aren't compared; no link between components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.text_batches import written
 
-#: Buckets with more unconnected nodes than this get another leader before nodes are compared one by one.
-LARGE = 32
-MOST_LEADERS = 3
+#: Nodes of a bucket that meet in one cell in the first round, and how many times more do in each later one.
+CELL = 8
+GROWTH = 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -89,15 +90,27 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], feature
     def placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
         return shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    def still_open(shared: DataFrame, leader: int) -> DataFrame:
-        buckets = shared.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by("node", F.xxhash64("node", F.lit(leader))).alias("leader")).filter("low < high")
-        return written(shared.join(buckets.select("bucket", "size", "leader"), "bucket"))
+    def still_open(nodes: DataFrame, done: int) -> DataFrame:
+        """Nodes of buckets with several components and more than ``done`` nodes, with the largest component, ``main``."""
+        buckets = (nodes.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+                   .groupBy("bucket").agg(F.sum("n").alias("size"), F.count("*").alias("parts"),
+                                          F.max(F.struct("n", "component"))["component"].alias("main"))
+                   .filter((F.col("parts") > 1) & (F.col("size") > done)))
+        return written(nodes.join(buckets.select("bucket", "size", "main"), "bucket"))
+
+    def met(rest: DataFrame, cell: int) -> DataFrame:
+        """Pairs of different components that may be linked, in cells of about ``cell`` nodes; each has a node outside ``main``."""
+        halvings = F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / cell))).cast("int")
+        # Nodes that share a cell of one bucket also do so in others as large, so that few different pairs arise.
+        dealt = rest.withColumn("cell", F.xxhash64("node", F.lit(cell)).bitwiseAND(F.pow(F.lit(2), halvings).cast("long") - 1))
+        a, b = (dealt.select("bucket", "cell", "main", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
+                             *[F.col(c).alias(f"{c}_{n}") for c in ("apart", "n", "ahead")]) for n in "ab")
+        return (a.filter("of_a <> main").join(b.drop("main"), ["bucket", "cell"])
+                .filter("of_a <> of_b AND (of_b = main OR a < b)").filter(may_link("_a", "_b"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    in_bucket = Window.partitionBy("bucket")
-    shared = written(members.withColumn("leader", F.min("node").over(in_bucket))
-                     .withColumn("last", F.max("node").over(in_bucket)).filter("leader < last").drop("last"))
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
+    shared = written(members.join(leaders.drop("last"), "bucket"))
     tested = shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     compared = written(verify(tested))
     tested, links = compared.select("a", "b"), compared.filter("similar").select("a", "b")
@@ -105,30 +118,19 @@ def linked(members: DataFrame, verify: Callable[[DataFrame], DataFrame], feature
     distances = compared.select(F.col("a").alias("leader"), F.col("b").alias("node"), "apart")
     shared = (shared.join(distances, ["leader", "node"], "left")
               .select("bucket", "node", F.coalesce("apart", F.lit(0.0)).alias("apart")))
-    rest = still_open(placed(shared, groups), 0).filter("size > 2")
+    rest = still_open(placed(shared, groups), 2)
     if rest.isEmpty():
         return links, groups
     shared = written(narrowed(rest.select("bucket", "node", "apart"), features, similar))
-    for leader in range(1, MOST_LEADERS + 1):
-        rest = still_open(placed(shared, groups), leader)
-        is_large = F.col("size") > LARGE if leader < MOST_LEADERS else F.lit(False)
-        large, small = rest.filter(is_large), rest.filter(~is_large)
-        led = large.join(large.filter("node = leader").select(
-            "bucket", *[F.col(c).alias(f"{c}_own") for c in ("component", "apart", "n", "ahead")]), "bucket")
-        a, b = (small.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
-                             *[F.col(c).alias(f"{c}_{n}") for c in ("apart", "n", "ahead")]) for n in "ab")
-        new = led.filter("component <> component_own").filter(may_link("", "_own")).select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        new = new.unionAll(
-            a.join(b, "bucket").filter("a < b AND of_a <> of_b").filter(may_link("_a", "_b")).select("a", "b")).distinct()
-        new = written(new.join(tested, ["a", "b"], "left_anti"))
-        if new.isEmpty() and large.isEmpty():
-            break
-        compared = written(verify(new))
-        tested = tested.unionAll(new)
-        found = compared.filter("similar").select("a", "b")
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = components(links)
-        if large.isEmpty():
-            break
+    done, cell = 0, CELL
+    while not (rest := still_open(placed(shared, groups), done)).isEmpty():
+        new = written(met(rest, cell).join(tested, ["a", "b"], "left_anti"))
+        if not new.isEmpty():
+            compared = written(verify(new))
+            tested = tested.unionAll(new)
+            found = compared.filter("similar").select("a", "b")
+            if not found.isEmpty():
+                links = links.unionAll(found)
+                groups = components(links)
+        done, cell = cell, cell * GROWTH
     return links, groups

@@ -1,8 +1,9 @@
 """Secret scans: find credentials in texts, source code and configuration.
 
-Besides three plain patterns, assignments are read as name-literal pairs (``name = "..."``,
-``"name": "..."``, ``name := ...``). A name assigned to another name takes that name's literal,
-and a literal counts as a secret when a name that it reaches is a sensitive one.
+Besides three plain patterns, texts are read token by token for assignments in source code and
+configuration: ``name = "..."``, ``map["name"] = "..." + "..."``, ``name: type = "..."``, ``name: value`` with
+its indented blocks, and ``<name>...</name>``. A name assigned to another name takes that name's literals,
+wherever they stand, and a literal counts as a secret when a name that it reaches is a sensitive one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
 
@@ -34,11 +36,19 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
 #: Score of name and literal together from which a literal is a secret.
 ENOUGH = 4
 
-_PAIR = re.compile(r"""
-    (?<![\w$.-]) (?P<quote>["']?) (?P<name>[A-Za-z_$][\w$.-]{0,127}) (?P=quote)
-    [ \t]* (?: := | => | = (?!=) | : (?![:/]) ) [ \t]*
-    (?: "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)' | (?P<bare>[^\s"',;(){}\[\]]+) )
+_QUOTED = r"""(?<!\w)[rbfuRBFU]{0,2}(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
+_TOKEN = re.compile(rf"""
+    (?P<element> <(?P<tag>[A-Za-z_][\w.:-]{{0,127}})(?:\s[^<>]*)?>[^<>]+</(?P=tag)\s*> )
+    | (?P<quoted> {_QUOTED} )
+    | (?P<name> [A-Za-z_$][\w$.-]* )
+    | (?P<assign> := | => | (?<![=!<>]) = (?!=) | : (?![:/]) )
+    | (?P<closing> \] )
+    | (?P<other> [0-9][\w$.-]* | \n | [^\s] )
     """, re.VERBOSE)
+_TYPE = re.compile(r"[ \t]*[A-Za-z_][\w.<>\[\]|?]*[ \t]+=(?!=)(?=[ \t]*\S)")
+_VALUE = re.compile(rf"""[ \t]*(?:(?P<quoted>{_QUOTED})|(?P<bare>[^\s"',;(){{}}\[\]]+))""")
+_PLUS = re.compile(r"\s*\+\s*(?=[\w\"'$])")
+_BLOCK = re.compile(r"[ \t]*[|>][+-]?[ \t]*\n([ \t]+)\S.*(?:\n\1.*)*")
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w$.]*")
 _PLACEHOLDER = re.compile(r"(?i)(.)\1*|\$\{.*|<.*>|%\(.*|your.*|example.*|changeme|placeholder|none|null|true|false|undefined")
@@ -60,19 +70,99 @@ def literal_score(value: str) -> int:
     return (classes >= 2) + (bits >= 3) + (len(value) >= 20 and "0" <= min(value) <= "9")
 
 
+def _inside(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span of a quoted literal without its quotes and prefix."""
+    while text[start] not in "\"'":
+        start += 1
+    return start + 1, end - 1
+
+
+def _value(text: str, at: int, end: int) -> tuple[list[tuple[int, int, bool]], int]:
+    """Spans of the literals that ``+`` joins at ``at``, each with whether it may be a name, and where they end."""
+    pieces = []
+    while m := _VALUE.match(text, at, end):
+        if m["quoted"] is None:
+            pieces.append((*m.span("bare"), _IDENTIFIER.fullmatch(m["bare"]) is not None))
+        else:
+            pieces.append((*_inside(text, *m.span("quoted")), False))
+        at = m.end()
+        if not (plus := _PLUS.match(text, at, end)):
+            break
+        at = plus.end()
+    return pieces, at
+
+
+def assignments(text: str) -> list[tuple[str, list[tuple[int, int, bool]]]]:
+    """Assigned names in text order, each with its value's spans and whether these may be names themselves."""
+    found, parts = [], [(0, len(text))]
+    while parts:
+        at, end = parts.pop()
+        target, quoted = None, None  # the name that an operator would assign to, and its span if it is quoted
+        while m := _TOKEN.search(text, at, end):
+            at, kind = m.end(), m.lastgroup
+            if kind == "assign" and target:
+                if m[0] == ":" and (block := _BLOCK.match(text, at, end)):
+                    lines = re.finditer(r"\S(?:.*\S)?", block[0][block.start(1) - block.start():])
+                    pieces = [(block.start(1) + x.start(), block.start(1) + x.end(), False) for x in lines]
+                    at = block.end()
+                else:
+                    if m[0] == ":" and (kept := _TYPE.match(text, at, end)):
+                        at = kept.end()
+                    pieces, at = _value(text, at, end)
+                if pieces:
+                    found.append((target, pieces))
+                target, quoted = None, None
+                continue
+            if kind == "closing" and target:
+                continue
+            if quoted:  # a quoted text that nothing is assigned to may hold assignments itself
+                parts.append(quoted)
+            target, quoted = None, None
+            if kind == "name":
+                target = m[0]
+            elif kind == "quoted":
+                quoted = _inside(text, *m.span())
+                target = text[slice(*quoted)]
+            elif kind == "element":
+                start, stop = m.start() + m[0].index(">") + 1, m.start() + m[0].rindex("<")
+                inner = text[start:stop]
+                if inner.strip():
+                    found.append((m["tag"], [(start + len(inner) - len(inner.lstrip()), start + len(inner.rstrip()), False)]))
+        if quoted:
+            parts.append(quoted)
+    return sorted(found, key=lambda f: f[1][0])
+
+
 def literal_spans(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name by assignments, in text order."""
-    literals: dict[str, tuple[int, int]] = {}
-    found = set()
-    for m in _PAIR.finditer(text):
-        group = next(g for g in ("double", "single", "bare") if m[g] is not None)
-        name, value, span = m["name"], m[group], m.span(group)
-        if group == "bare" and _IDENTIFIER.fullmatch(value) and value in literals:
-            span = literals[value]
-        literals[name] = span
-        score = name_score(name)
-        if score and (worth := literal_score(text[slice(*span)])) and score + worth >= ENOUGH:
-            found.add(span)
+    pairs = assignments(text)
+    places: dict[str, list[int]] = {}
+    for i, (name, _) in enumerate(pairs):
+        places.setdefault(name, []).append(i)
+
+    def source(name: str, i: int) -> int:
+        """The assignment that gives ``name`` its value at assignment ``i``: the last one before, or else the first."""
+        known = places[name]
+        return known[max(0, bisect_left(known, i) - 1)]
+
+    found, reached = set(), set()
+    scores = [name_score(name) for name, _ in pairs]
+    for first in sorted((i for i, s in enumerate(scores) if s), key=lambda i: -scores[i]):
+        score, todo = scores[first], [first]
+        while todo:
+            i = todo.pop()
+            if i in reached:  # from a name at least as sensitive
+                continue
+            reached.add(i)
+            own = []
+            for a, b, may_be_name in pairs[i][1]:
+                if may_be_name and text[a:b] in places:
+                    todo.append(source(text[a:b], i))
+                else:
+                    own.append((a, b))
+            worth = literal_score("".join(text[a:b] for a, b in own))
+            if worth and score + worth >= ENOUGH:
+                found.update(s for s in own if s[0] < s[1])
     return sorted(found)
 
 

@@ -77,3 +77,23 @@ def test_uniqueness_shuffles_digests_not_rows(spark, data_dir):
     plan = plan_of(integrity.chk_unique(Tables(spark, os.path.join(data_dir, "sf0.001")), ["admissions"]))
     dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert dealt and not any("room_number" in line for line in dealt)
+
+
+def test_daily_census_joins_stays_spread_over_any_number_of_partitions(spark, data_dir):
+    from wardline.plans.operations import hospital_census_by_day_and_status
+    from wardline.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    want = sorted(map(repr, hospital_census_by_day_and_status(t).collect()))
+    # as with large tables: nothing is small enough to broadcast, and partitions are merged to a size
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k, None) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        assert sorted(map(repr, hospital_census_by_day_and_status(t).collect())) == want
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -14,7 +14,6 @@ from wardline.functions import sqltext
 from wardline.functions.expressions import as_of_date, is_any_enum, is_enum, los_days, month_key, pct, round_ratio
 from wardline.functions.sqltext import FEED, STAYS, TREATS
 from wardline.operators.sequence import max_before_within_key
-from wardline.operators.storage import materialize
 from wardline.plans.reports import billed_stays, readmission_gaps, stays_with_previous, treatment_totals
 from wardline.sources.tables import Tables
 
@@ -184,32 +183,30 @@ def hospital_census_by_day_and_status(t: Tables, first_day: str | None = None, l
         first_day, last_day = first_day or first, last_day or last
     lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     occupying = t.stays_where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
-    # read four times below, so written once to the checkpoint folder
-    occupying = materialize(occupying.join(t.dim("hospitals").select("hospital_id"), "hospital_id", "left_semi").select(
+    occupying = occupying.join(t.dim("hospitals").select("hospital_id"), "hospital_id", "left_semi").select(
         "admission_id", "hospital_id", F.greatest("admission_date", lo).alias("occ_from"),
-        F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to")))
+        F.least(F.coalesce(F.date_sub("discharge_date", 1), hi), hi).alias("occ_to"))
     # the best version per stay and change day, then the running best over change days
     daily = (t["status_feed"].filter(F.col("status").isNotNull())
-             .join(occupying.select("admission_id"), "admission_id", "left_semi")
              .groupBy("admission_id", F.to_date("changed_at").alias("day"))
              .agg(F.max(F.struct("seq", "status")).alias("best")))
     best = max_before_within_key(daily, "admission_id", ["day"], "best", "_before", lead="day")
-    spans = best.withColumn("_eff", F.greatest("best", "_before")).select("admission_id", F.col("_eff.status").alias("status"), F.col("day").alias("s_from"),
-                         F.date_sub("next_day", 1).alias("s_to"))
-    firsts = daily.groupBy("admission_id").agg(F.min("day").alias("_first"))
-    unknown = firsts.select("admission_id", F.lit("Unknown").alias("status"), F.lit(None).cast("date").alias("s_from"),
-                            F.date_sub("_first", 1).alias("s_to"))
-    never = occupying.join(firsts, "admission_id", "left_anti").select(
-        "admission_id", F.lit("Unknown").alias("status"), F.lit(None).cast("date").alias("s_from"),
-        F.lit(None).cast("date").alias("s_to"))
-    segments = (spans.unionByName(unknown).unionByName(never).join(occupying, "admission_id")
-                .select("hospital_id", "status",
-                        F.greatest("occ_from", F.coalesce("s_from", "occ_from")).alias("d_from"),
-                        F.least("occ_to", F.coalesce("s_to", "occ_to")).alias("d_to"))
-                .filter(F.col("d_from") <= F.col("d_to")))
-    events = (segments.select("hospital_id", "status", F.col("d_from").alias("day"), F.lit(1).alias("delta"))
-              .unionByName(segments.select("hospital_id", "status", F.date_add("d_to", 1).alias("day"),
-                                           F.lit(-1).alias("delta")))
+
+    def span(status, start, end):
+        return F.struct(status.alias("status"), F.greatest("occ_from", start).alias("d_from"),
+                        F.least("occ_to", end).alias("d_to"))
+
+    # greatest and least pass over NULLs: a stay without versions is unknown throughout, a last version has no end
+    none = F.lit(None).cast("date")
+    unknown = span(F.lit("Unknown"), none, F.date_sub("day", 1))
+    version = span(F.greatest("best", "_before")["status"], F.col("day"), F.date_sub("next_day", 1))
+    spans = (F.when(F.col("day").isNull(), F.array(unknown)).when(F.col("_before").isNull(), F.array(unknown, version))
+             .otherwise(F.array(version)))
+    segments = (occupying.join(best, "admission_id", "left").select("hospital_id", F.explode(spans).alias("s"))
+                .filter(F.col("s.d_from") <= F.col("s.d_to")))
+    changes = F.array(F.struct(F.col("s.d_from").alias("day"), F.lit(1).alias("delta")),
+                      F.struct(F.date_add("s.d_to", 1).alias("day"), F.lit(-1).alias("delta")))
+    events = (segments.select("hospital_id", "s.status", F.inline(changes))
               .groupBy("hospital_id", "status", "day").agg(F.sum("delta").alias("delta")))
     # one (hospital, status) series has at most one row per calendar day, so its window is small
     w = Window.partitionBy("hospital_id", "status").orderBy("day")

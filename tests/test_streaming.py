@@ -230,3 +230,34 @@ def test_census_ignores_arrival_order(spark, data_dir, root, tmp_path):
     for name in ("status_feed", "admissions"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{src}/{name}.parquet')")
     assert rows_of(got.collect()) == rows_of(con.sql(jobs.REFERENCE_SQL["stream_hospital_census"]).fetchall())
+
+
+class Remembered:
+    """A state store of one block, as the state functions see it."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def versions(*rows):
+    """One batch of made-up versions: stay, seq, arrival, event, status."""
+    import pandas as pd
+
+    frame = pd.DataFrame(rows, columns=["admission_id", "seq", "received_at", "event_id", "status"])
+    return iter([frame.assign(changed_by="ward", changed_at=pd.Timestamp("2024-01-01"))])
+
+
+ARRIVALS = [
+    [(1, 1, 10, 1, "Admitted"), (2, 1, 11, 2, "Admitted"), (2, 3, 12, 3, "Critical"), (2, 2, 13, 4, "Stable")],
+    [(1, 2, 20, 2**60 + 1, "Discharged"), (2, 3, 21, 3, "Critical"), (3, 1, 22, 7, "Admitted"), (2, 4, 23, 8, "Critical")]]
+
+
+def test_one_call_counts_all_stays_of_a_block():
+    from wardline.streaming.state import current_status_deltas
+
+    state = Remembered()
+    deltas = [sorted(row for f in current_status_deltas((0,), versions(*v), state) for row in f.values.tolist()) for v in ARRIVALS]
+    assert deltas == [[[1, "Admitted", 1], [2, "Critical", 1]],
+                      [[1, "Admitted", -1], [1, "Discharged", 1], [3, "Admitted", 1]]]

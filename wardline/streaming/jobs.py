@@ -11,10 +11,10 @@ the available input. Static tables are opened anew in each epoch. Rows for ``adm
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from wardline.functions.expressions import is_enum, month_key, timestamp_literal, utc_date
 from wardline.operators.audit import audit_rows, insert_note, max_id, status_note
@@ -106,6 +106,12 @@ CHANGE_SCHEMA = StructType([
 LAST_STATUS_STATE = StructType([StructField("max_seq", IntegerType()), StructField("status", StringType())])
 
 
+def _by_block(feed: DataFrame) -> GroupedData:
+    """Versions grouped by blocks of up to a thousand stays, so that state functions run once per block, not per stay."""
+    return (feed.filter(F.col("admission_id").isNotNull()).withColumn("received_at", F.unix_micros("received_at"))
+            .withColumn("block", F.expr("admission_id div 1000")).groupBy("block"))
+
+
 def stream_audit_status(spark: SparkSession, root: str, out: str,
                         max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """UPDATE audit rows from the status feed; stays unknown to admissions emit nothing."""
@@ -157,8 +163,10 @@ def stream_monthly_admissions(spark: SparkSession, root: str, out: str,
 
 CENSUS_DELTA = StructType([StructField("admission_id", LongType()), StructField("status", StringType()),
                            StructField("delta", LongType())])
-CURRENT_STATE = StructType([StructField("seq", IntegerType()), StructField("received_at", TimestampType()),
-                            StructField("event_id", LongType()), StructField("status", StringType())])
+CURRENT_STATE = StructType([
+    StructField("admission_id", ArrayType(LongType())), StructField("seq", ArrayType(IntegerType())),
+    StructField("received_at", ArrayType(LongType())), StructField("event_id", ArrayType(LongType())),
+    StructField("status", ArrayType(StringType()))])
 
 
 def stream_hospital_census(spark: SparkSession, root: str, out: str,
@@ -166,7 +174,7 @@ def stream_hospital_census(spark: SparkSession, root: str, out: str,
     """Stays per hospital and current status, updated as feed versions arrive."""
     feed = (read_stream(spark, root, "status_feed", max_files_per_trigger).filter(F.col("status").isNotNull())
             .select("admission_id", "seq", "received_at", "event_id", "status"))
-    deltas = feed.groupBy("admission_id").applyInPandasWithState(
+    deltas = _by_block(feed).applyInPandasWithState(
         current_status_deltas, CENSUS_DELTA, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
     path = f"{out}/census"
 

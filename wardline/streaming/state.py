@@ -1,4 +1,7 @@
-"""Per-key state functions run on executors by ``applyInPandasWithState``.
+"""State functions run on executors by ``applyInPandasWithState``, one call per block of stays.
+
+A block holds the stays whose ids share all but the last three digits, so one call, and one state, serves up to a thousand
+stays. A state holds parallel lists, one entry per stay.
 
 This module depends only on pandas, so the functions are shipped to executors
 by value and need no installed package there.
@@ -10,6 +13,23 @@ import pandas as pd
 
 CHANGE_COLUMNS = ["admission_id", "seq", "event_id", "old_status", "new_status", "changed_by", "changed_at"]
 DELTA_COLUMNS = ["admission_id", "status", "delta"]
+LAST_COLUMNS = ["admission_id", "seq", "status"]
+CURRENT_COLUMNS = ["admission_id", "seq", "received_at", "event_id", "status"]
+
+
+def _with_known(new, state, columns):
+    """The arrived versions and those in the state, as ``_known``, which come first."""
+    new = new.assign(_known=False)
+    if not state.exists:
+        return new
+    known = pd.DataFrame(dict(zip(columns, state.get)))
+    # columns that the state doesn't hold aren't read from its rows; zeros keep whole numbers whole
+    known = known.assign(_known=True, **{c: 0 for c in ("event_id", "received_at") if c not in columns})
+    return pd.concat([known, new], ignore_index=True)
+
+
+def _remember(state, rows, columns):
+    state.update(tuple(rows[c].tolist() for c in columns))
 
 
 def status_changes(key, batches, state):
@@ -33,19 +53,12 @@ def status_changes(key, batches, state):
 def current_status_deltas(key, batches, state):
     """Per stay: the current version is the highest (seq, arrival, event id) with a status;
     when the current status changes, emit -1 for the old status and +1 for the new one."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "received_at", "event_id"])
-    top = pdf.iloc[-1]
-    candidate = (int(top.seq), pd.Timestamp(top.received_at), int(top.event_id), top.status)
-    rows = []
-    if state.exists:
-        seq, received, event, status = state.get
-        best = (int(seq), pd.Timestamp(received), int(event), status)
-    else:
-        best = None
-    if best is None or candidate[:3] > best[:3]:
-        if best is None or best[3] != candidate[3]:
-            if best is not None:
-                rows.append((key[0], best[3], -1))
-            rows.append((key[0], candidate[3], 1))
-        state.update((candidate[0], candidate[1].to_pydatetime(), candidate[2], candidate[3]))
-    yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
+    rows = _with_known(pd.concat(list(batches), ignore_index=True), state, CURRENT_COLUMNS)
+    old = rows[rows["_known"]]
+    top = rows.sort_values(["seq", "received_at", "event_id"]).drop_duplicates("admission_id", keep="last")
+    _remember(state, top, CURRENT_COLUMNS)
+    both = top.merge(old[["admission_id", "status"]], on="admission_id", how="left", suffixes=("", "_before"))
+    both = both[both["status"] != both["status_before"]]
+    left = both[both["status_before"].notna()]
+    yield pd.concat([left[["admission_id"]].assign(status=left["status_before"], delta=-1),
+                     both[["admission_id", "status"]].assign(delta=1)])[DELTA_COLUMNS]

@@ -261,3 +261,11 @@ def test_one_call_counts_all_stays_of_a_block():
     deltas = [sorted(row for f in current_status_deltas((0,), versions(*v), state) for row in f.values.tolist()) for v in ARRIVALS]
     assert deltas == [[[1, "Admitted", 1], [2, "Critical", 1]],
                       [[1, "Admitted", -1], [1, "Discharged", 1], [3, "Admitted", 1]]]
+
+
+def test_one_call_follows_changes_of_all_stays_of_a_block():
+    from wardline.streaming.state import status_changes
+
+    state, pick = Remembered(), ["admission_id", "seq", "event_id", "old_status", "new_status"]
+    changes = [[row for f in status_changes((0,), versions(*v), state) for row in f[pick].values.tolist()] for v in ARRIVALS]
+    assert changes == [[[2, 3, 3, "Admitted", "Critical"]], [[1, 2, 2**60 + 1, "Admitted", "Discharged"]]]

@@ -103,7 +103,9 @@ CHANGE_SCHEMA = StructType([
     StructField("admission_id", LongType()), StructField("seq", IntegerType()), StructField("event_id", LongType()),
     StructField("old_status", StringType()), StructField("new_status", StringType()),
     StructField("changed_by", StringType()), StructField("changed_at", TimestampType())])
-LAST_STATUS_STATE = StructType([StructField("max_seq", IntegerType()), StructField("status", StringType())])
+LAST_STATUS_STATE = StructType([
+    StructField("admission_id", ArrayType(LongType())), StructField("seq", ArrayType(IntegerType())),
+    StructField("status", ArrayType(StringType()))])
 
 
 def _by_block(feed: DataFrame) -> GroupedData:
@@ -119,7 +121,7 @@ def stream_audit_status(spark: SparkSession, root: str, out: str,
     feed = (read_stream(spark, root, "status_feed", max_files_per_trigger)
             .filter(F.col("status").isNotNull())
             .select("admission_id", "seq", "event_id", "status", "changed_by", "changed_at", "received_at"))
-    changes = feed.groupBy("admission_id").applyInPandasWithState(
+    changes = _by_block(feed).applyInPandasWithState(
         status_changes, CHANGE_SCHEMA, LAST_STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def append(batch: DataFrame, epoch: int) -> None:

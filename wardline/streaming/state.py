@@ -36,18 +36,14 @@ def status_changes(key, batches, state):
     """Per stay: versions in arrival order; a version is stale when an equal or higher seq was
     kept before it; a kept version emits a change when its status differs from the previous
     kept one. State: the highest kept seq and its status, kept without timeout."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "event_id"], kind="stable")
-    max_seq, last = state.get if state.exists else (None, None)
-    out = []
-    for row in pdf.itertuples(index=False):
-        if max_seq is not None and row.seq <= max_seq:
-            continue
-        if max_seq is not None and row.status != last:
-            out.append((key[0], row.seq, row.event_id, last, row.status, row.changed_by, row.changed_at))
-        max_seq, last = int(row.seq), row.status
-    if max_seq is not None:
-        state.update((max_seq, last))
-    yield pd.DataFrame(out, columns=CHANGE_COLUMNS)
+    new = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "event_id"], kind="stable")
+    rows = _with_known(new, state, LAST_COLUMNS)
+    highest = rows.groupby("admission_id")["seq"].cummax()
+    before = highest.groupby(rows["admission_id"]).shift()
+    kept = rows[before.isna() | (rows["seq"] > before)]
+    kept = kept.assign(old_status=kept.groupby("admission_id")["status"].shift(), new_status=kept["status"])
+    _remember(state, kept.drop_duplicates("admission_id", keep="last"), LAST_COLUMNS)
+    yield kept.loc[kept["old_status"].notna() & (kept["old_status"] != kept["new_status"]), CHANGE_COLUMNS]
 
 
 def current_status_deltas(key, batches, state):

@@ -97,3 +97,13 @@ def test_daily_census_joins_stays_spread_over_any_number_of_partitions(spark, da
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_keys_are_dealt_before_they_are_counted(spark, data_dir, capsys):
+    from wardline.operators.integrity import unique_violations
+    from wardline.sources.tables import Tables
+
+    unique_violations(Tables(spark, f"{data_dir}/sf0.01").treatments, "treatments", "treatment_id").explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")

@@ -72,13 +72,15 @@ def unique_violations(df: DataFrame, table: str, column: str, collated: bool = F
     """Rows breaking uniqueness of ``column``: among distinct rows sharing a value, the one with
     the smallest primary key is kept and every other is reported (all of them, when several
     distinct rows share that smallest key). Rows are counted by key; only digests tell whether those
-    of one key are copies.
+    of one key are copies. As keys hardly repeat, rows are dealt by key before they are grouped: grouping
+    them where they are read would hold all keys of a file at once and save nothing.
     """
     pk = primary_key(table)
     value = F.collate(F.col(column), "UNICODE_CI_AI") if collated else F.col(column)
     per_key = (df.select(value.alias("_v"), F.col(pk).alias("_pk"), row_digest(df).alias("_row"))
                .filter(F.col("_v").isNotNull() & F.col("_pk").isNotNull())
-               .groupBy("_v", "_pk").agg((F.min("_row") != F.max("_row")).alias("_differ")))
+               .select("_v", "_pk", "_row.*").repartition("_v")
+               .groupBy("_v", "_pk").agg(((F.min("a") != F.max("a")) | (F.min("b") != F.max("b"))).alias("_differ")))
     if column == pk:
         bad = per_key.filter("_differ")
     else:

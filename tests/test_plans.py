@@ -79,6 +79,27 @@ def test_uniqueness_shuffles_digests_not_rows(spark, data_dir):
     assert dealt and not any("room_number" in line for line in dealt)
 
 
+def test_seniority_chains_are_neither_shuffled_nor_sorted(spark, tmp_path, capsys):
+    from wardline.plans.reports import seniority_ladder
+    from wardline.sources.schema import SCHEMAS
+    from wardline.sources.tables import Tables
+
+    # made-up doctors: two of 3 years, one of 10, one without a name of 17, one of 24, one of 9 above nobody
+    staff = [("A", 3), ("B", 3), ("C", 10), (None, 17), ("E", 24), ("F", 9), ("G", 0), ("H", 31)]
+    fields = SCHEMAS["doctors"].fieldNames()
+    doctors = spark.createDataFrame([tuple({"doctor_id": i, "full_name": n, "years_exp": y}.get(f) for f in fields)
+                                     for i, (n, y) in enumerate(staff)], SCHEMAS["doctors"])
+    ladder = seniority_ladder(Tables(spark, str(tmp_path), {"doctors": doctors}))
+    rows = [(r.band_level, r.full_name, r.seniority_path) for r in ladder.collect()]
+    assert sorted(rows, key=repr) == sorted([(1, "A", "A"), (1, "B", "B"), (2, "C", "A → C"), (2, "C", "B → C"), (3, None, None),
+                                             (3, None, None), (4, "E", None), (4, "E", None)], key=repr)
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    capsys.readouterr()
+    ladder.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "rangepartitioning" not in plan and "Sort " not in plan
+
+
 def test_daily_census_joins_stays_spread_over_any_number_of_partitions(spark, data_dir):
     from wardline.plans.operations import hospital_census_by_day_and_status
     from wardline.sources.tables import Tables

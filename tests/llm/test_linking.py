@@ -53,3 +53,24 @@ def test_classes_of_one_crowded_bucket_equal_those_of_all_pairs(spark):
     assert {n: found.get(n, n) for n in sets} == expected
     assert all(jaccard(sets[r.a], sets[r.b]) >= SIMILAR for r in links.collect())
     assert sum(compared) < 160 * 159 / 4
+
+
+def test_sets_that_are_far_apart_are_not_compared(spark):
+    """Outlines tell most of them apart, and never two sets that are similar."""
+    pick, sets = random.Random(6), {}
+    for n in range(60):
+        base = set(pick.sample(range(100_000), 200))
+        sets |= {3 * n: base, 3 * n + 1: base - set(sorted(base)[:30]), 3 * n + 2: set(sorted(base)[:60]) | {-n * 1000 - i for i in range(1, 140)}}
+    owned = spark.createDataFrame([(n, sorted(s)) for n, s in sets.items()], "node long, features array<long>")
+    members = owned.select((F.col("node") % 4).alias("bucket"), "node").unionAll(
+        owned.select((F.floor(F.col("node") / 3) + 10).alias("bucket"), "node"))
+    compared = []
+
+    def verify(pairs):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return pairs.withColumn("similar", F.col("b") == F.col("a") + 1)
+
+    links, _ = linked(members, verify, lambda some: owned.join(some, "node", "left_semi"), SIMILAR)
+    similar = {(3 * n, 3 * n + 1) for n in range(60)}
+    assert similar <= set(compared) and len(compared) < 70
+    assert {(r.a, r.b) for r in links.collect()} >= similar

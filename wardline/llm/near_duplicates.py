@@ -125,13 +125,9 @@ def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        apart, similar = [], []
-        for pair in zip(batch["words_a"], batch["words_b"], strict=True):
-            distance, same = compare(*(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in pair))
-            apart.append(distance)
-            similar.append(bool(same))
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart, pa.float64()), pa.array(similar, pa.bool_())],
-                                         ["a", "b", "apart", "similar"])
+        similar = [bool(compare(*(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in pair))[1])
+                   for pair in zip(batch["words_a"], batch["words_b"], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
 
 def _prepare_sketches() -> Callable[[bytes], tuple]:
@@ -165,13 +161,13 @@ def _classes(docs: DataFrame) -> DataFrame:
     candidates = members.join(shared, "bucket", "left_semi").select(F.col("node").alias("row")).distinct()
     wanted = nodes.join(candidates, "row", "left_semi").select("doc", "mark", "row")
     words = materialize(
-        compressed(docs).join(wanted, ["doc", "mark"]).dropDuplicates(["row"])
+        compressed(docs).join(wanted, ["doc", "mark"]).dropDuplicates(["doc", "mark"])
         .select("row", per_text(_prepare_words, "words binary")(F.col("text"))["words"].alias("words")))
 
     def verify(pairs: DataFrame) -> DataFrame:
         a, b = (words.select(F.col("row").alias(n), F.col("words").alias(f"words_{n}")) for n in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(
-            _verify, "a long, b long, apart double, similar boolean")
+            _verify, "a long, b long, similar boolean")
 
     def features(some: DataFrame) -> DataFrame:
         return measured(words.join(some.withColumnRenamed("node", "row"), "row", "left_semi").withColumnRenamed("row", "node"),

@@ -156,3 +156,16 @@ def test_long_texts_are_aligned_in_little_memory():
     # 40 changed words, each in five runs of words
     assert near_duplicates.matched_runs(words, changed, 40) == 3996 - 5 * 40
     assert near_duplicates.matched_runs(words, changed, 39) == 0 and near_duplicates.compare(words, changed)[1]
+
+
+def test_fetched_segments_are_handed_on_in_small_batches(monkeypatch):
+    import pyarrow as pa
+    import zstandard
+
+    monkeypatch.setattr(shared_segments, "HELD", 10)
+    text = bytes(range(256))
+    wanted = [{"start": i, "length": 200, "anchor": 0, "key": i, "print": i, "copies": 2, "first": 1} for i in range(4)]
+    batch = pa.RecordBatch.from_pydict({"text": [zstandard.compress(text)] * 30, "wanted": [wanted] * 30})
+    got = list(shared_segments._fetch(repeated_bytes.CUTTER)(iter([batch])))
+    assert max(b.num_rows for b in got) < 10 + len(wanted)
+    assert [s for b in got for s in b["symbols"].to_pylist()] == [text[i:i + 200] for i in range(4)] * 30

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from wardline.llm import linking
 from wardline.llm.linking import linked
 
 SIMILAR = 0.8
@@ -74,3 +75,23 @@ def test_sets_that_are_far_apart_are_not_compared(spark):
     similar = {(3 * n, 3 * n + 1) for n in range(60)}
     assert similar <= set(compared) and len(compared) < 70
     assert {(r.a, r.b) for r in links.collect()} >= similar
+
+
+def test_pairs_of_many_near_copies_follow_their_number(spark, monkeypatch):
+    """Each of 200 sets lacks one of 100 common features, so all of their 19,900 pairs are similar."""
+    owned = spark.createDataFrame([(n, sorted(set(range(100)) - {n % 100}) + [1_000 + n]) for n in range(200)],
+                                  "node long, features array<long>")
+    members = owned.select(F.lit(7).cast("long").alias("bucket"), "node")
+    paired = []
+
+    def counted(df, write=linking.written):
+        out = write(df)
+        if out.columns == ["a", "b"]:
+            paired.append(out.count())
+        return out
+
+    monkeypatch.setattr(linking, "written", counted)
+    _, groups = linked(members, lambda pairs: pairs.withColumn("similar", F.lit(True)),
+                       lambda some: owned.join(some, "node", "left_semi"), SIMILAR)
+    assert {(r.node, r.component) for r in groups.collect()} == {(n, 0) for n in range(200)}
+    assert sum(paired) < 200 * 15

@@ -169,3 +169,16 @@ def test_fetched_segments_are_handed_on_in_small_batches(monkeypatch):
     got = list(shared_segments._fetch(repeated_bytes.CUTTER)(iter([batch])))
     assert max(b.num_rows for b in got) < 10 + len(wanted)
     assert [s for b in got for s in b["symbols"].to_pylist()] == [text[i:i + 200] for i in range(4)] * 30
+
+
+def test_texts_are_moved_once_to_fetch_their_segments(spark, monkeypatch):
+    """Also where a passage has so many surroundings that its segments are treated apart."""
+    moved = []
+    monkeypatch.setattr(shared_segments, "CROWD", 5)
+    monkeypatch.setattr(shared_segments, "compressed", lambda docs, pack=shared_segments.compressed: moved.append(1) or pack(docs))
+    passage = prose(2, 70)
+    docs = spark.createDataFrame([(i, f"{prose(100 + i, 40)} {passage} {prose(200 + i, 40)}") for i in range(12)],
+                                 "doc_id long, text string")
+    placed = shared_segments.with_places(docs, "doc_id", "text")
+    spans = shared_segments.shared_spans(placed, repeated_bytes.CUTTER, repeated_bytes.repeated_in_segments)
+    assert spans.select("doc").distinct().count() == 12 and len(moved) == 1

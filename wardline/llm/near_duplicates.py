@@ -138,7 +138,7 @@ def _prepare_sketches() -> Callable[[bytes], tuple]:
 
 
 def _prepare_runs() -> Callable[[bytes], tuple]:
-    return lambda words: (labelled_runs(np.frombuffer(words, np.uint32).astype(np.uint64)).view(np.int64).tolist(),)
+    return lambda words: (labelled_runs(np.frombuffer(words, np.uint32).astype(np.uint64)).view(np.int64),)
 
 
 def _prepare_words() -> Callable[[bytes], tuple]:

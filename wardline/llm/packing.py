@@ -31,6 +31,8 @@ PATIENCE = 3
 #: Share of a sequence from which its documents aren't exchanged if their partition meets its lower bound.
 WELL_FILLED = 0.97
 VOCABULARY = "word_bpe_49k.json"
+#: Words whose ids each Python worker remembers, at most (about 40 MB). Frequent ones are soon learnt again.
+WORDS_KEPT = 200_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -47,7 +49,7 @@ class WordIds(dict):
     in order. Words are encoded when first met; the oldest half is forgotten beyond ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = WORDS_KEPT):
         from tokenizers import Tokenizer
 
         super().__init__()

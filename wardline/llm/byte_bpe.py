@@ -12,6 +12,7 @@ import base64
 import functools
 import hashlib
 import os
+import re
 import tempfile
 from collections.abc import Callable
 
@@ -30,6 +31,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A space and how any white space after it may begin.
 SPACE_RUNS = [b" " + c for c in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r", b"\x1c", b"\x1d", b"\x1e", b"\x1f",
                                  b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")]
+#: A mark that ends a word.
+WORD_END = re.compile(rb"([.,;:!?])(?<=[A-Za-z].)(?=[ \n])")
+#: White space that stands between units which are split together.
+BREAK = "\u2029"
 #: Contractions in one run of the query, which keeps the rows of all of them.
 ROUNDS = 40
 #: Words in one run of the query.
@@ -56,44 +61,46 @@ SELECT t.w, t.pos, t.tok, t.round FROM tokens t
 JOIN (SELECT w, max(round) AS round FROM tokens GROUP BY w) USING (w, round)
 """
 
-DECODE_SQL = """
-SELECT w, string_agg(tok::VARCHAR, ' ' ORDER BY pos) AS ids, string_agg(hex(bytes), '' ORDER BY pos) AS decoded
-FROM encoded JOIN vocabulary USING (tok) GROUP BY w
-"""
+DECODE_SQL = "SELECT w, decimal, bytes FROM encoded JOIN vocabulary USING (tok) ORDER BY w, pos"
 
 
 class Encoder:
-    """Ids and decoded bytes of text units, kept for later calls.
+    """Ids and decoded bytes of text units and of the pieces that they split into, kept for later calls.
 
-    A call that would bring them over ``most`` forgets the older ones first, and keeps all of its own.
+    A call that would bring either over ``most`` forgets the older ones first, and keeps all of its own.
     """
 
     def __init__(self, path: str, most: int = 700_000):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.split, self.most = regex.compile(PATTERN), most
+        self.pattern, self.most = regex.compile(PATTERN), most
         self.ids: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        #: What units and pieces decode to, if not to themselves.
         self.decoded: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, tuple[bytes, bytes]] = {}
+        self.decoded_pieces: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": tempfile.gettempdir()})
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], (r << 40) + len(t)) for t, r in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self._table("merges", pa.table(list(map(pa.array, zip(*merges, strict=True))), ["first", "second", "k"]))
-        self._table("vocabulary", pa.table({"tok": list(self.ranks.values()), "bytes": list(self.ranks)}))
+        self._table("vocabulary", pa.table({"tok": list(self.ranks.values()), "bytes": list(self.ranks),
+                                             "decimal": [b" %d" % r for r in self.ranks.values()]}))
 
     def _table(self, name: str, rows: pa.Table) -> None:
         self.db.register("rows_", rows)
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM rows_")
         self.db.unregister("rows_")
 
-    def _encode(self, words: list[bytes]) -> None:
-        """Add ``words`` to the known pieces."""
-        whole = [self.ranks.get(w) for w in words]  # a word in the vocabulary is one token
-        lengths = np.array([len(w) if r is None else 1 for w, r in zip(words, whole, strict=True)])
+    def _encode(self, pieces: list[str]) -> None:
+        """Add ``pieces`` to the known ones."""
+        words = [p.encode() for p in pieces]
+        whole = np.array([self.ranks.get(w, -1) for w in words], np.int32)  # a word in the vocabulary is one token
+        others = [w for w in words if w not in self.ranks]
+        lengths = np.where(whole < 0, np.fromiter(map(len, words), np.int64, len(words)), 1)
         start = np.cumsum(lengths) - lengths
-        tokens = np.concatenate([self.bytes[np.frombuffer(w, np.uint8)] if r is None else np.array([r], np.int32)
-                                 for w, r in zip(words, whole, strict=True)])
+        tokens = np.repeat(whole, lengths)
+        tokens[tokens < 0] = self.bytes[np.frombuffer(b"".join(others), np.uint8)]
         rows = pa.table({"w": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
                          "pos": (np.arange(len(tokens)) - np.repeat(start, lengths)).astype(np.int32), "tok": tokens})
         finished = []
@@ -104,43 +111,64 @@ class Encoder:
             finished.append(out.filter(pa.compute.invert(going_on)))
             rows = out.filter(going_on).drop_columns("round")
         self._table("encoded", pa.concat_tables(finished))
-        result = self.db.sql(DECODE_SQL).to_arrow_table()
-        for w, ids, decoded in zip(*(result[c].to_pylist() for c in ("w", "ids", "decoded")), strict=True):
-            self.pieces[words[w]] = b" " + ids.encode(), bytes.fromhex(decoded)
+        result = self.db.sql(DECODE_SQL).to_arrow_table().combine_chunks()
+        first = np.searchsorted(result["w"].to_numpy(), np.arange(len(pieces) + 1)).astype(np.int32)
+        ids, decoded = (pa.compute.binary_join(pa.ListArray.from_arrays(first, result[c].chunk(0)), b"").to_pylist()
+                        for c in ("decimal", "bytes"))
+        self.pieces.update(zip(pieces, ids, strict=True))
+        if decoded != words:
+            self.decoded_pieces.update((p, d) for p, w, d in zip(pieces, words, decoded, strict=True) if d != w)
+
+    def _split(self, units: list[str]) -> list[str]:
+        """The pieces of all units in one list, with an empty one after each unit."""
+        whole = BREAK.join([*units, ""])
+        pieces = self.pattern.findall(whole)
+        if pieces.count(BREAK) == whole.count(BREAK) == len(units):
+            return ["" if p == BREAK else p for p in pieces]
+        return [p for u in units for p in (*self.pattern.findall(u), "")]  # a break became part of a longer piece
 
     def _learn(self, units: list[bytes]) -> None:
-        split = [[p.encode() for p in self.split.findall(u.decode("utf-8", "replace"))] for u in units]
-        new = list(set().union(*split) - self.pieces.keys())
-        for i in range(0, len(new), WORDS):
-            self._encode(new[i:i + WORDS])
-        for unit, pieces in zip(units, split, strict=True):
-            known = [self.pieces[p] for p in pieces]
-            decoded = b"".join(k[1] for k in known)
-            self.ids[unit] = b"".join(k[0] for k in known)
-            self.decoded[unit] = unit if decoded == unit else decoded
+        texts = [u.decode("utf-8", "replace") for u in units]
+        pieces = self._split(texts)
+        needed = set(pieces) - {""}
+        new = needed - self.pieces.keys()
+        if new and len(self.pieces) + len(new) > self.most:
+            self.pieces, self.decoded_pieces, new = {}, {}, needed
+        todo = list(new)
+        for i in range(0, len(todo), WORDS):
+            self._encode(todo[i:i + WORDS])
+        self.pieces[""] = b"|"
+        self.ids.update(zip(units, b"".join(map(self.pieces.__getitem__, pieces)).split(b"|"), strict=False))  # nothing follows the last mark
+        if self.decoded_pieces or "".join(texts).encode() != b"".join(units):
+            for unit, text in zip(units, texts, strict=True):
+                decoded = b"".join(self.decoded_pieces.get(p, p.encode()) for p in self.pattern.findall(text))
+                if decoded != unit:
+                    self.decoded[unit] = decoded
 
     def units(self, text: bytes) -> list[bytes]:
         """Parts of the text that the split pattern never joins.
 
-        It cuts before every space, but for runs of white space; texts that may hold such runs are
-        cut by the pattern itself.
+        It cuts before every space, but for runs of white space, and between a letter and a mark; texts that
+        may hold such runs are cut by the pattern itself.
         """
-        if text[-1:] == b" " or any(run in text for run in SPACE_RUNS):
-            return [p.encode() for p in self.split.findall(text.decode("utf-8", "replace"))]
-        first, *rest = text.split(b" ")
-        return [first, *(b" " + r for r in rest)] if first else [b" " + r for r in rest]
+        if text[-1:] == b" " or b"\0" in text or any(run in text for run in SPACE_RUNS):
+            return [p.encode() for p in self.pattern.findall(text.decode("utf-8", "replace"))]
+        return [u for u in WORD_END.sub(rb"\0\1", text).replace(b" ", b"\0 ").split(b"\0") if u]
 
     def texts(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
         """The ids of each text, in decimal with a space before each, and the bytes they decode to."""
-        units = [self.units(t) if t else [] for t in texts]
+        units = [self.units(t) for t in texts]
         needed = set().union(*units)
         new = needed - self.ids.keys()
         if new and len(self.ids) + len(new) > self.most:
-            self.ids, self.decoded, self.pieces = {}, {}, {}
-            new = needed
-        if new:
-            self._learn(list(new))
-        return [(b"".join(map(self.ids.__getitem__, u)), b"".join(map(self.decoded.__getitem__, u))) for u in units]
+            self.ids, self.decoded, new = {}, {}, needed
+        ends = [(u, t[0], t[-1]) for u in new if (t := u.decode("utf-8", "replace"))]
+        spaced = {u for u, first, last in ends if last.isspace() or first != " " and first.isspace()}
+        for some in (new - spaced, spaced):  # white space at an end would join a break beside it
+            if some:
+                self._learn(list(some))
+        return [(b"".join(map(self.ids.__getitem__, u)),
+                 b"".join([self.decoded.get(x, x) for x in u]) if self.decoded else b"".join(u)) for u in units]
 
 
 @functools.cache

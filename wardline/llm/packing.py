@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -33,6 +35,10 @@ WELL_FILLED = 0.97
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids each Python worker remembers, at most (about 40 MB). Frequent ones are soon learnt again.
 WORDS_KEPT = 200_000
+#: Bytes of the letters below U+0180, which are normalised one by one.
+PLAIN = bytes(range(0xC6))
+#: A mark that ends a word. The vocabulary always cuts between a letter and a mark.
+WORD_END = re.compile(rb"([.,;:!?])(?<=[A-Za-z].)(?=[ \n])")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -62,6 +68,9 @@ class WordIds(dict):
         if len(self) >= self.most:
             for old in list(self)[: self.most // 2]:
                 del self[old]
+        if word.isalpha():  # letters of ASCII only
+            self[word] = ids = array("I", [t.id for t in self.model.tokenize(word.lower().decode())]).tobytes()
+            return ids
         text = word.decode("utf-8", "replace")
         # Letters below U+0180 are normalised alike by every Unicode version; a few become two characters.
         if len(text) > 1 and text[-1] in ".,;:!?" and text[:-1].lower().isalpha() and max(text) < "ƀ":
@@ -82,12 +91,19 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The text's words in fewer different forms with the same ids: in lower case and without a mark at the end."""
+    if not text.translate(None, PLAIN):  # else lower case could join a letter with an accent after it
+        text = text.lower()
+    return WORD_END.sub(rb" \1", text).split()
+
+
 def _prepare(path: str, capacity: int) -> Callable[[], Callable[[bytes], tuple]]:
     def prepare() -> Callable[[bytes], tuple]:
         words, size = word_ids(path), 4 * capacity
 
         def measure(text: bytes) -> tuple:
-            ids = b"".join(map(words.__getitem__, text.split())) + bytes(4)
+            ids = b"".join(map(words.__getitem__, plain_words(text))) + bytes(4)
             return len(ids) // 4, [zlib.crc32(ids[i:i + size]) for i in range(0, len(ids), size)]
         return measure
     return prepare
